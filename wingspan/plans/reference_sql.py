@@ -8,10 +8,10 @@ binary value half-even, and ``trunc`` truncates toward zero.
 """
 
 # Shared definitions: current copies of valid files, their lines, readings and daily means.
-_FILES = r"""
+_FILES_TEMPLATE = r"""
 names AS (
   SELECT file_name, max(received_at) AS received_at, count(*) AS copies
-  FROM sensor_files GROUP BY file_name
+  FROM {source} GROUP BY file_name
 ), checked AS (
   SELECT *,
     regexp_full_match(file_name, '[0-9]{6}-[A-Z]{3}-[A-Z]{3}-[0-9]{4}-[A-Z]{2}-[A-Z]{3}\.csv')
@@ -28,7 +28,7 @@ names AS (
   FROM checked WHERE valid
 ), current_files AS (
   SELECT DISTINCT v.*, f.content
-  FROM valid_names v JOIN sensor_files f
+  FROM valid_names v JOIN {source} f
     ON f.file_name = v.file_name AND f.received_at = v.received_at
 ), raw_lines AS (
   SELECT file_name, aircraft_id, flight_date,
@@ -62,6 +62,7 @@ names AS (
   SELECT aircraft_id, flight_date, avg(value) AS sensor_avg, count(*) AS n_readings
   FROM readings GROUP BY aircraft_id, flight_date
 )"""
+_FILES = _FILES_TEMPLATE.replace("{source}", "sensor_files")
 
 _EVENTS = """
 qualifying AS (
@@ -395,6 +396,14 @@ SELECT x.*, s.n_readings, s.min_value, s.max_value, s.stddev_value,
 FROM matrix x LEFT JOIN stats s
   ON s.aircraft_id = x.aircraft_id AND s.flight_date = x.flight_date"""
 
+SENSOR_STREAM_LATE_CUTOFF = r"""WITH on_time AS (
+  SELECT * FROM sensor_files
+  WHERE CAST(received_at AS DATE)
+        - CAST(try_strptime('20' || substr(file_name, 5, 2) || substr(file_name, 3, 2)
+                            || substr(file_name, 1, 2), '%Y%m%d') AS DATE) <= 2
+), """ + _FILES_TEMPLATE.replace("{source}", "on_time") + """
+SELECT aircraft_id, flight_date, sensor_avg, n_readings FROM means"""
+
 BY_QUERY = {
     "sensor_file_name_check": SENSOR_FILE_NAME_CHECK,
     "sensor_file_readings": SENSOR_FILE_READINGS,
@@ -438,4 +447,10 @@ BY_QUERY = {
     "label_index": LABEL_INDEX,
     "input_quality_report": INPUT_QUALITY_REPORT,
     "training_matrix_extended": TRAINING_MATRIX_EXTENDED,
+    "sensor_means_incremental": SENSOR_MEANS_STORE,
+    "sensor_stream_readings": SENSOR_FILE_READINGS,
+    "sensor_stream_daily_means": SENSOR_MEANS_STORE,
+    "sensor_stream_late_cutoff": SENSOR_STREAM_LATE_CUTOFF,
+    "maintenance_stream_labels": HORIZON_LABELS,
+    "training_matrix_incremental": TRAINING_MATRIX_BUILD,
 }
