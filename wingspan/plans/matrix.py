@@ -18,15 +18,19 @@ from wingspan.sources import libsvm
 DEFAULT_FROM_DATE = "2024-12-01"
 
 
-def build_matrix(inp: Inputs, out_dir: str, source: str = "files") -> DataFrame:
+def build_matrix(inp: Inputs, out_dir: str, source: str = "files",
+                 means: DataFrame | None = None) -> DataFrame:
     """Build the labelled matrix, write it as a table and as LIBSVM text.
 
-    Also writes the count of utilization rows dropped for null figures.
-    A rerun replaces every output. Returns the stored matrix.
+    Sensor means come from ``means`` when given, otherwise from ``source``
+    (``files`` or the stored ``store``). Also writes the count of utilization
+    rows dropped for null figures. A rerun replaces every output. Returns the
+    stored matrix.
     """
     base = out_dir.rstrip("/")
     write_table(U.dropped_for_null_figures(inp.util), f"{base}/dropped")
-    matrix = X.training_matrix(inp.kpis, means_from(inp, source), inp.qualifying, inp.params)
+    means = means_from(inp, source) if means is None else means
+    matrix = X.training_matrix(inp.kpis, means, inp.qualifying, inp.params)
     stored = write_table(matrix, f"{base}/matrix")
     libsvm.write(stored, f"{base}/libsvm", inp.params.features)
     return stored
@@ -155,3 +159,18 @@ def class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from wingspan.operators import sampling
     inp = Inputs(spark, source_dir)
     return sampling.class_counts(X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params))
+
+
+def label_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label -> model index by descending frequency over the whole matrix."""
+    from wingspan.ml import pipeline as P
+    inp = Inputs(spark, source_dir)
+    return P.label_index(X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params))
+
+
+def feature_index(spark: SparkSession, source_dir: str, max_categories: int = 5) -> DataFrame:
+    """Which model features are categorical and how their categories are numbered."""
+    from wingspan.ml import pipeline as P
+    inp = Inputs(spark, source_dir)
+    matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
+    return P.feature_index(matrix, inp.params.features, max_categories)

@@ -290,3 +290,46 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+class StageError(RuntimeError):
+    """A stage of the end-to-end run failed; the message names the stage."""
+
+
+def forecast_run_all(spark: SparkSession, source_dir: str, source: str = "store",
+                     from_date: str = DEFAULT_FROM_DATE,
+                     params: ForecastParams = ForecastParams()) -> DataFrame:
+    """Store means, build the matrix, train and score, in order, with one parameter set.
+
+    Each stage reads what the previous one wrote: the matrix takes its sensor
+    means from the store just written (``source='store'``) or recomputes
+    them from the raw files (``source='files'``); scoring loads the model the
+    training stage saved. A failing stage stops the run with a ``StageError``
+    naming it. Returns the keyed predictions.
+    """
+    from wingspan.plans.sensors import SOURCES, build_means_store
+
+    if source not in SOURCES:
+        raise ValueError(f"unknown sensor source {source!r}; use one of {', '.join(SOURCES)}")
+    inp = Inputs(spark, source_dir, params)
+    out = inp.out("forecast_run_all")
+
+    def stage(name, work):
+        try:
+            return work()
+        except Exception as err:
+            raise StageError(f"stage {name} failed: {err}") from err
+
+    store = stage("sensor_means_store", lambda: build_means_store(inp, f"{out}/means"))
+    means = store if source == "store" else None
+    matrix = stage("training_matrix_build",
+                   lambda: build_matrix(inp, f"{out}/matrix", source, means))
+    stage("model_train_evaluate", lambda: train_evaluate(inp, matrix, f"{out}/model", params))
+
+    def scoring():
+        model = PipelineModel.load(f"{out}/model/model")
+        rows = X.scoring_matrix(inp.kpis, store, from_date)
+        preds = P.predict(model, rows).select(*schemas.SCORING_COLUMNS, "prediction")
+        return write_table(preds, f"{out}/predictions")
+
+    return stage("score_from_date", scoring)
