@@ -1,0 +1,29 @@
+"""Every job with reference SQL returns exactly the DuckDB result on the given tables.
+
+Runs at the smallest scale and on the dirty copy of the tables (nulls,
+repeated rows and repeated keys).
+"""
+
+import os
+
+import pytest
+
+from tests.frames import diff, duckdb_rows
+from wingspan.plans import matrix, model, quality, reference_sql, sensors, streams, tables
+
+MODULES = (sensors, tables, matrix, model, quality, streams)
+
+
+def job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+def test_matches_reference(spark, data_dir, folder, name):
+    source = os.path.join(data_dir, folder)
+    problems = diff(job(name)(spark, source), duckdb_rows(reference_sql.BY_QUERY[name], source))
+    assert not problems, "\n".join(problems)
