@@ -55,39 +55,23 @@ def file_lines(content) -> Column:
     return F.split(col(content), "\n", -1)
 
 
-def classify_line(line, position) -> dict[str, Column]:
-    """Parse one raw line of a flight file into typed fields.
-
-    ``line_no`` counts from 1; one trailing CR is removed; ``skip`` marks
-    empty and header lines. ``reason`` is null for a valid reading, otherwise
-    the first failing test: ``fields`` (not exactly three ``;``-separated
-    fields), ``timestamp`` (not ``yyyy-MM-dd HH:mm:ss.SSS`` with a real date
-    and time) or ``value`` (not a finite decimal number). ``ts``, ``series``
-    and ``value`` are set only for valid readings.
-    """
+def strip_cr(line) -> Column:
+    """The line without one trailing CR."""
     raw = col(line)
-    text = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
-    fields = F.split(text, ";", -1)
-    first = F.try_element_at(fields, F.lit(1))
-    third = F.try_element_at(fields, F.lit(3))
-    skip = (text == F.lit("")) | (text == F.lit(HEADER_LINE))
-    ts = F.when(first.rlike(TIMESTAMP_PATTERN), first.try_cast("timestamp_ntz"))
-    number = F.when(third.rlike(NUMBER_PATTERN), third.try_cast("double"))
-    value = F.when(F.abs(number) <= F.lit(MAX_DOUBLE), number)
-    reason = (F.when(skip, F.lit(None).cast("string"))
-              .when(F.size(fields) != 3, F.lit("fields"))
-              .when(ts.isNull(), F.lit("timestamp"))
-              .when(value.isNull(), F.lit("value")))
-    good = ~skip & reason.isNull()
-    return {
-        "line_no": (col(position) + 1).cast("int"),
-        "line": text,
-        "skip": skip,
-        "reason": reason,
-        "ts": F.when(good, ts),
-        "series": F.when(good, F.try_element_at(fields, F.lit(2))),
-        "value": F.when(good, value),
-    }
+    return F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
+
+
+def parse_timestamp(text) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` with a real date and time, else null."""
+    text = col(text)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def parse_number(text) -> Column:
+    """A finite decimal number (sign, digits, fraction, exponent), else null."""
+    text = col(text)
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) <= F.lit(MAX_DOUBLE), number)
 
 
 # --- numbers -----------------------------------------------------------------

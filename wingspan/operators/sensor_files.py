@@ -72,24 +72,64 @@ def current_valid_files(files: DataFrame) -> DataFrame:
 
 
 def classified_lines(files: DataFrame) -> DataFrame:
-    """Every line of the given files, one row each, classified (see ``classify_line``)."""
+    """Every line of the given files, one row each, classified.
+
+    Adds ``line_no`` (from 1), ``line`` (one trailing CR removed), ``skip``
+    (empty or header line), ``reason`` (null for a reading, else the first
+    failing test: ``fields``, ``timestamp`` or ``value``) and, for readings,
+    ``ts``, ``series`` and ``value``. Each step is its own projection so the
+    split and the parsed fields are computed once per line rather than
+    inlined into every expression that uses them.
+    """
     keep = [c for c in files.columns if c != "content"]
-    exploded = files.select(*keep, F.posexplode(C.file_lines("content")).alias("_pos", "_raw"))
-    parsed = C.classify_line("_raw", "_pos")
-    return exploded.select(*keep, *[v.alias(k) for k, v in parsed.items()])
+    lines = files.select(*keep, F.posexplode(C.file_lines("content")).alias("_pos", "_raw"))
+    lines = lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
+                         C.strip_cr("_raw").alias("line"))
+    lines = lines.select("*", F.split("line", ";", -1).alias("_f"))
+    lines = lines.select(
+        *keep, "line_no", "line",
+        ((F.col("line") == "") | (F.col("line") == C.HEADER_LINE)).alias("skip"),
+        F.size("_f").alias("_nf"),
+        F.try_element_at("_f", F.lit(1)).alias("_f1"),
+        F.try_element_at("_f", F.lit(2)).alias("_f2"),
+        F.try_element_at("_f", F.lit(3)).alias("_f3"))
+    lines = lines.select("*", C.parse_timestamp("_f1").alias("_ts"),
+                         C.parse_number("_f3").alias("_v"))
+    reason = (F.when(F.col("skip"), F.lit(None).cast("string"))
+              .when(F.col("_nf") != 3, F.lit("fields"))
+              .when(F.col("_ts").isNull(), F.lit("timestamp"))
+              .when(F.col("_v").isNull(), F.lit("value")))
+    lines = lines.select("*", reason.alias("reason"))
+    good = ~F.col("skip") & F.col("reason").isNull()
+    return lines.select(*keep, "line_no", "line", "skip", "reason",
+                        F.when(good, F.col("_ts")).alias("ts"),
+                        F.when(good, F.col("_f2")).alias("series"),
+                        F.when(good, F.col("_v")).alias("value"))
+
+
+def keep_rows(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, decided after ``df``'s own projections.
+
+    A plain filter would be pushed below the staged parsing projections and
+    re-evaluate the whole parse inline for every line; dropping rows through
+    a generator (an empty array for rows to drop) keeps the parse computed
+    once.
+    """
+    keep = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
 
 
 def readings(files: DataFrame) -> DataFrame:
     """Typed readings of current, validly named files, keyed by the file name's day."""
     lines = classified_lines(current_valid_files(files))
-    return lines.where(~F.col("skip") & F.col("reason").isNull()).select(
+    return keep_rows(lines, ~F.col("skip") & F.col("reason").isNull()).select(
         "file_name", "line_no", "aircraft_id", "flight_date", "ts", "series", "value")
 
 
 def quarantined_lines(files: DataFrame) -> DataFrame:
     """Malformed lines of current, validly named files with the first failing test."""
     lines = classified_lines(current_valid_files(files))
-    return lines.where(~F.col("skip") & F.col("reason").isNotNull()).select(
+    return keep_rows(lines, ~F.col("skip") & F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason")
 
 
@@ -120,7 +160,10 @@ def file_profiles(files: DataFrame) -> DataFrame:
                      F.max("value").alias("mx"),
                      F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts"),
-                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other")))
+                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other"),
+                     # Malformed lines are rare and bounded by one file's length.
+                     F.array_distinct(F.collect_list(F.when(bad, F.struct(
+                         "line_no", "line", "reason")))).alias("bad_lines")))
     per_copy = per_copy.select(
         "file_name", "received_at",
         F.struct(
@@ -129,6 +172,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
             F.coalesce(F.col("s") / F.col("k"), F.lit(0.0)).alias("s"),
             "mn", "mx", "first_ts", "last_ts",
             (F.col("n_other") / F.col("k")).cast("long").alias("n_other"),
+            "bad_lines",
         ).alias("p"))
     best = (per_copy.groupBy("file_name")
             .agg(F.max_by(F.struct("received_at", "p"), "received_at").alias("b")))
@@ -149,9 +193,16 @@ def file_profiles(files: DataFrame) -> DataFrame:
         F.col("b.p.first_ts").alias("first_ts"),
         F.col("b.p.last_ts").alias("last_ts"),
         F.col("b.p.n_other").alias("n_other_date"),
+        F.col("b.p.bad_lines").alias("bad_lines"),
     )
 
 
+def profile_quarantine(profiles: DataFrame) -> DataFrame:
+    """The malformed lines of current files, taken from their profiles (no second parse)."""
+    return profiles.select("file_name", F.inline("bad_lines")).select(
+        "file_name", "line_no", "line", "reason")
+
+
 def daily_means(profiles: DataFrame) -> DataFrame:
     """Pooled mean of all readings per aircraft-day (not a mean of file means).
 

@@ -77,10 +77,12 @@ def training_matrix_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """The matrix with sensor spread, a seven-day sensor mean and recent event history."""
     inp = Inputs(spark, source_dir)
     keys = schemas.KEYS
-    matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
-    stats = T.daily_stats(inp.readings).select(
-        *keys, "n_readings", "min_value", "max_value", "stddev_value")
-    rolling = T.rolling_mean(inp.means, 7).select(*keys, "rolling_avg_7d")
+    # One parse of the files serves the daily statistics, the means and the rolling mean.
+    daily = write_table(T.daily_stats(inp.readings), inp.out("training_matrix_extended", "daily"))
+    means = daily.select(*keys, F.col("mean_value").alias("sensor_avg"), "n_readings")
+    matrix = X.training_matrix(inp.kpis, means, inp.qualifying, inp.params)
+    stats = daily.select(*keys, "n_readings", "min_value", "max_value", "stddev_value")
+    rolling = T.rolling_mean(means, 7).select(*keys, "rolling_avg_7d")
     days = matrix.select(*keys).distinct()
     since = L.days_to_next_event(days, inp.qualifying).select(*keys, "days_since_last")
     recent = L.events_in_window(days, inp.qualifying, 30, 1, "events_last_30")
