@@ -57,13 +57,22 @@ def fit_model(indexers: FittedIndexers, train: DataFrame,
         labelCol="indexedLabel", featuresCol="indexedFeatures", impurity="gini",
         maxDepth=params.max_depth if max_depth is None else max_depth,
         maxBins=params.max_bins, seed=params.seed)
-    prepared = indexers.vector_model.transform(
+    vector_model = indexers.vector_model
+    arity = max([len(m) for m in vector_model.categoryMaps.values()] or [0])
+    if arity > 2 and train.count() < arity:
+        # Spark caps the bins at the number of training rows, so a tiny training set
+        # cannot hold a categorical feature with more values than rows; index the
+        # features on the training rows themselves in that case.
+        vector_model = VectorIndexer(inputCol="features", outputCol="indexedFeatures",
+                                     maxCategories=params.max_categories, handleInvalid="keep"
+                                     ).fit(indexers.assembler.transform(train))
+    prepared = vector_model.transform(
         indexers.label_model.transform(indexers.assembler.transform(train)))
     tree_model = tree.fit(prepared)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel",
                             labels=indexers.labels)
     return PipelineModel(stages=[indexers.assembler, indexers.label_model,
-                                 indexers.vector_model, tree_model, decoder])
+                                 vector_model, tree_model, decoder])
 
 
 def tree_of(model: PipelineModel):

@@ -333,3 +333,19 @@ def forecast_run_all(spark: SparkSession, source_dir: str, source: str = "store"
         return write_table(preds, f"{out}/predictions")
 
     return stage("score_from_date", scoring)
+
+
+def train_test_split(spark: SparkSession, source_dir: str, train_share: float = 0.7) -> DataFrame:
+    """Every matrix row with its side, ``train`` or ``test``, drawn by key hash."""
+    inp = Inputs(spark, source_dir, ForecastParams(train_share=train_share))
+    matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
+    return sampling.assign_split(matrix, inp.params).drop("_sample_draw")
+
+
+def balanced_training_set(spark: SparkSession, source_dir: str, factor: float = 1.7) -> DataFrame:
+    """Train rows with negatives kept at ``min(1, factor * p)``; every positive kept."""
+    inp = Inputs(spark, source_dir, ForecastParams(sampling_factor=factor))
+    matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
+    split = sampling.assign_split(matrix, inp.params)
+    kept, _ = sampling.balance(split.where(F.col("split") == "train"), params=inp.params)
+    return kept.select(*schemas.MATRIX_COLUMNS)
