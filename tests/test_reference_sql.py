@@ -21,9 +21,25 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference(spark, data_dir, folder, name):
-    source = os.path.join(data_dir, folder)
+# Jobs whose rules are about dirty input; they are also checked on the dirty tables.
+DIRT = ["sensor_file_name_check", "sensor_file_readings", "sensor_line_quarantine",
+        "sensor_means_store", "flight_sensor_summary", "utilization_kpis",
+        "utilization_duplicates", "utilization_merge", "maintenance_events_dedup",
+        "unscheduled_events", "unknown_aircraft_events", "late_maintenance_reports",
+        "event_counts_by_subsystem_kind", "horizon_labels", "days_to_next_event",
+        "training_matrix_build", "input_quality_report", "sensor_stream_readings"]
+
+
+def _check(spark, source, name):
     problems = diff(job(name)(spark, source), duckdb_rows(reference_sql.BY_QUERY[name], source))
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+def test_matches_reference(spark, data_dir, name):
+    _check(spark, os.path.join(data_dir, "sf0.001"), name)
+
+
+@pytest.mark.parametrize("name", DIRT)
+def test_matches_reference_on_dirty_tables(spark, data_dir, name):
+    _check(spark, os.path.join(data_dir, "odd"), name)

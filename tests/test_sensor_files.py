@@ -136,3 +136,21 @@ def test_quantiles_are_reading_values(spark):
     df = files_df(spark, [("010120-AAA-BBB-0001-ZZ-AAA.csv", content, TS(2020, 1, 2))])
     row = T.quantiles(S.readings(df)).first()
     assert row["n_readings"] == 10 and row["p50"] == 5.0 and row["p95"] == 10.0
+
+
+def test_raw_csv_folder_reads_like_the_extract(spark, scratch):
+    from wingspan.sources.tables import read_flight_csv_folder
+    import os
+    # Two made-up flight files written as raw CSV, plus a file the glob skips.
+    a = csv(HEADER, "2020-01-01 10:00:00.000;eventData;1.0", "2020-01-01 10:05:00.000;eventData;3.0",
+            eol="\r\n", trailing=True)
+    b = csv(HEADER, "2020-01-02 08:00:00.000;eventData;5.0")
+    for name, body in (("010120-AAA-BBB-0001-ZZ-AAA.csv", a), ("020120-BBB-CCC-0002-ZZ-AAA.csv", b),
+                       ("notes.txt", "not a flight")):
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write(body)
+    files = read_flight_csv_folder(spark, scratch)
+    assert files.count() == 2
+    means = sorted((str(r["flight_date"]), r["sensor_avg"], r["n_readings"])
+                   for r in S.daily_means(S.file_profiles(files)).collect())
+    assert means == [("2020-01-01", 2.0, 2), ("2020-01-02", 5.0, 1)]

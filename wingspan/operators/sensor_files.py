@@ -6,11 +6,13 @@ current one (copies sharing it are identical). Only valid names are parsed.
 
 Two access paths keep the file text from being shuffled where it is not needed:
 
-* per-reading outputs (readings, quarantine, quantiles) pick the current copy
-  with one shuffle by ``file_name`` and then explode lines locally;
-* per-file and per-day summaries fold each copy's lines into a small profile
-  inside the row (no shuffle), and only those profiles move across the
-  cluster to pick the current copy and aggregate.
+* per-reading outputs (readings, quantiles, daily statistics) pick the current
+  copy with one shuffle by ``file_name`` and then explode lines locally;
+* per-file and per-day summaries parse every delivered copy where it was read
+  and fold its lines into one small profile row by partial aggregation; only
+  those profiles move across the cluster to pick the current copy and
+  aggregate. The line quarantine is built the same way from the rare
+  malformed lines and the current copies' keys.
 """
 
 from __future__ import annotations
@@ -160,10 +162,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
                      F.max("value").alias("mx"),
                      F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts"),
-                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other"),
-                     # Malformed lines are rare and bounded by one file's length.
-                     F.array_distinct(F.collect_list(F.when(bad, F.struct(
-                         "line_no", "line", "reason")))).alias("bad_lines")))
+                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other")))
     per_copy = per_copy.select(
         "file_name", "received_at",
         F.struct(
@@ -172,7 +171,6 @@ def file_profiles(files: DataFrame) -> DataFrame:
             F.coalesce(F.col("s") / F.col("k"), F.lit(0.0)).alias("s"),
             "mn", "mx", "first_ts", "last_ts",
             (F.col("n_other") / F.col("k")).cast("long").alias("n_other"),
-            "bad_lines",
         ).alias("p"))
     best = (per_copy.groupBy("file_name")
             .agg(F.max_by(F.struct("received_at", "p"), "received_at").alias("b")))
@@ -193,14 +191,26 @@ def file_profiles(files: DataFrame) -> DataFrame:
         F.col("b.p.first_ts").alias("first_ts"),
         F.col("b.p.last_ts").alias("last_ts"),
         F.col("b.p.n_other").alias("n_other_date"),
-        F.col("b.p.bad_lines").alias("bad_lines"),
     )
 
 
-def profile_quarantine(profiles: DataFrame) -> DataFrame:
-    """The malformed lines of current files, taken from their profiles (no second parse)."""
-    return profiles.select("file_name", F.inline("bad_lines")).select(
-        "file_name", "line_no", "line", "reason")
+def profile_quarantine(files: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Malformed lines of the current copies named by ``profiles``, without shuffling file text.
+
+    Every copy is parsed where it was read and only its malformed lines (rare)
+    are kept; those are matched to the current copy of their file through the
+    small ``(file_name, received_at)`` keys of the profiles. Identical copies
+    give identical lines, which collapse.
+    """
+    named = spread(files.where(C.name_is_valid("file_name"))).select(
+        "file_name", "received_at", "content")
+    lines = classified_lines(named)
+    bad = keep_rows(lines, ~F.col("skip") & F.col("reason").isNotNull()).select(
+        "file_name", "received_at", "line_no", "line", "reason")
+    current = profiles.select("file_name", "received_at")
+    return (bad.join(current, ["file_name", "received_at"], "left_semi")
+            .dropDuplicates(["file_name", "line_no"])
+            .select("file_name", "line_no", "line", "reason"))
 
 
 def daily_means(profiles: DataFrame) -> DataFrame:

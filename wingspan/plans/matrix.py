@@ -19,20 +19,23 @@ DEFAULT_FROM_DATE = "2024-12-01"
 
 
 def build_matrix(inp: Inputs, out_dir: str, source: str = "files",
-                 means: DataFrame | None = None) -> DataFrame:
+                 means: DataFrame | None = None, exports: bool = True) -> DataFrame:
     """Build the labelled matrix, write it as a table and as LIBSVM text.
 
     Sensor means come from ``means`` when given, otherwise from ``source``
     (``files`` or the stored ``store``). Also writes the count of utilization
-    rows dropped for null figures. A rerun replaces every output. Returns the
-    stored matrix.
+    rows dropped for null figures. With ``exports`` off only the matrix table
+    is written (model jobs that just need a stored matrix). A rerun replaces
+    every output. Returns the stored matrix.
     """
     base = out_dir.rstrip("/")
-    write_table(U.dropped_for_null_figures(inp.util), f"{base}/dropped")
+    if exports:
+        write_table(U.dropped_for_null_figures(inp.util), f"{base}/dropped")
     means = means_from(inp, source) if means is None else means
     matrix = X.training_matrix(inp.kpis, means, inp.qualifying, inp.params)
     stored = write_table(matrix, f"{base}/matrix")
-    libsvm.write(stored, f"{base}/libsvm", inp.params.features)
+    if exports:
+        libsvm.write(stored, f"{base}/libsvm", inp.params.features)
     return stored
 
 

@@ -77,14 +77,14 @@ def train_evaluate(inp: Inputs, matrix: DataFrame, out_dir: str,
 def model_train_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     out = inp.out("model_train_evaluate")
-    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build"), out)
+    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
     return metrics
 
 
 def trained(inp: Inputs, name: str) -> tuple[PipelineModel, Prepared]:
     """A model trained on this folder's matrix under ``name`` (split and balance stored)."""
     out = inp.out(name)
-    _, model, prep = train_evaluate(inp, build_matrix(inp, f"{out}/build"), out)
+    _, model, prep = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
     return model, prep
 
 
@@ -107,7 +107,7 @@ def score_from_date(spark: SparkSession, source_dir: str,
     """Train (saving the model), then load the saved model and score from ``from_date``."""
     inp = Inputs(spark, source_dir)
     out = inp.out("score_from_date")
-    train_evaluate(inp, build_matrix(inp, f"{out}/build"), out)
+    train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
     return score_with_saved_model(inp, f"{out}/model", from_date, f"{out}/predictions")
 
 
@@ -139,7 +139,7 @@ def model_with_sensor_feature(spark: SparkSession, source_dir: str) -> DataFrame
     inp = Inputs(spark, source_dir)
     params = inp.params.with_features(list(inp.params.features) + ["sensor_avg"])
     out = inp.out("model_with_sensor_feature")
-    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build"), out, params)
+    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out, params)
     return metrics.select(F.array(*[F.lit(f) for f in params.features]).alias("features"),
                           *metrics.columns)
 
@@ -153,7 +153,7 @@ def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_prepared(inp: Inputs, name: str) -> Prepared:
     out = inp.out(name)
-    return prepare(build_matrix(inp, f"{out}/build"), out, inp.params)
+    return prepare(build_matrix(inp, f"{out}/build", exports=False), out, inp.params)
 
 
 def tree_depth_sweep(spark: SparkSession, source_dir: str, depths=range(1, 11)) -> DataFrame:
@@ -218,7 +218,7 @@ def backtest_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     out = inp.out("backtest_by_month")
     params = inp.params
-    matrix = build_matrix(inp, f"{out}/build")
+    matrix = build_matrix(inp, f"{out}/build", exports=False)
     drawn = write_table(sampling.assign_split(matrix, params), f"{out}/drawn")
     drawn = drawn.withColumn("month", F.trunc("flight_date", "month"))
     months = [r["month"] for r in drawn.select("month").distinct().orderBy("month").collect()]

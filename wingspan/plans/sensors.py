@@ -35,11 +35,12 @@ def sensor_file_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 def sensor_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every malformed line of current, validly named files with its reason.
 
-    Malformed lines are collected while the files are profiled, so only the
-    small per-file summaries cross the network, never the file text.
+    Only malformed lines and the small current-copy keys cross the network,
+    never the file text.
     """
     inp = Inputs(spark, source_dir)
-    return write_table(S.profile_quarantine(inp.profiles), inp.out("sensor_line_quarantine", "lines"))
+    lines = S.profile_quarantine(inp.files, inp.profiles)
+    return write_table(lines, inp.out("sensor_line_quarantine", "lines"))
 
 
 def build_means_store(inp: Inputs, store_path: str, fmt: str = "parquet") -> DataFrame:
@@ -51,7 +52,7 @@ def build_means_store(inp: Inputs, store_path: str, fmt: str = "parquet") -> Dat
     base = store_path.rstrip("/")
     write_table(S.invalid_names(inp.files), f"{base}_quarantine/names")
     profiles = write_table(inp.profiles, f"{base}_quarantine/profiles")
-    write_table(S.profile_quarantine(profiles), f"{base}_quarantine/lines")
+    write_table(S.profile_quarantine(inp.files, profiles), f"{base}_quarantine/lines")
     archive.write_store(S.daily_means(profiles), base, fmt)
     return archive.read_store(inp.spark, base, fmt)
 
