@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result row for row."""
+"""Comparing a Spark result with a DuckDB result row for row."""
 
 from __future__ import annotations
 
@@ -86,12 +86,12 @@ def diff(spark_df, ref: pd.DataFrame, rel: float = 1e-9, limit: int = 5) -> list
         problems.append(f"columns differ: {scols} vs {rcols}")
         return problems
     if len(srows) != len(rrows):
-        problems.append(f"row counts differ: spark {len(srows)} vs reference {len(rrows)}")
+        problems.append(f"row counts differ: spark {len(srows)} vs duckdb {len(rrows)}")
     srows = sorted(srows, key=_key)
     rrows = sorted(rrows, key=_key)
     for a, b in zip(srows, rrows):
         if len(a) != len(b) or not all(_same(x, y, rel) for x, y in zip(a, b)):
-            problems.append(f"spark {a} != reference {b}")
+            problems.append(f"spark {a} != duckdb {b}")
             if len(problems) >= limit:
                 break
     return problems

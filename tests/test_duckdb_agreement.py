@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the DuckDB result on the given tables.
+"""Every job with a DuckDB statement returns exactly the DuckDB result on the given tables.
 
 Runs at the smallest scale and on the dirty copy of the tables (nulls,
 repeated rows and repeated keys).
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.frames import diff, duckdb_rows
-from wingspan.plans import matrix, model, quality, reference_sql, sensors, streams, tables
+from wingspan.plans import matrix, model, quality, duckdb_sql, sensors, streams, tables
 
 MODULES = (sensors, tables, matrix, model, quality, streams)
 
@@ -31,15 +31,15 @@ DIRT = ["sensor_file_name_check", "sensor_file_readings", "sensor_line_quarantin
 
 
 def _check(spark, source, name):
-    problems = diff(job(name)(spark, source), duckdb_rows(reference_sql.BY_QUERY[name], source))
+    problems = diff(job(name)(spark, source), duckdb_rows(duckdb_sql.BY_QUERY[name], source))
     assert not problems, "\n".join(problems)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql.BY_QUERY))
+def test_matches_duckdb(spark, data_dir, name):
     _check(spark, os.path.join(data_dir, "sf0.001"), name)
 
 
 @pytest.mark.parametrize("name", DIRT)
-def test_matches_reference_on_dirty_tables(spark, data_dir, name):
+def test_matches_duckdb_on_dirty_tables(spark, data_dir, name):
     _check(spark, os.path.join(data_dir, "odd"), name)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by their laws and by brute force on the given tables."""
+"""Jobs without a DuckDB statement, checked by their laws and by brute force on the given tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wingspan.plans import matrix, model, sensors, streams
-from wingspan.plans.reference_sql import SCORING_MATRIX, SENSOR_FILE_READINGS, SENSOR_MEANS_STORE
+from wingspan.plans.duckdb_sql import SCORING_MATRIX, SENSOR_FILE_READINGS, SENSOR_MEANS_STORE
 from tests.frames import diff, duckdb_rows
 
 

@@ -152,3 +152,10 @@ def test_bad_stored_day_raises(spark):
     with pytest.raises(Exception):
         archive.read_archive(bad).collect()
     assert archive.read_archive(bad).where(F.lit(False)).count() == 0
+
+
+def test_jdbc_partitioned_read_needs_bounds(spark):
+    from wingspan.sources import jdbc
+    with pytest.raises(ValueError, match="lower_bound"):
+        jdbc.read_jdbc(spark, "jdbc:none://nowhere", "aircraftutilization",
+                       partition_column="timeid", num_partitions=4)

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one constant per job, written independently of the Spark code.
+"""DuckDB statements, one per job, written independently of the Spark code.
 
 Each statement reads the input tables as views named ``sensor_files``,
 ``aircraftutilization``, ``maintenanceevents`` and ``sensordata_archive`` and
