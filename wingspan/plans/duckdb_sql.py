@@ -404,6 +404,21 @@ SENSOR_STREAM_LATE_CUTOFF = r"""WITH on_time AS (
 ), """ + _FILES_TEMPLATE.replace("{source}", "on_time") + """
 SELECT aircraft_id, flight_date, sensor_avg, n_readings FROM means"""
 
+LIBSVM_EXPORT = f"""WITH {_FILES}, {_EVENTS}, {_MATRIX}
+SELECT CAST(CAST(label AS DOUBLE) AS VARCHAR) || ' 1:' || CAST(flight_hours AS VARCHAR)
+  || ' 2:' || CAST(CAST(flight_cycles AS DOUBLE) AS VARCHAR)
+  || ' 3:' || CAST(CAST(delayed_minutes AS DOUBLE) AS VARCHAR) AS line
+FROM matrix"""
+
+SCORING_LIBSVM_EXPORT = f"""WITH {_FILES}, {_EVENTS}
+SELECT '99.0 1:' || CAST(k.flight_hours AS VARCHAR)
+  || ' 2:' || CAST(CAST(k.flight_cycles AS DOUBLE) AS VARCHAR)
+  || ' 3:' || CAST(CAST(k.delayed_minutes AS DOUBLE) AS VARCHAR) AS line
+FROM kpis k JOIN means m ON m.aircraft_id = k.aircraft_id AND m.flight_date = k.flight_date
+WHERE k.flight_date >= DATE '2024-12-01'"""
+
+SENSOR_MEANS_AVRO_STORE = SENSOR_MEANS_STORE
+
 BY_QUERY = {
     "sensor_file_name_check": SENSOR_FILE_NAME_CHECK,
     "sensor_file_readings": SENSOR_FILE_READINGS,
@@ -453,4 +468,7 @@ BY_QUERY = {
     "sensor_stream_late_cutoff": SENSOR_STREAM_LATE_CUTOFF,
     "maintenance_stream_labels": HORIZON_LABELS,
     "training_matrix_incremental": TRAINING_MATRIX_BUILD,
+    "libsvm_export": LIBSVM_EXPORT,
+    "scoring_libsvm_export": SCORING_LIBSVM_EXPORT,
+    "sensor_means_avro_store": SENSOR_MEANS_AVRO_STORE,
 }

@@ -64,6 +64,16 @@ def libsvm_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def scoring_libsvm_export(spark: SparkSession, source_dir: str,
+                          from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
+    """Write the scoring rows from ``from_date`` as LIBSVM text with the placeholder label 99."""
+    inp = Inputs(spark, source_dir)
+    path = inp.out("scoring_libsvm_export", "lines")
+    rows = X.scoring_matrix(inp.kpis, inp.means, from_date)
+    libsvm.write(rows, path, inp.params.features, label=libsvm.SCORING_LABEL)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def matrix_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` matrix rows in a stable order (a top-n, not a full sort)."""
     inp = Inputs(spark, source_dir)

@@ -63,6 +63,12 @@ def sensor_means_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_means_store(inp, inp.out("sensor_means_store", "means"))
 
 
+def sensor_means_avro_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pooled daily means stored as Avro in the nested layout, read back flat."""
+    inp = Inputs(spark, source_dir)
+    return build_means_store(inp, inp.out("sensor_means_avro_store", "means"), fmt="avro")
+
+
 def stored_means_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """The archive of stored means in flat typed columns."""
     return archive.read_archive(Inputs(spark, source_dir).archive)
