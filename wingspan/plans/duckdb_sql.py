@@ -419,6 +419,24 @@ WHERE k.flight_date >= DATE '2024-12-01'"""
 
 SENSOR_MEANS_AVRO_STORE = SENSOR_MEANS_STORE
 
+SENSOR_MEANS_SOURCE = f"""WITH {_FILES}
+SELECT aircraft_id, flight_date, sensor_avg FROM means"""
+
+FEATURE_INDEX = f"""WITH {_FILES}, {_EVENTS}, {_MATRIX}, vals AS (
+  SELECT DISTINCT 'flight_hours' AS feature, CAST(flight_hours AS DOUBLE) AS v FROM matrix
+  UNION SELECT DISTINCT 'flight_cycles', CAST(flight_cycles AS DOUBLE) FROM matrix
+  UNION SELECT DISTINCT 'delayed_minutes', CAST(delayed_minutes AS DOUBLE) FROM matrix
+), nd AS (
+  SELECT feature, count(*) AS n_distinct FROM vals GROUP BY feature
+)
+SELECT v.feature, true AS categorical, nd.n_distinct, v.v AS value,
+  CAST(row_number() OVER (PARTITION BY v.feature ORDER BY (v.v <> 0), v.v) - 1 AS INTEGER)
+    AS category
+FROM vals v JOIN nd ON nd.feature = v.feature WHERE nd.n_distinct <= 5
+UNION ALL
+SELECT feature, false, n_distinct, CAST(NULL AS DOUBLE), CAST(NULL AS INTEGER)
+FROM nd WHERE n_distinct > 5"""
+
 BY_QUERY = {
     "sensor_file_name_check": SENSOR_FILE_NAME_CHECK,
     "sensor_file_readings": SENSOR_FILE_READINGS,
@@ -471,4 +489,6 @@ BY_QUERY = {
     "libsvm_export": LIBSVM_EXPORT,
     "scoring_libsvm_export": SCORING_LIBSVM_EXPORT,
     "sensor_means_avro_store": SENSOR_MEANS_AVRO_STORE,
+    "sensor_means_source": SENSOR_MEANS_SOURCE,
+    "feature_index": FEATURE_INDEX,
 }
