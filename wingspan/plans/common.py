@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,26 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def code_tag() -> str:
+    """A short hash of the library's source, naming state written by this version of the code."""
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder in sorted(os.listdir(here)):
+        path = os.path.join(here, folder)
+        names = sorted(os.listdir(path)) if os.path.isdir(path) else []
+        for name in names:
+            if name.endswith(".py"):
+                with open(os.path.join(path, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class Inputs:
     """The raw tables of one source folder and the frames most jobs derive from them."""
 
@@ -39,6 +61,25 @@ class Inputs:
         """An output path below this source folder's workspace."""
         return workspace(self.spark, self.source_dir, *parts)
 
+    def fingerprint(self, tables=("sensor_files", "aircraftutilization", "maintenanceevents")) -> str:
+        """A hash of the input files (path, size, modification time), the parameters and the code.
+
+        Outputs derived under a fingerprint stay valid exactly as long as none
+        of these change, so a saved model can be reused instead of refitted.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        digest = hashlib.sha1(repr(self.params).encode())
+        digest.update(code_tag().encode())
+        for table in tables:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.source_dir.rstrip('/')}/{table}.parquet")
+            files = path.getFileSystem(conf).listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                digest.update(f"{status.getPath()}|{status.getLen()}|"
+                              f"{status.getModificationTime()}".encode())
+        return digest.hexdigest()[:16]
+
     @cached_property
     def files(self) -> DataFrame:
         return tables.sensor_files(self.spark, self.source_dir)

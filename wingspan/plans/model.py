@@ -18,7 +18,7 @@ from wingspan.functions import columns as C
 from wingspan.ml import pipeline as P
 from wingspan.operators import matrix as X
 from wingspan.operators import sampling
-from wingspan.plans.common import Inputs, write_table
+from wingspan.plans.common import Inputs, path_exists, write_table
 from wingspan.plans.matrix import DEFAULT_FROM_DATE, build_matrix
 from wingspan.settings import ForecastParams
 
@@ -74,17 +74,44 @@ def train_evaluate(inp: Inputs, matrix: DataFrame, out_dir: str,
     return metrics, model, prep
 
 
+def model_dir(inp: Inputs) -> str:
+    """Where the model of this folder's current tables and parameters is saved."""
+    return inp.out("models", inp.fingerprint())
+
+
 def model_train_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split, balance, fit and evaluate; save the whole model where scoring jobs find it."""
     inp = Inputs(spark, source_dir)
-    out = inp.out("model_train_evaluate")
+    out = model_dir(inp)
     metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
     return metrics
 
 
-def trained(inp: Inputs, name: str) -> tuple[PipelineModel, Prepared]:
-    """A model trained on this folder's matrix under ``name`` (split and balance stored)."""
-    out = inp.out(name)
-    _, model, prep = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
+def saved_model(inp: Inputs) -> tuple[PipelineModel, Prepared, str]:
+    """The saved model of the current tables (trained and saved first when missing).
+
+    Returns the model, its stored split and balanced set, and the model path.
+    """
+    out = model_dir(inp)
+    if not (path_exists(inp.spark, f"{out}/metrics/_SUCCESS")
+            and path_exists(inp.spark, f"{out}/model/metadata")):
+        _, model, prep = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
+        return model, prep, f"{out}/model"
+    spark = inp.spark
+    model = PipelineModel.load(f"{out}/model")
+    split = spark.read.parquet(f"{out}/split")
+    sizes = spark.read.parquet(f"{out}/metrics").select("train_rows", "test_rows").first()
+    indexers = P.FittedIndexers(model.stages[0], model.stages[1], model.stages[2])
+    prep = Prepared(split, split.where(F.col("split") == "train"),
+                    split.where(F.col("split") == "test"),
+                    spark.read.parquet(f"{out}/balanced"), float("nan"), indexers,
+                    sizes["train_rows"], sizes["test_rows"])
+    return model, prep, f"{out}/model"
+
+
+def trained(inp: Inputs) -> tuple[PipelineModel, Prepared]:
+    """The saved model of the current tables with its stored split."""
+    model, prep, _ = saved_model(inp)
     return model, prep
 
 
@@ -104,16 +131,17 @@ def score_with_saved_model(inp: Inputs, model_path: str, from_date: str,
 
 def score_from_date(spark: SparkSession, source_dir: str,
                     from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
-    """Train (saving the model), then load the saved model and score from ``from_date``."""
+    """Load the saved model (training it first if the tables have none) and score from a date."""
     inp = Inputs(spark, source_dir)
-    out = inp.out("score_from_date")
-    train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
-    return score_with_saved_model(inp, f"{out}/model", from_date, f"{out}/predictions")
+    _, _, path = saved_model(inp)
+    return score_with_saved_model(inp, path, from_date, inp.out("score_from_date", "predictions"))
 
 
 def holdout(inp: Inputs, name: str) -> DataFrame:
-    model, prep = trained(inp, name)
-    return P.predict(model, prep.test.select(*schemas.MATRIX_COLUMNS))
+    """Keyed test-split predictions of the saved model, stored under ``name``."""
+    model, prep = trained(inp)
+    preds = P.predict(model, prep.test.select(*schemas.MATRIX_COLUMNS))
+    return write_table(preds, inp.out(name, "predictions"))
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,7 +174,7 @@ def model_with_sensor_feature(spark: SparkSession, source_dir: str) -> DataFrame
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
-    model, _ = trained(inp, "feature_importances")
+    model, _ = trained(inp)
     rows = P.importances(model, inp.params.features)
     return spark.createDataFrame(rows, "feature string, importance double")
 
@@ -256,7 +284,7 @@ def top_risk_aircraft(spark: SparkSession, source_dir: str, from_date: str = DEF
     then holds at most one row per aircraft of the fleet.
     """
     inp = Inputs(spark, source_dir)
-    model, _ = trained(inp, "top_risk_aircraft")
+    model, _ = trained(inp)
     preds = score(inp, model, from_date)
     best = (preds.groupBy("flight_date", "aircraft_id")
             .agg(F.max_by(F.struct("probability_1", "prediction"), "probability_1").alias("b")))
@@ -272,7 +300,7 @@ def prediction_rate_by_day(spark: SparkSession, source_dir: str,
                            from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
     """Per scored day: rows scored, aircraft, predicted positives; appended to a monitor table."""
     inp = Inputs(spark, source_dir)
-    model, _ = trained(inp, "prediction_rate_by_day")
+    model, _ = trained(inp)
     preds = score(inp, model, from_date)
     rates = (preds.groupBy("flight_date")
              .agg(F.count(F.lit(1)).alias("scored"),

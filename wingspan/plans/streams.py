@@ -11,13 +11,10 @@ changed job never resumes from a state it did not write.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wingspan import schemas
-from wingspan.plans.common import Inputs
+from wingspan.plans.common import Inputs, code_tag
 from wingspan.plans.matrix import DEFAULT_FROM_DATE
 from wingspan.settings import ForecastParams, workspace
 from wingspan.streaming import matrix as SM
@@ -26,19 +23,8 @@ from wingspan.streaming import state
 from wingspan.streaming import tables as ST
 
 
-def _code_tag() -> str:
-    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder in ("streaming", "operators", "functions"):
-        for name in sorted(os.listdir(os.path.join(here, folder))):
-            if name.endswith(".py"):
-                with open(os.path.join(here, folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
-
-
 def state_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return workspace(spark, source_dir, job, f"state-{_code_tag()}")
+    return workspace(spark, source_dir, job, f"state-{code_tag()}")
 
 
 def table_stream(spark: SparkSession, folder: str, table: str,
@@ -139,14 +125,12 @@ def streaming_scoring(spark: SparkSession, source_dir: str, from_date: str = DEF
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Score utilization rows as they and their sensor means arrive, with the saved model.
 
-    Without ``model_path`` a model is first trained and saved from the
-    folder's tables, as the training job does.
+    Without ``model_path`` the model saved for the folder's current tables is
+    used, trained and saved first if there is none.
     """
     if model_path is None:
-        from wingspan.plans.model import trained
-        inp = Inputs(spark, source_dir)
-        trained(inp, "streaming_scoring_model")
-        model_path = inp.out("streaming_scoring_model", "model")
+        from wingspan.plans.model import saved_model
+        model_path = saved_model(Inputs(spark, source_dir))[2]
     base = state_dir(spark, source_dir, "streaming_scoring")
     st = SM.ScoringState(spark, state.table_dir(base, "tables"), model_path, from_date)
     SM.run_arrivals(
