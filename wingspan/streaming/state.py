@@ -20,11 +20,10 @@ from pyspark.sql import types as T
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (its commit marker or any partition)."""
+    """True when something has been written at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str,
