@@ -40,17 +40,20 @@ def build_matrix(inp: Inputs, out_dir: str, source: str = "files",
 
 
 def training_matrix_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the labelled training matrix from the raw files; write it as a table and as LIBSVM text."""
     inp = Inputs(spark, source_dir)
     return build_matrix(inp, inp.out("training_matrix_build"))
 
 
 def training_matrix_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the labelled training matrix with sensor means taken from the stored archive."""
     inp = Inputs(spark, source_dir)
     return build_matrix(inp, inp.out("training_matrix_from_store"), source="store")
 
 
 def scoring_matrix(spark: SparkSession, source_dir: str,
                    from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
+    """Complete utilization rows from ``from_date`` that have a sensor mean, ready to score."""
     inp = Inputs(spark, source_dir)
     return X.scoring_matrix(inp.kpis, inp.means, from_date)
 
@@ -82,6 +85,7 @@ def matrix_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFram
 
 
 def join_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft-days lost by the utilization-sensor join, with the side they are on."""
     inp = Inputs(spark, source_dir)
     return X.join_losses(inp.util_days, inp.means)
 
@@ -129,6 +133,7 @@ def feature_label_correlation(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def aircraft_label_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive share per aircraft in the training matrix, to spot aircraft that dominate."""
     inp = Inputs(spark, source_dir)
     matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
     return (matrix.groupBy("aircraft_id")
@@ -137,6 +142,7 @@ def aircraft_label_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive share per calendar month of the training matrix, to watch the target drift."""
     inp = Inputs(spark, source_dir)
     matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
     return (matrix.groupBy(F.trunc("flight_date", "month").alias("month"))
@@ -171,6 +177,7 @@ def fleet_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, positives, negatives and the positive share the balancing step depends on."""
     from wingspan.operators import sampling
     inp = Inputs(spark, source_dir)
     return sampling.class_counts(X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params))

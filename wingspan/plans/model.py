@@ -145,10 +145,12 @@ def holdout(inp: Inputs, name: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed predictions of the saved model on the held-out split, with the true label."""
     return holdout(Inputs(spark, source_dir), "holdout_predictions")
 
 
 def per_aircraft_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out accuracy and recall of positives per aircraft, to find aircraft served badly."""
     preds = holdout(Inputs(spark, source_dir), "per_aircraft_accuracy")
     correct = F.col("prediction") == F.col("label")
     out = preds.groupBy("aircraft_id").agg(
@@ -173,6 +175,7 @@ def model_with_sensor_feature(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each feature's share of the saved tree's impurity decrease."""
     inp = Inputs(spark, source_dir)
     model, _ = trained(inp)
     rows = P.importances(model, inp.params.features)

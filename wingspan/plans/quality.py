@@ -19,6 +19,7 @@ def _rows(table: str, agg_row: DataFrame) -> DataFrame:
 
 
 def input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of each known kind of dirt per input table, taken before the jobs run."""
     inp = Inputs(spark, source_dir)
     names = S.name_check(inp.files)
     profiles = inp.profiles

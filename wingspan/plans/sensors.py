@@ -99,34 +99,42 @@ def sensor_means_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sensor_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, files, extremes, mean and sample spread of each aircraft-day's pooled readings."""
     return T.daily_stats(Inputs(spark, source_dir).readings)
 
 
 def sensor_rolling_mean_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day pooled sensor mean per aircraft-day, a smoother feature than one day."""
     return T.rolling_mean(Inputs(spark, source_dir).means, 7)
 
 
 def sensor_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of each aircraft-day's readings, for robust features."""
     return T.quantiles(Inputs(spark, source_dir).readings)
 
 
 def sensor_daily_mean_by_reading_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled daily mean keyed by each reading's own timestamp date instead of the file name's."""
     return T.by_reading_date(Inputs(spark, source_dir).readings)
 
 
 def file_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files whose readings are stamped on a day other than the one in their name."""
     return T.file_date_mismatch(Inputs(spark, source_dir).profiles)
 
 
 def flight_sensor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per current valid file: route, flight number, reading span, malformed lines and mean."""
     return T.flight_summary(Inputs(spark, source_dir).profiles)
 
 
 def route_sensor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, aircraft, readings and pooled mean sensor value per directed route."""
     return T.route_stats(Inputs(spark, source_dir).profiles)
 
 
 def distinct_aircraft_per_day_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct aircraft and flight files with readings per flight day (HyperLogLog++)."""
     return T.distinct_per_day_approx(Inputs(spark, source_dir).profiles)
 
 

@@ -18,31 +18,38 @@ def utilization_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def utilization_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft-days loaded more than once, with how many distinct versions they hold."""
     return U.duplicates(Inputs(spark, source_dir).util)
 
 
 def utilization_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals per aircraft over the latest version of each aircraft-day."""
     return U.monthly(U.latest_versions(Inputs(spark, source_dir).util))
 
 
 def unscheduled_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The qualifying unscheduled events of the target subsystem that drive the label."""
     return Inputs(spark, source_dir).qualifying
 
 
 def unknown_aircraft_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance events whose registration never appears in the utilization data."""
     inp = Inputs(spark, source_dir)
     return M.unknown_aircraft(inp.events, inp.util)
 
 
 def late_maintenance_reports(spark: SparkSession, source_dir: str, max_days: int = 2) -> DataFrame:
+    """Events logged more than ``max_days`` after they started; they flip labels already set."""
     return M.late_reports(Inputs(spark, source_dir).events, max_days)
 
 
 def event_counts_by_subsystem_kind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, aircraft and downtime per subsystem, kind and start month, values as written."""
     return M.counts_by_subsystem_kind(Inputs(spark, source_dir).events)
 
 
 def mean_days_between_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reliability per aircraft: qualifying events, event days and the mean gap between them."""
     return M.mean_days_between(Inputs(spark, source_dir).qualifying)
 
 
@@ -54,16 +61,19 @@ def horizon_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def horizon_labels_multi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels for horizons of 1, 3, 7, 14 and 30 days from one expansion of the events."""
     inp = Inputs(spark, source_dir)
     return L.multi_horizon_labels(inp.util_days, inp.qualifying)
 
 
 def labels_by_kind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day labels per unscheduled kind (delay, aircraft on ground, safety) and their maximum."""
     inp = Inputs(spark, source_dir)
     return L.labels_by_kind(inp.util_days, inp.qualifying, inp.params)
 
 
 def days_to_next_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days until the next qualifying event and since the last one, per utilized aircraft-day."""
     inp = Inputs(spark, source_dir)
     return L.days_to_next_event(inp.util_days, inp.qualifying)
 
