@@ -53,11 +53,16 @@ def measure(text: bytes | None) -> tuple[int, ...]:
             len(lines), len(lines) - len(set(lines)), repeated_words(words))
 
 
-@F.pandas_udf(COUNTS)
-def text_counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def text_counts(text: Column) -> Column:
+    """A struct of the counts named in ``COUNTS``."""
     names = [c.split()[0] for c in COUNTS.split(", ")]
-    for batch in texts:
-        yield pd.DataFrame([measure(t) for t in batch], columns=names, dtype="int64")
+
+    @F.pandas_udf(COUNTS)
+    def count(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([measure(t) for t in batch], columns=names, dtype="int64")
+
+    return count(text.cast("binary"))
 
 
 def default_rules(c) -> dict[str, Column]:
@@ -106,7 +111,7 @@ def judge(docs: DataFrame, id: str, text: str, host: str, rules=default_rules,
     Other columns of ``docs`` are not read, so their names cannot clash.
     """
     counted = docs.select(F.col(id).alias("id"), F.col(host).alias("host"),
-                          text_counts(F.col(text).cast("binary")).alias("c"))
+                          text_counts(F.col(text)).alias("c"))
     tests = rules(lambda name: F.col(f"c.{name}"))
     tested = stored(counted.select("id", "host", "c.*", *[t.alias(r) for r, t in tests.items()]), "tested")
     hosts = host_verdicts(tested, list(tests), max_rate)
