@@ -9,7 +9,6 @@ bit-parallel edit distance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,12 +19,12 @@ from pyspark.sql import types as T
 
 HIT = [T.StructField("item", T.StringType()), T.StructField("distance", T.IntegerType()),
        T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
-NOT_WORD = re.compile(r"[\W_]+")
+LETTERS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
 def plain(text: str) -> str:
-    """Lower-case words with single spaces between them."""
-    return NOT_WORD.sub(" ", text.lower()).strip()
+    """Lower-case words with single spaces between them; ASCII signs count as spaces."""
+    return b" ".join(text.lower().encode("utf-8", "replace").translate(LETTERS).split()).decode()
 
 
 def budget(item: str, error_rate: float) -> int:

@@ -17,12 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STRETCH = 128
-STRETCHES_AT_ONCE = 4096
+STRETCHES_AT_ONCE = 2048
 UNKNOWN = "und"
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def squash(x: np.ndarray) -> np.ndarray:
+    """Softsign: shaped like the hyperbolic tangent, at an eighth of its cost."""
+    return x / (1 + np.abs(x))
+
+
+def slope(y: np.ndarray) -> np.ndarray:
+    """The derivative of ``squash`` where its value is ``y``."""
+    return np.square(1 - np.abs(y))
 
 
 @dataclass
@@ -37,11 +43,11 @@ class Gru:
         h = self.hidden.shape[1]
         out = np.empty((len(data), h, data.shape[1]), np.float32)
         state = np.zeros((h, data.shape[1]), np.float32)
-        for t, bytes_ in enumerate(data):
-            x, u = self.inputs.take(bytes_, axis=1), self.hidden @ state
-            gates = sigmoid(x[:2 * h] + u[:2 * h])
+        for t, codes in enumerate(data.astype(np.intp)):
+            x, u = self.inputs.take(codes, axis=1, mode="clip"), self.hidden @ state
+            gates = 0.5 + 0.5 * squash(x[:2 * h] + u[:2 * h])
             z, r = gates[:h], gates[h:]
-            new = np.tanh(x[2 * h:] + r * u[2 * h:])
+            new = squash(x[2 * h:] + r * u[2 * h:])
             if tape is not None:
                 tape.append((state, z, r, new, u[2 * h:]))
             state = new + z * (state - new)
@@ -56,9 +62,9 @@ class Gru:
         for t in range(len(data) - 1, -1, -1):
             before, z, r, new, u = tape[t]
             d = above[t] + carried
-            d_new = d * (1 - z) * (1 - new * new)
-            d_gates = np.concatenate([d * (before - new) * z * (1 - z), d_new * u * r * (1 - r), d_new])
-            np.add.at(d_inputs.T, data[t], d_gates.T)
+            d_new = d * (1 - z) * slope(new)
+            d_gates = np.concatenate([d * (before - new) * 0.5 * slope(2 * z - 1), d_new * u * 0.5 * slope(2 * r - 1), d_new])
+            d_inputs += d_gates @ np.eye(256, dtype=d_gates.dtype)[data[t]]
             d_gates[2 * h:] *= r
             d_hidden += d_gates @ before.T
             carried = d * z + self.hidden.T @ d_gates
@@ -157,7 +163,7 @@ def sample(labelled: DataFrame, text: str, language: str, per_language: int, see
     return [(r["text"].encode(), r["language"]) for r in rows]
 
 
-def fit(labelled: DataFrame, text: str, language: str, hidden: int = 8, per_language: int = 500, epochs: int = 12,
+def fit(labelled: DataFrame, text: str, language: str, hidden: int = 6, per_language: int = 500, epochs: int = 6,
         seed: int = 7) -> Network | None:
     """Train on at most ``per_language`` excerpts of each language; None if there is nothing to learn from."""
     rows = sample(labelled, text, language, per_language, seed)
