@@ -2,21 +2,22 @@
 
 Every byte that lies in a string of ``length`` bytes which also starts earlier
 in the collection is removed. As in a suffix array built by prefix doubling,
-positions are sorted by the rank of a short prefix first, positions whose rank
-is unique drop out, and those left are ranked again by longer prefixes until
-``length`` is reached. A rank is a hash, so a position's next rank follows from its own text.
-
-Three rounds do this without a row for every byte:
-
-1. Each string of ``length`` bytes is represented by one of its short
-   substrings, the one with the smallest hash. Equal strings have equal
-   representatives, and neighbouring strings mostly share one, so there is a
-   row for about every fortieth byte. Representatives that occur once drop out.
-2. Those left are ranked by the whole stretch of text that they stand for. Where
-   a stretch repeats an earlier one, all its strings do.
-3. Only where a representative occurs in different stretches, at the edges of
-   repeats, every position is ranked by a pair of ranks: that of its first
-   half and that of the half that follows.
+positions are sorted by the rank of a short string first, those whose rank is
+unique drop out, and the rest are ranked again by longer strings until
+``length`` is reached. A rank is a hash, so it follows from the position's own text.
+
+Neighbouring positions are ranked together, which avoids a row for every byte.
+A stretch of positions is ranked by the core that all their strings share: if
+the core is unique, so are the strings. It is ranked a second time by its
+whole text: if that repeats an earlier stretch, all its strings do. Only
+stretches left undecided, at the edges of repeats, are cut into shorter ones
+with longer cores:
+
+1. Each string of ``length`` bytes goes to its short substring with the smallest
+   hash. Equal strings have equal ones, and neighbours mostly share one, so
+   there is a stretch for about every fortieth byte.
+2. What is left is ranked in stretches of ``NARROW`` positions,
+3. and then position by position, with the whole string as core.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from wingspan.llm.frames import stored
 
 LENGTH = 100
 SHORT = 20
+NARROW = 8
 PIECE = 1 << 20  # long texts are hashed in pieces of so many positions
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -72,7 +74,11 @@ class Hashes:
 
 
 def representatives(text: np.ndarray, length: int, short: int) -> tuple[np.ndarray, ...]:
-    """The representatives of all strings of ``length`` bytes: rank, rank of the stretch, first string, number of strings."""
+    """The stretches of all strings of ``length`` bytes that share their short substring.
+
+    Returns its rank, the rank of the stretch's text, the first position, the
+    number of positions, and how far behind the first the substring stands.
+    """
     hashes = Hashes(text)
     ranks = hashes.all(short)
     at = np.arange(len(ranks), dtype=np.uint64)
@@ -89,12 +95,12 @@ def representatives(text: np.ndarray, length: int, short: int) -> tuple[np.ndarr
     count = np.diff(np.append(first, len(chosen)))
     place = chosen[first]
     stretch = hashes.of(first, first + count + length - 1) + (place - first).astype(np.uint64)
-    return ranks[place].view(np.int64), stretch.view(np.int64), first, count
+    return ranks[place].view(np.int64), stretch.view(np.int64), first, count, place - first
 
 
 def sampled(docs: DataFrame, length: int, short: int) -> DataFrame:
-    """Round 1: the representatives of every document in ``docs`` (id, twin, text)."""
-    columns = "rank long, stretch long, first long, n long"
+    """The stretches of every document in ``docs`` (id, twin, text)."""
+    names = ["rank", "stretch", "first", "n", "lead"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,9 +108,10 @@ def sampled(docs: DataFrame, length: int, short: int) -> DataFrame:
             for id, twin, text in zip(batch["id"], batch["twin"], batch["text"]):
                 data = np.frombuffer(text, np.uint8)
                 for at in range(0, len(data) - length + 1, PIECE):
-                    rank, stretch, first, n = representatives(data[at:at + PIECE + length - 1], length, short)
-                    out.append((id, twin, rank, stretch, first + at, n))
-                    size += len(rank)
+                    found = representatives(data[at:at + PIECE + length - 1], length, short)
+                    found[2][:] += at
+                    out.append((id, twin, *found))
+                    size += len(found[0])
                 if size > 200_000:
                     yield table(out)
                     out, size = [], 0
@@ -112,26 +119,27 @@ def sampled(docs: DataFrame, length: int, short: int) -> DataFrame:
 
     def table(parts: list) -> pd.DataFrame:
         if not parts:
-            return pd.DataFrame({c: [] for c in ("id", "twin", "rank", "stretch", "first", "n")}, dtype="int64")
+            return pd.DataFrame({c: [] for c in [*DOC, *names]}, dtype="int64")
         id, twin, *values = zip(*parts)
         each = [len(v) for v in values[0]]
         return pd.DataFrame({"id": np.repeat(id, each), "twin": np.repeat(twin, each)}
-                            | dict(zip(("rank", "stretch", "first", "n"), map(np.concatenate, values))))
+                            | dict(zip(names, map(np.concatenate, values))))
 
-    return docs.where(F.length("text") >= length).mapInPandas(scan, f"id long, twin long, {columns}")
+    return docs.where(F.length("text") >= length).mapInPandas(scan, ", ".join(f"{c} long" for c in [*DOC, *names]))
 
 
-def ranked_stretches(rows: DataFrame) -> DataFrame:
-    """Round 2: stretches that repeat an earlier one (``whole``) and those to be ranked by position.
+def compared(rows: DataFrame, carried: list[str]) -> DataFrame:
+    """Stretches that repeat an earlier one (``whole``) and those still undecided; unique ones drop out.
 
-    The rows are range-sorted, so a representative that a third of all documents
-    share is spread over many tasks. Whatever continues beyond a range cannot be
-    judged there and goes on to the next round, which decides it exactly.
+    The rows are range-sorted, so a core that a third of all documents share is
+    spread over many tasks. Whatever continues beyond a range cannot be judged
+    there and stays undecided, for a later round to settle.
     """
     keys = ["rank", "stretch", *DOC, "first"]
+    columns = [*DOC, *carried, "whole"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, held_opens = None, False  # the first row of the latest stretch; whether its rank began with it
+        held, held_opens = None, False  # the first row of the latest stretch; whether its core began with it
         for batch in batches:
             if not len(batch):
                 continue
@@ -144,51 +152,61 @@ def ranked_stretches(rows: DataFrame) -> DataFrame:
             head = heads[np.cumsum(new) - 1]
             place = rows[[*DOC, "first"]].to_numpy()
             later = (place != place[head]).any(axis=1)  # a repeated row is no earlier copy of itself
-            whole = rows[later].assign(whole=True)
-            yield pd.concat([whole, rows.iloc[heads[:-1][~alone]].assign(whole=False)])[[*DOC, "first", "n", "whole"]]
+            yield pd.concat([rows[later].assign(whole=True), rows.iloc[heads[:-1][~alone]].assign(whole=False)])[columns]
             held, held_opens = rows.iloc[heads[-1:]], bool(opens[heads[-1]])
         if held is not None:
-            yield held.assign(whole=False)[[*DOC, "first", "n", "whole"]]
+            yield held.assign(whole=False)[columns]
 
     return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(compare, "id long, twin long, first long, n long, whole boolean"))
+            .mapInPandas(compare, "id long, twin long, " + ", ".join(f"{c} long" for c in carried) + ", whole boolean"))
 
 
-def positions(docs: DataFrame, open_stretches: DataFrame, length: int) -> DataFrame:
-    """Round 3: the positions of ``open_stretches``, each with the ranks of its two halves."""
-    half = length // 2
-    names = [*DOC, "first", "left", "right"]
+def excerpts(docs: DataFrame, undecided: DataFrame, length: int) -> DataFrame:
+    """The text of every undecided stretch, with its first position as ``home``."""
+    parts = undecided.groupBy(*DOC).agg(F.collect_set(F.struct("first", "n", "lead")).alias("parts"))
+    text = F.substring("text", (F.col("part.first") + 1).cast("int"), (F.col("part.n") + (length - 1)).cast("int"))
+    return (docs.join(parts, DOC).select(*DOC, "text", F.explode("parts").alias("part"))
+            .select(*DOC, F.col("part.first").alias("home"), "part.*", text.alias("text")))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, size = [], 0
+
+def narrowed(stretches: DataFrame, width: int, length: int) -> DataFrame:
+    """Cut ``stretches`` (id, twin, home, first, n, lead, text) into stretches of ``width`` positions and rank those.
+
+    The cuts are counted from the short substring, so that equal strings fall into equal stretches.
+    """
+    names = [*DOC, "home", "first", "n", "rank", "stretch"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id, twin, text, parts in zip(batch["id"], batch["twin"], batch["text"], batch["parts"]):
-                data = np.frombuffer(text, np.uint8)
-                for part in parts:
-                    first, n = part["first"], part["n"]
-                    ranks, at = Hashes(data[first:first + n + length - 1]), np.arange(n)
-                    out.append((np.full(n, id), np.full(n, twin), at + first, ranks.of(at, at + half).view(np.int64),
-                                ranks.of(at + half, at + length).view(np.int64)))
-                    size += n
-                    if size > 200_000:
-                        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
-                        out, size = [], 0
-        if out:
-            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
-
-    lists = open_stretches.groupBy(*DOC).agg(F.collect_set(F.struct("first", "n")).alias("parts"))
-    return docs.join(lists, DOC).mapInPandas(scan, "id long, twin long, first long, left long, right long")
+            out = []
+            for id, twin, home, first, n, lead, text in zip(*(batch[c] for c in [*names[:5], "lead", "text"])):
+                hashes, begin = Hashes(np.frombuffer(text, np.uint8)), first - home
+                full = begin + lead + np.arange(-lead // width, (n - 1 - lead) // width + 1) * width
+                start, end = np.maximum(full, begin), np.minimum(full + width, begin + n)
+                same = np.ones(len(full), np.int64)
+                stretch = hashes.of(start, end + length - 1) + (start - full).astype(np.uint64)
+                out.append((id * same, twin * same, home * same, start + home, end - start,
+                            hashes.of(full + width - 1, full + length).view(np.int64), stretch.view(np.int64)))
+            if out:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
+
+    return stretches.mapInPandas(cut, ", ".join(f"{c} long" for c in names))
 
 
 def repeated_spans(docs: DataFrame, length: int, short: int) -> DataFrame:
     """For each document with repeats the maximal runs of bytes to remove, in order, as ``spans`` (start, end)."""
-    stretches = stored(ranked_stretches(sampled(docs, length, short)), "stretches")
-    ranked = stored(positions(docs, stretches.where("not whole"), length), "positions")
+    wide = stored(compared(sampled(docs, length, short), ["first", "n", "lead"]), "wide")
+    texts = stored(excerpts(docs, wide.where("not whole"), length), "texts")
+    narrow = stored(compared(narrowed(texts, NARROW, length), ["home", "first", "n"]), "narrow")
+    home = [*DOC, "home"]
+    single = stored(narrowed(texts.drop("first", "n").join(narrow.where("not whole"), home), 1, length)
+                    .select(*DOC, "first", "rank"), "single")
     place = F.struct(*DOC, "first")
-    earliest = (ranked.groupBy("left", "right").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+    earliest = (single.groupBy("rank").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
                 .where("earliest < latest").drop("latest"))
-    later = ranked.join(earliest, ["left", "right"]).where(place > F.col("earliest"))
-    strings = stretches.where("whole").select(*DOC, "first", "n").unionByName(later.select(*DOC, "first", F.lit(1).alias("n")))
+    later = single.join(earliest, "rank").where(place > F.col("earliest"))
+    strings = (wide.where("whole").select(*DOC, "first", "n").unionByName(narrow.where("whole").select(*DOC, "first", "n"))
+               .unionByName(later.select(*DOC, "first", F.lit(1).cast("long").alias("n"))))
     in_order = Window.partitionBy(*DOC).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
