@@ -20,6 +20,11 @@ def text_rank(column: Column) -> Column:
     return F.conv(F.rpad(F.substring(F.hex(column.cast("binary")), 1, 14), 14, "0"), 16, 10).cast("long")
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def quantised(values: list[Column], df: DataFrame, bits: int) -> list[Column]:
     """Each value's cell from 0 to ``2 ** bits - 1``, with about as many rows in each; null counts as lowest.
 
@@ -31,59 +36,54 @@ def quantised(values: list[Column], df: DataFrame, bits: int) -> list[Column]:
     for value, edges in zip(values, found):
         distinct = sorted(set(edges or []))
         steps = F.array(*[F.lit(x) for x in distinct]) if distinct else F.array().cast("array<double>")
-        out.append(F.when(value.isNull(), 0).otherwise(F.size(F.filter(steps, lambda e: e < value))))
+        out.append(bound(value, lambda v: F.when(v.isNull(), 0).otherwise(F.size(F.filter(steps, lambda e: e < v)))))
     return out
 
 
-def curve_tables(n: int) -> tuple[list[int], list[int], list[int]]:
-    """For each of the ``2 ** n`` subcells in curve order: inverse Gray code, entry corner and direction."""
+def curve_tables(n: int) -> tuple[list[int], list[int]]:
+    """How the curve runs through the ``2 ** n`` subcells of a cell, for each state that it can enter a cell in.
+
+    A state is the corner where the curve enters and the direction in which it
+    leaves. For a state and a subcell, at ``state * 2 ** n + subcell``, the
+    tables give the subcell's place on the curve and the state of the curve
+    within it.
+    """
     size = 2 ** n
     gray = [i ^ (i >> 1) for i in range(size)]
-    ones = lambda i: next(k for k in range(n + 1) if not i >> k & 1)  # trailing ones
+    trailing_ones = lambda i: next(k for k in range(n + 1) if not i >> k & 1)
     entry = [0] + [gray[2 * ((i - 1) // 2)] for i in range(1, size)]
-    direction = [0] + [ones(i if i % 2 else i - 1) % n for i in range(1, size)]
-    return [gray.index(i) for i in range(size)], entry, direction
+    direction = [0] + [trailing_ones(i if i % 2 else i - 1) % n for i in range(1, size)]
+    turned = lambda x, by: (x << by | x >> n - by) & size - 1
+    digits, states = [], []
+    for corner in range(size):
+        for way in range(n):
+            for subcell in range(size):
+                digit = gray.index(turned(subcell ^ corner, (2 * n - 1 - way) % n))
+                digits.append(digit)
+                states.append((corner ^ turned(entry[digit], (way + 1) % n)) * n + (way + direction[digit] + 1) % n)
+    return digits, states
 
 
 def hilbert_index(cells: list[Column], bits: int) -> Column:
-    """The position on the Hilbert curve of the grid cell with these coordinates.
-
-    Level by level, from the coordinates' highest bits down, the subcell's bits
-    are turned into the frame of the curve's current piece (its entry corner
-    and direction), which gives the next digit and the next piece.
-    """
-    n, mask = len(cells), 2 ** len(cells) - 1
-    inverse, entry, direction = (F.array(*[F.lit(x) for x in t]) for t in curve_tables(n))
-
-    def rotated(x: Column, by: Column) -> Column:  # to the left, within n bits
-        low = x * F.element_at(powers, by + 1)
-        return low.bitwiseAND(F.lit(mask)).bitwiseOR(F.floor(low / (mask + 1)).cast("int"))
-
-    powers = F.array(*[F.lit(2 ** i) for i in range(n + 1)])
-
-    def corner(level: Column) -> Column:
-        scale = F.element_at(F.array(*[F.lit(2 ** i) for i in range(bits)]), level + 1)
-        return sum((F.floor(c / scale).cast("int") % 2) * F.lit(2 ** i) for i, c in enumerate(cells))
+    """The place on the Hilbert curve of the grid cell with these coordinates, found from the highest bits down."""
+    n = len(cells)
+    digits, states = (F.array(*[F.lit(x) for x in t]) for t in curve_tables(n))
 
-    def step(state: Column, level: Column) -> Column:
-        turned = rotated(corner(level).bitwiseXOR(state["entry"]), (F.lit(2 * n - 1) - state["way"]) % n)
-        digit = F.element_at(inverse, turned + 1)
-        return F.struct(
-            (state["index"] * 2 ** n + digit).cast("long").alias("index"),
-            state["entry"].bitwiseXOR(
-                rotated(F.element_at(entry, digit + 1), (state["way"] + 1) % n)).cast("int").alias("entry"),
-            ((state["way"] + F.element_at(direction, digit + 1) + 1) % n).cast("int").alias("way"))
+    def step(state: Column, scale: Column, cell: Column) -> Column:
+        subcell = sum(F.floor(cell[i] / scale).cast("int") % 2 * 2 ** i for i in range(n))
+        return bound(state["state"] * 2 ** n + subcell, lambda at: F.struct(
+            (state["index"] * 2 ** n + F.get(digits, at)).cast("long").alias("index"), F.get(states, at).alias("state")))
 
-    start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("entry"), F.lit(0).alias("way"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, step, lambda s: s["index"])
+    start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("state"))
+    scales = F.array(*[F.lit(2 ** i) for i in reversed(range(bits))])
+    return bound(F.array(*cells), lambda cell: F.aggregate(
+        scales, start, lambda state, scale: step(state, scale, cell), lambda s: s["index"]))
 
 
 def placed(docs: DataFrame, id: str, traits: list[Column], bits: int, kept: Column) -> DataFrame:
     """Each row's id, place on the curve and kept columns."""
-    # The cells become a column of their own, so that the curve reads them without computing them again.
-    cells = docs.select(F.col(id).alias("id"), kept.alias("kept"), F.array(*quantised(traits, docs, bits)).alias("cell"))
-    curve = hilbert_index([F.col("cell")[i] for i in range(len(traits))], bits)
-    return cells.select("id", "kept", curve.alias("curve"), F.lit(1).cast("long").alias("one"))
+    return docs.select(F.col(id).alias("id"), kept.alias("kept"), F.lit(1).cast("long").alias("one"),
+                       hilbert_index(quantised(traits, docs, bits), bits).alias("curve"))
 
 
 def shards(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bits: int = 5,
@@ -115,13 +115,12 @@ def with_shard(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bi
     """
     firsts = (shards(docs, id, traits, n_shards, bits).where((F.col("slot") == 0) & (F.col("shard") > 0))
               .select("shard", "curve", "id").orderBy("shard").collect())
-    cells = docs.withColumn("_cell", F.array(*quantised(traits, docs, bits)))
-    curve = hilbert_index([F.col("_cell")[i] for i in range(len(traits))], bits)
-    place = F.struct(F.col("_curve").alias("curve"), F.col(id).alias("id"))
-    starts = [F.struct(F.lit(r["curve"]).cast("long").alias("curve"), F.lit(r["id"]).cast(docs.schema[id].dataType).alias("id"))
-              for r in firsts]
+    place = F.struct(hilbert_index(quantised(traits, docs, bits), bits).alias("curve"), F.col(id).alias("id"))
+    kind = docs.schema[id].dataType
+    starts = [F.struct(F.lit(r["curve"]).cast("long").alias("curve"), F.lit(r["id"]).cast(kind).alias("id")) for r in firsts]
     shard = F.lit(0)
-    for r, start in zip(firsts, starts):
-        shard = F.when(place >= start, r["shard"]).otherwise(shard)
-    return (cells.withColumn("_curve", curve).withColumn("shard", shard.cast("int"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"], "shard"))
+    if starts:
+        numbers = F.array(*[F.lit(r["shard"]) for r in firsts])
+        shard = bound(place, lambda p: F.coalesce(
+            F.get(numbers, F.size(F.filter(F.array(*starts), lambda s: s <= p)) - 1), F.lit(0)))
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"], shard.cast("int").alias("shard"))
