@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid flight file name: ddMMyy-ORG-DST-NNNN-RR-RRR.csv, 30 characters.
-FILE_NAME_PATTERN = r"^[0-9]{6}-[A-Z]{3}-[A-Z]{3}-[0-9]{4}-[A-Z]{2}-[A-Z]{3}\.csv$"
+FILE_NAME_PATTERN = r"^[0-9]{6}-[A-Z]{3}-[A-Z]{3}-[0-9]{4}-[A-Z]{2}-[A-Z]{3}\.csv\z"
 # The header line of a flight file.
 HEADER_LINE = "date;series;value"
 # Reading timestamp text: yyyy-MM-dd HH:mm:ss.SSS (seconds below 60).
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}\z"
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 MAX_DOUBLE = 1.7976931348623157e308
 

@@ -56,18 +56,16 @@ def fit_model(indexers: FittedIndexers, train: DataFrame,
     tree = DecisionTreeClassifier(
         labelCol="indexedLabel", featuresCol="indexedFeatures", impurity="gini",
         maxDepth=params.max_depth if max_depth is None else max_depth,
-        maxBins=params.max_bins, seed=params.seed)
+        maxBins=params.max_bins, seed=params.seed, weightCol="weight")
     vector_model = indexers.vector_model
-    arity = max([len(m) for m in vector_model.categoryMaps.values()] or [0])
-    if arity > 2 and train.count() < arity:
-        # Spark caps the bins at the number of training rows, so a tiny training set
-        # cannot hold a categorical feature with more values than rows; index the
-        # features on the training rows themselves in that case.
-        vector_model = VectorIndexer(inputCol="features", outputCol="indexedFeatures",
-                                     maxCategories=params.max_categories, handleInvalid="keep"
-                                     ).fit(indexers.assembler.transform(train))
     prepared = vector_model.transform(
         indexers.label_model.transform(indexers.assembler.transform(train)))
+    # Spark allows a categorical feature no more values than there are training rows. Copies of a
+    # row that weigh nothing meet that rule for any training set and leave the tree as it is.
+    copies = prepared.limit(1).withColumn("_copy", F.explode(F.sequence(
+        F.lit(0), F.lit(params.max_categories)))).drop("_copy")
+    prepared = (prepared.withColumn("weight", F.lit(1.0))
+                .unionByName(copies.withColumn("weight", F.lit(0.0))))
     tree_model = tree.fit(prepared)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel",
                             labels=indexers.labels)
@@ -115,11 +113,11 @@ def metrics(predictions: DataFrame) -> DataFrame:
         F.count_if((lab == 1) & (pred == 0)).alias("fn"),
     )
     n = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
-    accuracy = (F.col("tp") + F.col("tn")) / n
+    accuracy = F.try_divide(F.col("tp") + F.col("tn"), n)  # null without rows
     recall_0 = F.when(F.col("tn") + F.col("fp") > 0, F.col("tn") / (F.col("tn") + F.col("fp")))
     recall_1 = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
-    weighted = ((F.coalesce(recall_0, F.lit(0.0)) * (F.col("tn") + F.col("fp"))
-                 + F.coalesce(recall_1, F.lit(0.0)) * (F.col("tp") + F.col("fn"))) / n)
+    weighted = F.try_divide(F.coalesce(recall_0, F.lit(0.0)) * (F.col("tn") + F.col("fp"))
+                            + F.coalesce(recall_1, F.lit(0.0)) * (F.col("tp") + F.col("fn")), n)
     return counts.select(
         accuracy.alias("accuracy"), (1 - accuracy).alias("test_error"),
         weighted.alias("weighted_recall"), recall_0.alias("recall_0"),

@@ -61,25 +61,6 @@ class Inputs:
         """An output path below this source folder's workspace."""
         return workspace(self.spark, self.source_dir, *parts)
 
-    def fingerprint(self, tables=("sensor_files", "aircraftutilization", "maintenanceevents")) -> str:
-        """A hash of the input files (path, size, modification time), the parameters and the code.
-
-        Outputs derived under a fingerprint stay valid exactly as long as none
-        of these change, so a saved model can be reused instead of refitted.
-        """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        digest = hashlib.sha1(repr(self.params).encode())
-        digest.update(code_tag().encode())
-        for table in tables:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.source_dir.rstrip('/')}/{table}.parquet")
-            files = path.getFileSystem(conf).listFiles(path, True)
-            while files.hasNext():
-                status = files.next()
-                digest.update(f"{status.getPath()}|{status.getLen()}|"
-                              f"{status.getModificationTime()}".encode())
-        return digest.hexdigest()[:16]
-
     @cached_property
     def files(self) -> DataFrame:
         return tables.sensor_files(self.spark, self.source_dir)

@@ -128,7 +128,9 @@ def feature_label_correlation(spark: SparkSession, source_dir: str) -> DataFrame
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
         for f in CANDIDATE_FEATURES])).alias("x")).select("y", "x.*")
     out = stacked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
-                                         F.corr("v", "y").alias("correlation"))
+                                         F.try_divide(F.covar_pop("v", "y"),
+                                                      F.stddev_pop("v") * F.stddev_pop("y"))
+                                         .alias("correlation"))
     return out.withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
 
 

@@ -7,6 +7,8 @@ each fit starts from a short lineage and no study depends on redrawing.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,6 +23,7 @@ from wingspan.operators import sampling
 from wingspan.plans.common import Inputs, path_exists, write_table
 from wingspan.plans.matrix import DEFAULT_FROM_DATE, build_matrix
 from wingspan.settings import ForecastParams
+from wingspan.sources import archive
 
 METRIC_COLUMNS = ["accuracy", "test_error", "weighted_recall", "recall_0", "recall_1",
                   "tp", "fp", "tn", "fn"]
@@ -74,30 +77,39 @@ def train_evaluate(inp: Inputs, matrix: DataFrame, out_dir: str,
     return metrics, model, prep
 
 
-def model_dir(inp: Inputs) -> str:
-    """Where the model of this folder's current tables and parameters is saved."""
-    return inp.out("models", inp.fingerprint())
+def models_dir(inp: Inputs) -> str:
+    """Where the models of this folder and these parameters are saved, one subfolder each."""
+    return inp.out("models", hashlib.sha1(repr(inp.params).encode()).hexdigest()[:10])
 
 
-def model_train_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split, balance, fit and evaluate; save the whole model where scoring jobs find it."""
-    inp = Inputs(spark, source_dir)
-    out = model_dir(inp)
+def train_and_save(inp: Inputs) -> DataFrame:
+    """Train a model in a folder of its own, then name it as the latest; returns its metrics.
+
+    Scoring jobs that run meanwhile keep the model that they have opened.
+    """
+    name = uuid.uuid4().hex
+    out = f"{models_dir(inp)}/{name}"
     metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
+    write_table(inp.spark.createDataFrame([(name,)], "name string"), f"{models_dir(inp)}/latest")
     return metrics
 
 
+def model_train_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split, balance, fit and evaluate; save the whole model where scoring jobs find it."""
+    return train_and_save(Inputs(spark, source_dir))
+
+
 def saved_model(inp: Inputs) -> tuple[PipelineModel, Prepared, str]:
-    """The saved model of the current tables (trained and saved first when missing).
+    """The model saved last, its stored split and balanced set, and the model's path.
 
-    Returns the model, its stored split and balanced set, and the model path.
+    New data does not replace a model; only training does. One is trained here
+    only if none was ever saved.
     """
-    out = model_dir(inp)
-    if not (path_exists(inp.spark, f"{out}/metrics/_SUCCESS")
-            and path_exists(inp.spark, f"{out}/model/metadata")):
-        _, model, prep = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
-        return model, prep, f"{out}/model"
+    latest = f"{models_dir(inp)}/latest"
+    if not path_exists(inp.spark, f"{latest}/_SUCCESS"):
+        train_and_save(inp)
     spark = inp.spark
+    out = f"{models_dir(inp)}/{spark.read.parquet(latest).first()['name']}"
     model = PipelineModel.load(f"{out}/model")
     split = spark.read.parquet(f"{out}/split")
     sizes = spark.read.parquet(f"{out}/metrics").select("train_rows", "test_rows").first()
@@ -110,22 +122,27 @@ def saved_model(inp: Inputs) -> tuple[PipelineModel, Prepared, str]:
 
 
 def trained(inp: Inputs) -> tuple[PipelineModel, Prepared]:
-    """The saved model of the current tables with its stored split."""
+    """The saved model with its stored split."""
     model, prep, _ = saved_model(inp)
     return model, prep
 
 
-def score(inp: Inputs, model: PipelineModel, from_date: str) -> DataFrame:
-    """Predictions with probabilities for the scoring matrix from ``from_date``."""
-    rows = X.scoring_matrix(inp.kpis, inp.means, from_date)
+def stored_matrix(inp: Inputs) -> DataFrame:
+    """The training matrix that the saved model was built from, as it was stored then."""
+    return trained(inp)[1].split.select(*schemas.MATRIX_COLUMNS)
+
+
+def score(inp: Inputs, model: PipelineModel, from_date: str, means: DataFrame | None = None) -> DataFrame:
+    """Predictions with probabilities from ``from_date``, with the given daily means or those of the raw files."""
+    rows = X.scoring_matrix(inp.kpis, inp.means if means is None else means, from_date)
     return P.predict(model, rows)
 
 
-def score_with_saved_model(inp: Inputs, model_path: str, from_date: str,
-                           out_path: str) -> DataFrame:
+def score_with_saved_model(inp: Inputs, model_path: str, from_date: str, out_path: str,
+                           means: DataFrame | None = None) -> DataFrame:
     """Load the saved model, score from ``from_date`` and overwrite the keyed predictions."""
     model = PipelineModel.load(model_path)
-    preds = score(inp, model, from_date).select(*schemas.SCORING_COLUMNS, "prediction")
+    preds = score(inp, model, from_date, means).select(*schemas.SCORING_COLUMNS, "prediction")
     return write_table(preds, out_path)
 
 
@@ -137,6 +154,13 @@ def score_from_date(spark: SparkSession, source_dir: str,
     return score_with_saved_model(inp, path, from_date, inp.out("score_from_date", "predictions"))
 
 
+def score_from_stored_means(spark: SparkSession, source_dir: str, from_date: str = "2016-09-07") -> DataFrame:
+    """Score with the saved model from a date, taking sensor means from the stored archive only."""
+    inp = Inputs(spark, source_dir)
+    return score_with_saved_model(inp, saved_model(inp)[2], from_date,
+                                  inp.out("score_from_stored_means", "predictions"), archive.read_archive(inp.archive))
+
+
 def holdout(inp: Inputs, name: str) -> DataFrame:
     """Keyed test-split predictions of the saved model, stored under ``name``."""
     model, prep = trained(inp)
@@ -169,7 +193,7 @@ def model_with_sensor_feature(spark: SparkSession, source_dir: str) -> DataFrame
     inp = Inputs(spark, source_dir)
     params = inp.params.with_features(list(inp.params.features) + ["sensor_avg"])
     out = inp.out("model_with_sensor_feature")
-    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out, params)
+    metrics, _, _ = train_evaluate(inp, stored_matrix(inp), out, params)
     return metrics.select(F.array(*[F.lit(f) for f in params.features]).alias("features"),
                           *metrics.columns)
 
@@ -182,15 +206,10 @@ def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
-def _stored_prepared(inp: Inputs, name: str) -> Prepared:
-    out = inp.out(name)
-    return prepare(build_matrix(inp, f"{out}/build", exports=False), out, inp.params)
-
-
 def tree_depth_sweep(spark: SparkSession, source_dir: str, depths=range(1, 11)) -> DataFrame:
     """Test metrics of trees of each depth fitted on one shared balanced split."""
     inp = Inputs(spark, source_dir)
-    prep = _stored_prepared(inp, "tree_depth_sweep")
+    prep = trained(inp)[1]
     parts = []
     for depth in depths:
         model = P.fit_model(prep.indexers, prep.balanced, inp.params, max_depth=depth)
@@ -204,7 +223,7 @@ def sampling_factor_sweep(spark: SparkSession, source_dir: str,
                           factors=(1.0, 1.7, 3.0, 0.0)) -> DataFrame:
     """How the negative keep factor trades accuracy against recall of maintenance days."""
     inp = Inputs(spark, source_dir)
-    prep = _stored_prepared(inp, "sampling_factor_sweep")
+    prep = trained(inp)[1]
     parts = []
     for factor in factors:
         kept, _ = sampling.balance(prep.train, factor, inp.params)
@@ -224,7 +243,7 @@ def cross_validated_tree(spark: SparkSession, source_dir: str, depths=(3, 5, 8),
     """Pick the depth by k-fold accuracy on the balanced set, refit it and test it."""
     inp = Inputs(spark, source_dir)
     out = inp.out("cross_validated_tree")
-    prep = _stored_prepared(inp, "cross_validated_tree")
+    prep = trained(inp)[1]
     draw = C.unit_draw("fold", "aircraft_id", "flight_date", "_sample_draw")
     data = prep.balanced.withColumn("_fold", F.floor(draw * folds).cast("int"))
     scores = {}
@@ -233,13 +252,14 @@ def cross_validated_tree(spark: SparkSession, source_dir: str, depths=(3, 5, 8),
         for k in range(folds):
             model = P.fit_model(prep.indexers, data.where(F.col("_fold") != k), inp.params, depth)
             m = P.metrics(P.predict(model, data.where(F.col("_fold") == k))).first()
-            accs.append(m["accuracy"])
-        scores[depth] = sum(accs) / len(accs)
+            if m["accuracy"] is not None:  # a fold without rows says nothing
+                accs.append(m["accuracy"])
+        scores[depth] = sum(accs) / len(accs) if accs else 0.0
     best = max(sorted(scores), key=lambda d: (scores[d], -d))
     model = P.fit_model(prep.indexers, prep.balanced, inp.params, best)
     model.write().overwrite().save(f"{out}/model")
     test_acc = P.metrics(P.predict(model, prep.test)).first()["accuracy"]
-    rows = [(d, float(scores[d]), d == best, float(test_acc) if d == best else None) for d in depths]
+    rows = [(d, float(scores[d]), d == best, test_acc if d == best else None) for d in depths]
     return spark.createDataFrame(
         rows, "max_depth int, mean_accuracy double, chosen boolean, test_accuracy double")
 
@@ -249,14 +269,14 @@ def backtest_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     out = inp.out("backtest_by_month")
     params = inp.params
-    matrix = build_matrix(inp, f"{out}/build", exports=False)
+    matrix = stored_matrix(inp)
     drawn = write_table(sampling.assign_split(matrix, params), f"{out}/drawn")
     drawn = drawn.withColumn("month", F.trunc("flight_date", "month"))
     months = [r["month"] for r in drawn.select("month").distinct().orderBy("month").collect()]
     parts = []
     for month in months[1:]:
         start = F.lit(month)
-        train = drawn.where(F.date_add("flight_date", params.horizon_days) <= start)
+        train = drawn.where(F.col("flight_date") <= F.date_sub(start, params.horizon_days))
         test = drawn.where(F.col("month") == start)
         counts = train.agg(F.count_if(F.col("label") == 1).alias("p"),
                            F.count(F.lit(1)).alias("n")).first()

@@ -11,6 +11,8 @@ changed job never resumes from a state it did not write.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wingspan import schemas
@@ -23,17 +25,22 @@ from wingspan.streaming import state
 from wingspan.streaming import tables as ST
 
 
-def state_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return workspace(spark, source_dir, job, f"state-{code_tag()}")
+def state_dir(spark: SparkSession, source_dir: str, job: str, *parameters) -> str:
+    """Where a job keeps its state; runs with other parameters never share it."""
+    tag = hashlib.sha1(repr(parameters).encode()).hexdigest()[:10]
+    return workspace(spark, source_dir, job, f"state-{code_tag()}-{tag}")
 
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of input ``table`` arriving in ``folder``.
 
-    Files are matched by the table's name, so one folder can hold the
-    arrivals of all inputs, one or more files per table.
+    A table is one Parquet file, several whose names begin with the table's
+    name, or a folder of part files. A table that is not there is an error.
     """
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}*.parquet")
+    if not found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found):
+        raise FileNotFoundError(f"no table {table} in {folder}")
     return state.stream_table(spark, folder, schemas.TABLE_SCHEMAS[table], f"{table}*.parquet",
                               max_files_per_trigger)
 
@@ -62,7 +69,8 @@ def maintenance_events_dedup(spark: SparkSession, source_dir: str,
 
 def _files(spark: SparkSession, source_dir: str, job: str, max_files_per_trigger=None,
            max_delay_days=None) -> SF.FileState:
-    base = state_dir(spark, source_dir, job)
+    base = state_dir(spark, source_dir, job, max_delay_days)
+    table_stream(spark, source_dir, "sensor_files")
     return SF.stream_files(spark, source_dir, base, "sensor_files*.parquet",
                            max_files_per_trigger, max_delay_days)
 
@@ -109,7 +117,7 @@ def training_matrix_incremental(spark: SparkSession, source_dir: str,
                                 max_files_per_trigger: int | None = None,
                                 params: ForecastParams = ForecastParams()) -> DataFrame:
     """Keep the stored training matrix current as all three inputs arrive."""
-    base = state_dir(spark, source_dir, "training_matrix_incremental")
+    base = state_dir(spark, source_dir, "training_matrix_incremental", params)
     st = SM.MatrixState(spark, state.table_dir(base, "tables"), params)
     SM.run_arrivals(
         st,
@@ -125,13 +133,13 @@ def streaming_scoring(spark: SparkSession, source_dir: str, from_date: str = DEF
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Score utilization rows as they and their sensor means arrive, with the saved model.
 
-    Without ``model_path`` the model saved for the folder's current tables is
-    used, trained and saved first if there is none.
+    Without ``model_path`` the model last saved for the folder is used; one is
+    trained only if none was ever saved. A new model scores all rows again.
     """
     if model_path is None:
         from wingspan.plans.model import saved_model
         model_path = saved_model(Inputs(spark, source_dir))[2]
-    base = state_dir(spark, source_dir, "streaming_scoring")
+    base = state_dir(spark, source_dir, "streaming_scoring", from_date, model_path)
     st = SM.ScoringState(spark, state.table_dir(base, "tables"), model_path, from_date)
     SM.run_arrivals(
         st,

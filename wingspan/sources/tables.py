@@ -33,20 +33,6 @@ def sensor_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "sensordata_archive")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    Parsing flight files is CPU-bound work done right after the scan. A large
-    input arrives in thousands of splits and is left alone; a small input
-    stored as one row group would otherwise be parsed by a single task, so it
-    is dealt round-robin over the default parallelism first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_flight_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Read a folder of raw flight sensor files as ``(file_name, content, received_at)``.
 

@@ -66,13 +66,14 @@ def settle(df: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files arriving in ``folder``."""
+    """A streaming read of the Parquet files arriving in ``folder``.
+
+    ``glob`` names the files of one table, or the folder that holds its part files.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
