@@ -46,6 +46,11 @@ NOTICES = {
     "This work is licensed under a Creative Commons Attribution": "cc-by",
 }
 
+# Function words. A pair of them stands in almost any English text and says nothing about a license, so
+# notices are matched by their other pairs.
+COMMON = {b"a", b"and", b"any", b"are", b"as", b"at", b"by", b"for", b"from", b"in", b"is", b"it", b"may", b"of", b"on",
+          b"or", b"not", b"that", b"the", b"this", b"to", b"under", b"with", b"you"}
+
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
@@ -62,13 +67,15 @@ def gram_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def template_table(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row per word pair of each template, a table whose size is fixed by the templates given."""
+    """One row per telling word pair of each template, a table whose size is fixed by the templates given."""
     templates = [(text, label, True) for text, label in phrases.items()]
     templates += [(text, label, False) for text, label in notices.items()]
     rows = []
     for number, (text, label, exact) in enumerate(templates):
-        hashes = gram_hashes(words_of(text.encode())).tolist()
-        rows += [(h, number, label, exact, at, len(hashes)) for at, h in enumerate(hashes)]
+        words = words_of(text.encode())
+        places = [at for at in range(len(words) - 1) if exact or not COMMON.issuperset(words[at:at + GRAM])]
+        hashes = gram_hashes(words).tolist()
+        rows += [(hashes[at], number, label, exact, at, len(places)) for at in places]
     return spark.createDataFrame(rows, "gram long, template int, label string, exact boolean, at int, n_grams int")
 
 
