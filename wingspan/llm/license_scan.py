@@ -104,7 +104,8 @@ def spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     Columns: ``id``, ``twin``, ``label``, ``exact``, ``first`` (the place's first
     word, from 0) and ``cover`` (the share of the template's word pairs found).
     """
-    hits = word_grams(docs).join(template_table(docs.sparkSession, phrases, notices), "gram")
+    # The templates are given by the caller and do not grow with the documents, so every task gets them all.
+    hits = word_grams(docs).join(F.broadcast(template_table(docs.sparkSession, phrases, notices)), "gram")
     voted = hits.groupBy("id", "twin", "template", "label", "exact", "n_grams", (F.col("place") - F.col("at")).alias("diagonal")
                          ).agg(F.collect_set("at").alias("votes"))
     # Complete phrases stand on one diagonal. Of notices, diagonals up to max_shift apart are one span.
