@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 STRETCH = 128
 STRETCHES_AT_ONCE = 2048
+BATCH = 64
 UNKNOWN = "und"
 
 
@@ -112,7 +113,7 @@ class Network:
         return float(loss), [*self.forward.gradients(data, tapes[0], above[:, :h]),
                              *self.backward.gradients(data[::-1], tapes[1], above[::-1, h:]), d_output]
 
-    def train(self, data: np.ndarray, truth: np.ndarray, epochs: int, seed: int, batch: int = 64, rate: float = 0.01):
+    def train(self, data: np.ndarray, truth: np.ndarray, epochs: int, seed: int, batch: int = BATCH, rate: float = 0.01):
         """Adam over shuffled batches; ``data`` is (steps, stretches)."""
         rng, weights = np.random.default_rng(seed), self.weights()
         mean, square, n = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -163,14 +164,18 @@ def sample(labelled: DataFrame, text: str, language: str, per_language: int, see
     return [(r["text"].encode(), r["language"]) for r in rows]
 
 
-def fit(labelled: DataFrame, text: str, language: str, hidden: int = 6, per_language: int = 500, epochs: int = 6,
+def fit(labelled: DataFrame, text: str, language: str, hidden: int = 6, per_language: int = 500, steps: int = 200,
         seed: int = 7) -> Network | None:
-    """Train on at most ``per_language`` excerpts of each language; None if there is nothing to learn from."""
+    """Train on at most ``per_language`` excerpts of each language; None if there is nothing to learn from.
+
+    The excerpts are repeated until about ``steps`` batches are seen, so that few of them train as long as many.
+    """
     rows = sample(labelled, text, language, per_language, seed)
     if not rows:
         return None
     languages = sorted({language for _, language in rows})
     truth = np.array([languages.index(language) for _, language in rows])
+    epochs = -(-steps * BATCH // len(rows))
     return Network.new(languages, hidden, seed).train(stretches([t for t, _ in rows]), truth, epochs, seed)
 
 
@@ -194,7 +199,7 @@ def identify(text: Column, network: Network | None) -> Column:
     return F.when(F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)), predict(text.cast("binary"))).otherwise(nothing)
 
 
-def with_known_language(docs: DataFrame, text: str, network: Network | None, min_score: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, text: str, network: Network | None, min_score: float = 0.4) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with at least ``min_score``."""
     found = docs.withColumn("_found", identify(F.col(text), network))
     return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.score") >= min_score)).drop("_found")
