@@ -29,6 +29,7 @@ from wingspan.llm.frames import joined_words, stored
 BITS = 64
 WORDS_AT_ONCE = 200_000
 PAIRS_AT_ONCE = 1_000_000
+LEAVES_AT_ONCE = 500_000
 
 
 def simhash(text: bytes | None, shingle: int, seed: int) -> int:
@@ -144,25 +145,43 @@ def join_tries(code: np.ndarray, spans: np.ndarray, max_bits: int) -> np.ndarray
     return roots
 
 
+def linked(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
+    """Links (a, b) among the leaves of whole nodes."""
+    code = rows["code"].to_numpy(np.int64).view(np.uint64)
+    node, side, id = (rows[c].to_numpy(np.int64) for c in ("node", "side", "id"))
+    order = np.lexsort((code, side, node))
+    code, node, side, id = code[order], node[order], side[order], id[order]
+    cut = np.flatnonzero(np.concatenate([[True], (node[1:] != node[:-1]) | (side[1:] != side[:-1])]))
+    end = np.append(cut[1:], len(node))
+    alone, first = side[cut] == 2, side[cut] == 0
+    pairs = np.flatnonzero(first)  # the other side of a pair is the next run
+    spans = np.concatenate([np.column_stack([cut, end, cut, end])[alone & (end - cut > 1)],
+                            np.column_stack([cut[pairs], end[pairs], cut[pairs + 1], end[pairs + 1]])])
+    roots = join_tries(code, spans.astype(np.int64), max_bits)
+    joined = np.flatnonzero(roots != np.arange(len(roots)))
+    return pd.DataFrame({"a": id[joined], "b": id[roots[joined]]})
+
+
 def links(dealt: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) that connect the same leaves as all pairs within ``max_bits`` would."""
+    """Links (a, b) that connect the same leaves as all pairs within ``max_bits`` would.
+
+    A task takes its nodes in order, a bounded number of leaves at a time.
+    """
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"node": [], "side": [], "code": [], "id": []}, dtype="int64"), *batches])
-        code = rows["code"].to_numpy(np.int64).view(np.uint64)
-        node, side, id = (rows[c].to_numpy(np.int64) for c in ("node", "side", "id"))
-        order = np.lexsort((code, side, node))
-        code, node, side, id = code[order], node[order], side[order], id[order]
-        cut = np.flatnonzero(np.concatenate([[True], (node[1:] != node[:-1]) | (side[1:] != side[:-1])])) if len(node) else order
-        end = np.append(cut[1:], len(node))
-        alone, first = side[cut] == 2, side[cut] == 0
-        pairs = np.flatnonzero(first)  # the other side of a pair is the next run
-        spans = np.concatenate([np.column_stack([cut, end, cut, end])[alone & (end - cut > 1)],
-                                np.column_stack([cut[pairs], end[pairs], cut[pairs + 1], end[pairs + 1]])])
-        roots = join_tries(code, spans.astype(np.int64), max_bits)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield pd.DataFrame({"a": id[linked], "b": id[roots[linked]]})
-
-    return dealt.repartition("node").mapInPandas(follow, "a long, b long")
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n >= LEAVES_AT_ONCE:
+                rows = pd.concat(held)
+                last = (rows["node"] == rows["node"].iloc[-1]).to_numpy()  # may go on in the next batch
+                if not last.all():
+                    yield linked(rows[~last], max_bits)
+                held, n = [rows[last]], int(last.sum())
+        if n:
+            yield linked(pd.concat(held), max_bits)
+
+    return dealt.repartition("node").sortWithinPartitions("node").mapInPandas(follow, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id: str, text: str, shingle: int = 3, max_bits: int = 3, seed: int = 42,
