@@ -80,10 +80,20 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
         scales, start, lambda state, scale: step(state, scale, cell), lambda s: s["index"]))
 
 
-def placed(docs: DataFrame, id: str, traits: list[Column], bits: int, kept: Column) -> DataFrame:
-    """Each row's id, place on the curve and kept columns."""
-    return docs.select(F.col(id).alias("id"), kept.alias("kept"), F.lit(1).cast("long").alias("one"),
-                       hilbert_index(quantised(traits, docs, bits), bits).alias("curve"))
+def curve_place(docs: DataFrame, traits: list[Column], bits: int) -> Column:
+    """Each row's place on the curve through the grid of its traits."""
+    return hilbert_index(quantised(traits, docs, bits), bits)
+
+
+def runs(docs: DataFrame, id: str, curve: Column, n_shards: int, keep: dict[str, Column]) -> DataFrame:
+    """Cut the rows of ``docs``, sorted by ``curve`` and id, into ``n_shards`` runs."""
+    kept = F.struct(F.lit(0).alias("_"), *[c.alias(k) for k, c in keep.items()])
+    places = docs.select(F.col(id).alias("id"), kept.alias("kept"), F.lit(1).cast("long").alias("one"), curve.alias("curve"))
+    ranked = running_total(places, ["curve", "id"], "one", "rank", "curve")
+    total = max(docs.count(), 1)
+    return (ranked.withColumn("shard", F.expr(f"cast((rank - 1) * {n_shards} div {total} as int)"))
+            .withColumn("slot", F.expr(f"rank - 1 - (cast(shard as long) * {total} + {n_shards - 1}) div {n_shards}"))
+            .select("id", *[F.col(f"kept.{k}").alias(k) for k in keep], "curve", "shard", "slot"))
 
 
 def shards(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bits: int = 5,
@@ -97,13 +107,7 @@ def shards(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bits:
     columns of ``docs`` are not read. With fewer rows than shards, some shards
     stay empty.
     """
-    keep = keep or {}
-    kept = F.struct(F.lit(0).alias("_"), *[c.alias(k) for k, c in keep.items()])
-    ranked = running_total(placed(docs, id, traits, bits, kept), ["curve", "id"], "one", "rank", "curve")
-    total = max(docs.count(), 1)
-    return (ranked.withColumn("shard", F.expr(f"cast((rank - 1) * {n_shards} div {total} as int)"))
-            .withColumn("slot", F.expr(f"rank - 1 - (cast(shard as long) * {total} + {n_shards - 1}) div {n_shards}"))
-            .select("id", *[F.col(f"kept.{k}").alias(k) for k in keep], "curve", "shard", "slot"))
+    return runs(docs, id, curve_place(docs, traits, bits), n_shards, keep or {})
 
 
 def with_shard(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bits: int = 5) -> DataFrame:
@@ -113,9 +117,10 @@ def with_shard(docs: DataFrame, id: str, traits: list[Column], n_shards: int, bi
     finds its shard from its own place, so texts do not move. Rows that repeat
     an id stay in one shard.
     """
-    firsts = (shards(docs, id, traits, n_shards, bits).where((F.col("slot") == 0) & (F.col("shard") > 0))
+    curve = curve_place(docs, traits, bits)  # once, so that the cuts and the rows use the same grid
+    firsts = (runs(docs, id, curve, n_shards, {}).where((F.col("slot") == 0) & (F.col("shard") > 0))
               .select("shard", "curve", "id").orderBy("shard").collect())
-    place = F.struct(hilbert_index(quantised(traits, docs, bits), bits).alias("curve"), F.col(id).alias("id"))
+    place = F.struct(curve.alias("curve"), F.col(id).alias("id"))
     kind = docs.schema[id].dataType
     starts = [F.struct(F.lit(r["curve"]).cast("long").alias("curve"), F.lit(r["id"]).cast(kind).alias("id")) for r in firsts]
     shard = F.lit(0)
