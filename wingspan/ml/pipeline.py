@@ -41,12 +41,14 @@ def fit_indexers(matrix: DataFrame, params: ForecastParams = ForecastParams()) -
     """
     assembler = VectorAssembler(inputCols=list(params.features), outputCol="features",
                                 handleInvalid="error")
-    label_model = StringIndexer(inputCol="label", outputCol="indexedLabel",
-                                stringOrderType="frequencyDesc").fit(matrix)
     vector_model = VectorIndexer(inputCol="features", outputCol="indexedFeatures",
                                  maxCategories=params.max_categories,
                                  handleInvalid="keep").fit(assembler.transform(matrix))
-    return FittedIndexers(assembler, label_model, vector_model)
+    return FittedIndexers(assembler, fit_label_index(matrix), vector_model)
+
+
+def fit_label_index(matrix: DataFrame):
+    return StringIndexer(inputCol="label", outputCol="indexedLabel", stringOrderType="frequencyDesc").fit(matrix)
 
 
 def fit_model(indexers: FittedIndexers, train: DataFrame,

@@ -28,6 +28,32 @@ def _expand(events: DataFrame, horizon: int, *extra) -> DataFrame:
     ).withColumn("flight_date", F.date_sub("event_date", F.col("offset")))
 
 
+def event_warnings(events: DataFrame, forecasts: DataFrame, horizon: int = 7) -> DataFrame:
+    """For each event, how many days of its window were scored and warned, and the earliest warning.
+
+    A forecast covers its day and the ``horizon - 1`` days after it. ``forecasts``
+    holds a ``prediction`` (0 or 1) for each aircraft-day row.
+    """
+    days = forecasts.groupBy("aircraft_id", "flight_date").agg(F.max("prediction").alias("warned"))
+    event = ["maintenanceid", "aircraft_id", "event_date", "kind"]
+    window = (events.select(*event, F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("lead"))
+              .withColumn("flight_date", F.date_sub("event_date", F.col("lead"))))
+    hit = F.col("warned") == 1
+    return (window.join(days, ["aircraft_id", "flight_date"], "left").groupBy(*event)
+            .agg(F.count("warned").cast("int").alias("scored_days"),
+                 F.count_if(hit).cast("int").alias("warned_days"),
+                 F.min(F.when(hit, F.col("flight_date"))).alias("first_warning"),
+                 F.max(F.when(hit, F.col("lead"))).alias("lead_days")))
+
+
+def subsystems_ahead(events: DataFrame, horizon: int = 7) -> DataFrame:
+    """Per aircraft-day the ``subsystems`` with an event on that day or the ``horizon - 1`` days after it."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("ahead")
+    return (events.select("aircraft_id", "subsystem", "event_date", ahead)
+            .groupBy("aircraft_id", F.date_sub("event_date", F.col("ahead")).alias("flight_date"))
+            .agg(F.collect_set("subsystem").alias("subsystems")))
+
+
 def nearest_event_offset(events: DataFrame, horizon: int) -> DataFrame:
     """Per aircraft-day, the days until the nearest qualifying event within the horizon."""
     return (_expand(events, horizon).groupBy(*KEYS)

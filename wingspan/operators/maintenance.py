@@ -34,6 +34,14 @@ def qualifying(events: DataFrame, params: ForecastParams = ForecastParams()) ->
     )
 
 
+def unscheduled(events: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
+    """What ``qualifying`` keeps, for every subsystem instead of one."""
+    hit = events.where(F.col("subsystem").isNotNull() & F.col("kind").isin(list(params.kinds))
+                       & F.col("starttime").isNotNull())
+    return dedup(hit).select("subsystem", "maintenanceid", F.col("aircraftregistration").alias("aircraft_id"),
+                             F.to_date("starttime").alias("event_date"))
+
+
 def is_qualifying(params: ForecastParams = ForecastParams()) -> F.Column:
     return ((F.col("subsystem") == F.lit(params.subsystem))
             & F.col("kind").isin(list(params.kinds)) & F.col("starttime").isNotNull())

@@ -42,6 +42,26 @@ def assign_split(matrix: DataFrame, params: ForecastParams = ForecastParams()) -
     )
 
 
+def assign_split_by_values(matrix: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
+    """``assign_split`` for rows without keys: a row's identity is its values and its number among equal rows.
+
+    Equal rows are counted and written out again in numbered blocks, so a row
+    that repeats very often is spread over many tasks.
+    """
+    columns, block = matrix.columns, 100_000
+    counted = matrix.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(block).cast("long"))).alias("_first")
+    blocks = counted.select("*", first).repartition(*columns, "_first")
+    ranked = blocks.select(*columns, F.explode(F.sequence(
+        F.col("_first"), F.least("_n", F.col("_first") + (block - 1)))).alias("_rank"))
+    u = C.unit_draw(params.split_salt, *columns, "_rank")
+    v = C.unit_draw(params.sample_salt, *columns, "_rank")
+    return ranked.select(
+        *columns,
+        F.when(u < F.lit(params.train_share), F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        v.alias("_sample_draw"))
+
+
 def class_counts(df: DataFrame) -> DataFrame:
     """One row: rows, positives, negatives and the positive share."""
     agg = df.agg(F.count(F.lit(1)).alias("rows"),

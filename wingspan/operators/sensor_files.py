@@ -11,8 +11,7 @@ Two access paths keep the file text from being shuffled where it is not needed:
 * per-file and per-day summaries parse every delivered copy where it was read
   and fold its lines into one small profile row by partial aggregation; only
   those profiles move across the cluster to pick the current copy and
-  aggregate. The line quarantine is built the same way from the rare
-  malformed lines and the current copies' keys.
+  aggregate. The rare malformed lines travel with their file's profile.
 """
 
 from __future__ import annotations
@@ -134,9 +133,12 @@ def quarantined_lines(files: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
-def file_profiles(files: DataFrame) -> DataFrame:
+def file_profiles(files: DataFrame, malformed: bool = False) -> DataFrame:
     """One summary row per current, validly named file.
 
+    With ``malformed`` on, a file's malformed lines are gathered in the same
+    pass, as column ``malformed_lines`` (see ``malformed_lines``).
+
     Lines of every delivered copy are parsed where the copy was read and
     folded per ``(file_name, received_at)`` by a partial aggregation, so only
     one small summary row per copy crosses the network; the file text is
@@ -161,7 +163,9 @@ def file_profiles(files: DataFrame) -> DataFrame:
                      F.max("value").alias("mx"),
                      F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts"),
-                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other")))
+                     F.count_if(ok & (F.to_date("ts") != F.col("flight_date"))).alias("n_other"),
+                     *([F.collect_set(F.when(bad, F.struct("line_no", "line", "reason"))).alias("lines")]
+                       if malformed else [])))
     per_copy = per_copy.select(
         "file_name", "received_at",
         F.struct(
@@ -170,6 +174,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
             F.coalesce(F.col("s") / F.col("k"), F.lit(0.0)).alias("s"),
             "mn", "mx", "first_ts", "last_ts",
             (F.col("n_other") / F.col("k")).cast("long").alias("n_other"),
+            *(["lines"] if malformed else []),
         ).alias("p"))
     best = (per_copy.groupBy("file_name")
             .agg(F.max_by(F.struct("received_at", "p"), "received_at").alias("b")))
@@ -190,26 +195,13 @@ def file_profiles(files: DataFrame) -> DataFrame:
         F.col("b.p.first_ts").alias("first_ts"),
         F.col("b.p.last_ts").alias("last_ts"),
         F.col("b.p.n_other").alias("n_other_date"),
+        *([F.col("b.p.lines").alias("malformed_lines")] if malformed else []),
     )
 
 
-def profile_quarantine(files: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Malformed lines of the current copies named by ``profiles``, without shuffling file text.
-
-    Every copy is parsed where it was read and only its malformed lines (rare)
-    are kept; those are matched to the current copy of their file through the
-    small ``(file_name, received_at)`` keys of the profiles. Identical copies
-    give identical lines, which collapse.
-    """
-    named = files.where(C.name_is_valid("file_name")).select(
-        "file_name", "received_at", "content")
-    lines = classified_lines(named)
-    bad = keep_rows(lines, ~F.col("skip") & F.col("reason").isNotNull()).select(
-        "file_name", "received_at", "line_no", "line", "reason")
-    current = profiles.select("file_name", "received_at")
-    return (bad.join(current, ["file_name", "received_at"], "left_semi")
-            .dropDuplicates(["file_name", "line_no"])
-            .select("file_name", "line_no", "line", "reason"))
+def malformed_lines(profiles: DataFrame) -> DataFrame:
+    """The malformed lines that ``file_profiles`` gathered, one row each."""
+    return profiles.select("file_name", F.inline("malformed_lines"))
 
 
 def daily_means(profiles: DataFrame) -> DataFrame:

@@ -41,8 +41,9 @@ def rolling_mean(means: DataFrame, days: int = 7) -> DataFrame:
     window = (spread.groupBy("aircraft_id", F.col("target").alias("flight_date"))
               .agg((F.sum("s") / F.sum("n_readings")).alias("rolling_avg_7d"),
                    F.count(F.lit(1)).cast("int").alias("days_with_data"),
-                   F.sum("n_readings").alias("n_readings")))
-    return window.join(means.select(*KEYS), KEYS, "left_semi")
+                   F.sum("n_readings").alias("n_readings"),
+                   F.min("ahead").alias("_nearest")))
+    return window.where(F.col("_nearest") == 0).drop("_nearest")
 
 
 def quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

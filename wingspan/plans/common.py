@@ -49,13 +49,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Inputs:
-    """The raw tables of one source folder and the frames most jobs derive from them."""
+    """The raw tables of one source folder and the frames most jobs derive from them.
+
+    ``files``, ``util`` and ``events`` replace a table of the folder by a
+    DataFrame, for example one read from a database or from a folder of raw files.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 params: ForecastParams = ForecastParams()):
+                 params: ForecastParams = ForecastParams(), *, files: DataFrame | None = None,
+                 util: DataFrame | None = None, events: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.params = params
+        given = {"files": files, "util": util, "events": events}
+        self.__dict__.update({name: df for name, df in given.items() if df is not None})
 
     def out(self, *parts: str) -> str:
         """An output path below this source folder's workspace."""

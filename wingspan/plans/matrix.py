@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wingspan import schemas
 from wingspan.operators import labels as L
 from wingspan.operators import matrix as X
+from wingspan.operators import sensor_files as S
 from wingspan.operators import sensor_stats as T
 from wingspan.operators import utilization as U
 from wingspan.plans.common import Inputs, write_table
 from wingspan.plans.sensors import means_from
 from wingspan.settings import CANDIDATE_FEATURES
-from wingspan.sources import libsvm
+from wingspan.sources import libsvm, tables
 
 DEFAULT_FROM_DATE = "2024-12-01"
 
@@ -39,9 +40,12 @@ def build_matrix(inp: Inputs, out_dir: str, source: str = "files",
     return stored
 
 
-def training_matrix_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the labelled training matrix from the raw files; write it as a table and as LIBSVM text."""
-    inp = Inputs(spark, source_dir)
+def training_matrix_build(spark: SparkSession, source_dir: str, **sources: DataFrame) -> DataFrame:
+    """Build the labelled training matrix from the raw files; write it as a table and as LIBSVM text.
+
+    ``sources`` (``files``, ``util``, ``events``) replace tables of the folder.
+    """
+    inp = Inputs(spark, source_dir, **sources)
     return build_matrix(inp, inp.out("training_matrix_build"))
 
 
@@ -51,6 +55,17 @@ def training_matrix_from_store(spark: SparkSession, source_dir: str) -> DataFram
     return build_matrix(inp, inp.out("training_matrix_from_store"), source="store")
 
 
+def training_matrix_from_folder(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    """Build the labelled training matrix with sensor data from a folder of raw flight files.
+
+    Files with invalid names are listed in a table of their own and not parsed.
+    """
+    inp = Inputs(spark, source_dir, files=tables.read_flight_csv_folder(spark, folder, "*"))
+    out = inp.out("training_matrix_from_folder")
+    write_table(S.invalid_names(inp.files), f"{out}/set_aside")
+    return build_matrix(inp, out)
+
+
 def scoring_matrix(spark: SparkSession, source_dir: str,
                    from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
     """Complete utilization rows from ``from_date`` that have a sensor mean, ready to score."""

@@ -42,9 +42,9 @@ class Prepared:
     test_rows: int
 
 
-def prepare(matrix: DataFrame, out_dir: str, params: ForecastParams) -> Prepared:
+def prepare(matrix: DataFrame, out_dir: str, params: ForecastParams, assign=sampling.assign_split) -> Prepared:
     """Split 70/30 by key hash, store the split, balance the train side, fit the indexers."""
-    split = write_table(sampling.assign_split(matrix, params), f"{out_dir}/split")
+    split = write_table(assign(matrix, params), f"{out_dir}/split")
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     counts = split.agg(F.count_if(F.col("split") == "train").alias("train"),
@@ -66,10 +66,11 @@ def evaluate(model: PipelineModel, prep: Prepared) -> DataFrame:
 
 
 def train_evaluate(inp: Inputs, matrix: DataFrame, out_dir: str,
-                   params: ForecastParams | None = None) -> tuple[DataFrame, PipelineModel, Prepared]:
+                   params: ForecastParams | None = None, assign=sampling.assign_split
+                   ) -> tuple[DataFrame, PipelineModel, Prepared]:
     """Split, balance, fit, evaluate; save the whole model, the metrics and the class counts."""
     params = params or inp.params
-    prep = prepare(matrix, out_dir, params)
+    prep = prepare(matrix, out_dir, params, assign)
     write_table(sampling.class_counts(prep.balanced), f"{out_dir}/balanced_counts")
     model = P.fit_model(prep.indexers, prep.balanced, params)
     model.write().overwrite().save(f"{out_dir}/model")
@@ -147,9 +148,12 @@ def score_with_saved_model(inp: Inputs, model_path: str, from_date: str, out_pat
 
 
 def score_from_date(spark: SparkSession, source_dir: str,
-                    from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
-    """Load the saved model (training it first if the tables have none) and score from a date."""
-    inp = Inputs(spark, source_dir)
+                    from_date: str = DEFAULT_FROM_DATE, **sources: DataFrame) -> DataFrame:
+    """Load the saved model (training it first if the tables have none) and score from a date.
+
+    ``sources`` (``files``, ``util``, ``events``) replace tables of the folder.
+    """
+    inp = Inputs(spark, source_dir, **sources)
     _, _, path = saved_model(inp)
     return score_with_saved_model(inp, path, from_date, inp.out("score_from_date", "predictions"))
 

@@ -35,11 +35,11 @@ def sensor_file_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 def sensor_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every malformed line of current, validly named files with its reason.
 
-    Only malformed lines and the small current-copy keys cross the network,
-    never the file text.
+    Only malformed lines and small file profiles cross the network, never the
+    file text.
     """
     inp = Inputs(spark, source_dir)
-    lines = S.profile_quarantine(inp.files, inp.profiles)
+    lines = S.malformed_lines(S.file_profiles(inp.files, malformed=True))
     return write_table(lines, inp.out("sensor_line_quarantine", "lines"))
 
 
@@ -51,8 +51,8 @@ def build_means_store(inp: Inputs, store_path: str, fmt: str = "parquet") -> Dat
     """
     base = store_path.rstrip("/")
     write_table(S.invalid_names(inp.files), f"{base}_quarantine/names")
-    profiles = write_table(inp.profiles, f"{base}_quarantine/profiles")
-    write_table(S.profile_quarantine(inp.files, profiles), f"{base}_quarantine/lines")
+    profiles = write_table(S.file_profiles(inp.files, malformed=True), f"{base}_quarantine/profiles")
+    write_table(S.malformed_lines(profiles), f"{base}_quarantine/lines")
     archive.write_store(S.daily_means(profiles), base, fmt)
     return archive.read_store(inp.spark, base, fmt)
 
@@ -91,11 +91,12 @@ def sensor_means_source(spark: SparkSession, source_dir: str, source: str = "fil
 def sensor_means_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored means of the purged period plus means from raw files; files win on overlap."""
     inp = Inputs(spark, source_dir)
-    keys = ["aircraft_id", "flight_date"]
-    fresh = inp.means.select(*keys, "sensor_avg", F.lit("files").alias("source"))
-    stored = archive.read_archive(inp.archive).select(*keys, "sensor_avg",
-                                                      F.lit("store").alias("source"))
-    return fresh.unionByName(stored.join(fresh.select(*keys), keys, "left_anti"))
+    columns = ["aircraft_id", "flight_date", "sensor_avg"]
+    both = (inp.means.select(*columns, F.lit("files").alias("source"))
+            .unionByName(archive.read_archive(inp.archive).select(*columns, F.lit("store").alias("source"))))
+    # Each source has one mean a day, and "files" sorts before "store".
+    return (both.groupBy("aircraft_id", "flight_date").agg(F.min(F.struct("source", "sensor_avg")).alias("m"))
+            .select("aircraft_id", "flight_date", "m.sensor_avg", "m.source"))
 
 
 def sensor_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:

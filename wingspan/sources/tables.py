@@ -44,7 +44,7 @@ def read_flight_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv")
     """
     from pyspark.sql import functions as F
 
-    raw = (spark.read.format("text").option("wholetext", True)
+    raw = (spark.read.format("text").schema("value string").option("wholetext", True)
            .option("pathGlobFilter", glob).load(path))
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
