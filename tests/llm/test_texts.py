@@ -162,6 +162,12 @@ def test_language_network(spark, docs, nothing):
     assert docs.select(language_gru.identify(F.col("text"), None)["language"]).distinct().collect()[0][0] == "und"
 
 
+def test_copies_do_not_crowd_out_other_excerpts(spark):
+    texts = [prose(60) for _ in range(40)]
+    rows = spark.createDataFrame([(t, "xx") for t in texts for _ in range(30)], "text string, lang string")
+    assert len(set(language_gru.sample(rows, "text", "lang", 20, 7))) == 20
+
+
 def test_network_gradients():
     rng = np.random.default_rng(1)
     network = language_gru.Network.new(["a", "b", "c"], 4, 1)

@@ -153,11 +153,14 @@ def stretches(texts: list[bytes]) -> np.ndarray:
 
 
 def sample(labelled: DataFrame, text: str, language: str, per_language: int, seed: int) -> list[tuple[bytes, str]]:
-    """Up to ``per_language`` excerpts of each language, each from a place in its text that its hash decides."""
+    """Up to ``per_language`` excerpts of each language, each from a place in its text that its hash decides.
+
+    Copies of a text count once, so a large group of them leaves room for other texts.
+    """
     draw = F.xxhash64(F.lit(seed), F.col(text))
     place = F.pmod(draw, F.greatest(F.length(text) - STRETCH, F.lit(1)).cast("long")).cast("int") + 1
     excerpts = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) > 0)).select(
-        F.col(language).alias("language"), draw.alias("draw"), F.substr(F.col(text), place, F.lit(STRETCH)).alias("text"))
+        F.col(language).alias("language"), draw.alias("draw"), F.substr(F.col(text), place, F.lit(STRETCH)).alias("text")).distinct()
     # Ranks above the limit are dropped before the shuffle, so one task gets a bounded number of a language's rows.
     first = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
     rows = excerpts.withColumn("n", first).where(F.col("n") <= per_language).orderBy("language", "n").collect()
