@@ -1,11 +1,12 @@
 """Saved models, stream state and inputs stored as folders, over a small copy of the tables."""
 import os
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import util_df
+from tests.helpers import files_df, util_df
 from wingspan.functions import columns as C
 from wingspan.ml import pipeline as P
 from wingspan.plans import matrix, model, streams
@@ -57,6 +58,26 @@ def test_scoring_keeps_the_saved_model_when_data_arrive(spark, folders):
     assert set(before) <= set(rows(model.score_from_date(spark, folder)))
 
 
+def test_studies_read_rows_that_arrive_after_training(spark, folders, tmp_path):
+    folder = str(tmp_path)
+    for t in TABLES:
+        shutil.copytree(f"{folders[1]}/{t}.parquet", f"{folder}/{t}.parquet")
+    model.saved_model(Inputs(spark, folder))
+    before = {r["month"]: r["test_rows"] for r in model.backtest_by_month(spark, folder).collect()}
+    last = matrix.training_matrix_build(spark, folder).orderBy(F.desc("flight_date")).first()
+    util_df(spark, [(last["aircraft_id"], last["flight_date"] + timedelta(days=40), 1.0, 1, 0.0)]).write.mode("append").parquet(
+        f"{folder}/aircraftutilization.parquet")
+    name = (last["flight_date"] + timedelta(days=40)).strftime("%d%m%y") + f"-AAA-BBB-0001-{last['aircraft_id']}.csv"
+    content = spark.read.parquet(f"{folder}/sensor_files.parquet").where(F.length("content") > 0).first()["content"]
+    files_df(spark, [(name, content, datetime(2030, 1, 1))]).write.mode("append").parquet(f"{folder}/sensor_files.parquet")
+    expected = {r["month"]: r["rows"] for r in matrix.label_rate_by_month(spark, folder).collect()}
+    after = {r["month"]: r["test_rows"] for r in model.backtest_by_month(spark, folder).collect()}
+    assert len(after) == len(before) + 1 and after.items() <= expected.items()
+    sides = {r["split"]: r["count"] for r in model.train_test_split(spark, folder).groupBy("split").count().collect()}
+    assert {r["test_rows"] for r in model.tree_depth_sweep(spark, folder, depths=[1]).select(
+        (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_rows")).collect()} == {sides["test"]}
+
+
 def test_patterns_reject_trailing_line_breaks(spark):
     name = "010120-AAA-BBB-0001-ZZ-AAA.csv"
     found = spark.createDataFrame([(name,), (name + "\n",), (name + "\r",)], "n string").select(C.name_is_valid("n")).collect()

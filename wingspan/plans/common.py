@@ -7,6 +7,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wingspan.operators import maintenance as M
 from wingspan.operators import sensor_files as S
@@ -68,6 +69,15 @@ class Inputs:
         """An output path below this source folder's workspace."""
         return workspace(self.spark, self.source_dir, *parts)
 
+    def mark(self) -> list[tuple]:
+        """What changes when a file of the folder's raw tables is added, replaced or removed; no content is read."""
+        found = []
+        for name in ("sensor_files", "aircraftutilization", "maintenanceevents"):
+            listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                      .load(f"{self.source_dir.rstrip('/')}/{name}.parquet"))
+            found.append(tuple(listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()))
+        return found
+
     @cached_property
     def files(self) -> DataFrame:
         return tables.sensor_files(self.spark, self.source_dir)

@@ -20,7 +20,7 @@ from wingspan.functions import columns as C
 from wingspan.ml import pipeline as P
 from wingspan.operators import matrix as X
 from wingspan.operators import sampling
-from wingspan.plans.common import Inputs, path_exists, write_table
+from wingspan.plans.common import Inputs, code_tag, path_exists, write_table
 from wingspan.plans.matrix import DEFAULT_FROM_DATE, build_matrix
 from wingspan.settings import ForecastParams
 from wingspan.sources import archive
@@ -128,9 +128,29 @@ def trained(inp: Inputs) -> tuple[PipelineModel, Prepared]:
     return model, prep
 
 
-def stored_matrix(inp: Inputs) -> DataFrame:
-    """The training matrix that the saved model was built from, as it was stored then."""
-    return trained(inp)[1].split.select(*schemas.MATRIX_COLUMNS)
+def current_split(inp: Inputs) -> Prepared:
+    """The split and balanced set of the tables as they are now, stored until a table changes.
+
+    Studies share them. They are no part of a saved model, which keeps the rows that it was trained on.
+    """
+    spark = inp.spark
+    mark = hashlib.sha1(repr((inp.params, code_tag(), inp.mark())).encode()).hexdigest()[:16]
+    stored = inp.out("studies", mark)
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        out = inp.out("studies", f"{mark}-{uuid.uuid4().hex}")
+        prep = prepare(build_matrix(inp, out, exports=False), out, inp.params)
+        write_table(spark.createDataFrame([(out, prep.train_rows, prep.test_rows)],
+                                          "path string, train_rows long, test_rows long"), stored)
+    found = spark.read.parquet(stored).first()
+    split = spark.read.parquet(f"{found['path']}/split")
+    return Prepared(split, split.where(F.col("split") == "train"), split.where(F.col("split") == "test"),
+                    spark.read.parquet(f"{found['path']}/balanced"), float("nan"),
+                    P.fit_indexers(split, inp.params), found["train_rows"], found["test_rows"])
+
+
+def current_matrix(inp: Inputs) -> DataFrame:
+    """The training matrix of the tables as they are now."""
+    return current_split(inp).split.select(*schemas.MATRIX_COLUMNS)
 
 
 def score(inp: Inputs, model: PipelineModel, from_date: str, means: DataFrame | None = None) -> DataFrame:
@@ -197,7 +217,7 @@ def model_with_sensor_feature(spark: SparkSession, source_dir: str) -> DataFrame
     inp = Inputs(spark, source_dir)
     params = inp.params.with_features(list(inp.params.features) + ["sensor_avg"])
     out = inp.out("model_with_sensor_feature")
-    metrics, _, _ = train_evaluate(inp, stored_matrix(inp), out, params)
+    metrics, _, _ = train_evaluate(inp, current_matrix(inp), out, params)
     return metrics.select(F.array(*[F.lit(f) for f in params.features]).alias("features"),
                           *metrics.columns)
 
@@ -213,7 +233,7 @@ def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
 def tree_depth_sweep(spark: SparkSession, source_dir: str, depths=range(1, 11)) -> DataFrame:
     """Test metrics of trees of each depth fitted on one shared balanced split."""
     inp = Inputs(spark, source_dir)
-    prep = trained(inp)[1]
+    prep = current_split(inp)
     parts = []
     for depth in depths:
         model = P.fit_model(prep.indexers, prep.balanced, inp.params, max_depth=depth)
@@ -227,7 +247,7 @@ def sampling_factor_sweep(spark: SparkSession, source_dir: str,
                           factors=(1.0, 1.7, 3.0, 0.0)) -> DataFrame:
     """How the negative keep factor trades accuracy against recall of maintenance days."""
     inp = Inputs(spark, source_dir)
-    prep = trained(inp)[1]
+    prep = current_split(inp)
     parts = []
     for factor in factors:
         kept, _ = sampling.balance(prep.train, factor, inp.params)
@@ -247,7 +267,7 @@ def cross_validated_tree(spark: SparkSession, source_dir: str, depths=(3, 5, 8),
     """Pick the depth by k-fold accuracy on the balanced set, refit it and test it."""
     inp = Inputs(spark, source_dir)
     out = inp.out("cross_validated_tree")
-    prep = trained(inp)[1]
+    prep = current_split(inp)
     draw = C.unit_draw("fold", "aircraft_id", "flight_date", "_sample_draw")
     data = prep.balanced.withColumn("_fold", F.floor(draw * folds).cast("int"))
     scores = {}
@@ -273,7 +293,7 @@ def backtest_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     out = inp.out("backtest_by_month")
     params = inp.params
-    matrix = stored_matrix(inp)
+    matrix = current_matrix(inp)
     drawn = write_table(sampling.assign_split(matrix, params), f"{out}/drawn")
     drawn = drawn.withColumn("month", F.trunc("flight_date", "month"))
     months = [r["month"] for r in drawn.select("month").distinct().orderBy("month").collect()]
