@@ -1,5 +1,6 @@
 """Operators that read whole texts, against plain versions on small rows, odd ones included."""
 import random
+import string
 
 import numpy as np
 import pytest
@@ -120,6 +121,20 @@ def test_secrets(docs, nothing):
     assert secret_scan.scan(nothing, "doc_id", "text").count() == 0
 
 
+def test_random_keys_are_found_and_paths_are_not(spark):
+    # All keys are made up for the test, from random characters.
+    rng, base64 = random.Random(11), string.ascii_letters + string.digits + "+/"
+    keys = ["".join(rng.choices(base64, k=40)) for _ in range(200)]
+    lower = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=n)) for n in (20, 24, 32) for _ in range(100)]
+    paths = ["/usr/lib/python3/dist-packages/numpy", "see en/2019/03/12/some-title-of-a-page now", "/home/user/MyProjects/readme2"]
+    texts = [f"aws_secret_access_key = {k}" for k in keys] + [f"KEY={k} end" for k in keys] + [f"id {k}." for k in lower] + paths
+    found = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), "i", "t").collect()
+    spans = {r["id"]: [p["found"] for p in r["spans"]] for r in found}
+    whole = [spans[i] == [k] for i, k in enumerate(keys + keys + lower)]
+    assert sum(whole[:400]) >= 396 and sum(whole[400:]) >= 297
+    assert not any(spans[len(whole) + i] for i in range(len(paths)))
+
+
 def test_sliding_entropy(spark):
     texts = ["Zx9Qw8Er7Ty6Ui5Op4As3Df2Gh1", "a" * 40, "abc", "abababababababababababcdefghijklmnopqrstuvwxyz0123"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(secret_scan.best_entropy(F.col("t"))).collect()

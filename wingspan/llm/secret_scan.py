@@ -22,14 +22,21 @@ FORMS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 }
 # Kind: pattern of candidates, and the least entropy in bits per character of a window of WINDOW characters.
+# Lower-case letters and digits reach less entropy than all base64 characters, so they have a bar of their own.
 CLASSES = {
-    "base64": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+", 3.8),
+    "lower": (r"(?<![A-Za-z0-9+])[a-z0-9]{20,}+(?![A-Za-z0-9+])", 3.3),
+    "base64": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", 3.8),
     "upper_hex": (r"(?<![0-9A-F])[0-9A-F]{24,}+", 2.8),
 }
 WINDOW = 20
+# A part of a file path: words, each with at most one number after it, or numbers. Random strings hold slashes
+# too, but mix cases and digits between them.
+NAME = r"(?:(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*+|[A-Z]+)[0-9]{0,4}|[0-9]+)"
+PART = rf"[_-]*+{NAME}(?:[_-]++{NAME})*+[_-]*+"
 # Strings that look random but are no secrets: words and identifiers without digits, dates and numbers, file
 # paths, the plain alphabet, and whatever says that it is an example.
-ALLOWED = r"(?i)^[^0-9]*$|^[0-9_/+-]*$|^/|/.*/|abcdefghij|0123456789|example|sample|placeholder|xxxxxx"
+ALLOWED = (r"^[^0-9]*$|^[0-9_/+-]*$|(?i:abcdefghij|0123456789|example|sample|placeholder|xxxxxx)"
+           rf"|^(?=/|.*/.*/)/*+{PART}(?:/++{PART})*+/*+$")
 PLACE = "array<struct<start:long,rank:int,kind:string,end:long,found:string>>"
 
 
@@ -106,6 +113,8 @@ def scan(docs: DataFrame, id: str, text: str) -> DataFrame:
     kinds = list(FORMS)
     found = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = found.withColumn("forms", F.array_sort(F.concat(*[form_places(F.col("text"), k, i) for i, k in enumerate(kinds)])))
-    random = F.concat(*[random_places(F.col("text"), F.col("forms"), k, len(kinds) + i) for i, k in enumerate(CLASSES)])
-    return (found.withColumn("random", random)
-            .select("id", "forms", F.array_sort(F.concat("forms", "random")).alias("spans")))
+    # Every lower-case string is a candidate for base64 too, and is reported once.
+    known = {"lower": F.col("forms"), "base64": F.concat("forms", "lower"), "upper_hex": F.col("forms")}
+    for i, k in enumerate(CLASSES):
+        found = found.withColumn(k, random_places(F.col("text"), known[k], k, len(kinds) + i))
+    return found.select("id", "forms", F.array_sort(F.concat("forms", *CLASSES)).alias("spans"))
