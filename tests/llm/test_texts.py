@@ -156,6 +156,16 @@ def test_benchmark_items_with_few_edits_are_found(spark, docs, nothing):
     assert edit_decontam.decontaminated(docs, "doc_id", "text", bench.limit(0), "item_id", "text").count() == len(TEXTS)
 
 
+def test_short_benchmark_items_are_found_between_word_boundaries(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "中国的首都是哪里？"), (3, "yes"), (4, "是的"), (5, None), (6, "art of war in china")]
+    texts = [(1, "Q: who wrote  HAMLET. A: ..."), (2, "问题中国的首都是哪里呢"), (3, "yes, 是的, who wrote hamlets"), (4, "start of war in china")]
+    bench, docs = spark.createDataFrame(items, "i long, t string"), spark.createDataFrame(texts, "d long, t string")
+    found = edit_decontam.contamination(docs, "d", "t", bench, "i", "t").collect()
+    assert {(r["id"], r["item"], r["distance"]) for r in found} == {(1, "1", 0), (2, "2", 0)}
+    assert {(r["start"], r["end"]) for r in found} == {(2, 18), (2, 10)}
+    assert {r["i"] for r in edit_decontam.too_short(bench, "t").collect()} == {3, 4, 5}
+
+
 def test_edit_distance():
     for _ in range(200):
         item, text = ("".join(RANDOM.choices("ab", k=RANDOM.randint(1, n))) for n in (8, 14))

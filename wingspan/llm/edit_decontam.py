@@ -4,11 +4,14 @@ A benchmark item that stands in a document with at most ``e`` edits keeps at
 least one of ``e + 1`` pieces unchanged. So each item is cut into that many
 pieces, an Aho-Corasick automaton finds all exact pieces in one pass over a
 document, and around each hit the whole item is compared with Myers'
-bit-parallel edit distance.
+bit-parallel edit distance. Short items are a single piece, which has to stand
+between word boundaries.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,6 +22,13 @@ from pyspark.sql import types as T
 
 HIT = [T.StructField("item", T.StringType()), T.StructField("distance", T.IntegerType()),
        T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words. One of their characters says about
+# as much as three Latin letters.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Edits are allowed in items of at least so many characters, and shorter ones must stand exactly.
+MIN_CHARS = 40
+# Items that say less than so many Latin letters, such as "yes" or "in the end", stand in clean documents too.
+MIN_EXACT = 16
 LETTERS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
@@ -27,8 +37,29 @@ def plain(text: str) -> str:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(LETTERS).split()).decode()
 
 
-def budget(item: str, error_rate: float) -> int:
-    return int(len(item) * error_rate)
+def in_word(c: str) -> bool:
+    return unicodedata.category(c)[0] in "LMN"
+
+
+def bare(item: str) -> str:
+    """``item`` without the signs around it, such as a full-width question mark."""
+    held = [i for i, c in enumerate(item) if in_word(c)]
+    return item[held[0]:held[-1] + 1] if held else ""
+
+
+def says_enough(item: str) -> bool:
+    """Whether a document that holds exactly this plain text can be taken to hold the benchmark item."""
+    return len(item) + 2 * len(SPACELESS.findall(item)) >= MIN_EXACT
+
+
+def boundary(text: str, at: int) -> bool:
+    """Whether a word can start or end at ``at``."""
+    sides = text[max(at - 1, 0):at + 1]
+    return at in (0, len(text)) or not all(map(in_word, sides)) or bool(SPACELESS.search(sides))
+
+
+def budget(item: str, error_rate: float, min_chars: int = MIN_CHARS) -> int:
+    return int(len(item) * error_rate) if len(item) >= min_chars else 0
 
 
 def pieces(item: str, errors: int) -> list[tuple[int, str]]:
@@ -61,10 +92,10 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-def automaton(items: list[tuple[str, str]], error_rate: float):
+def automaton(items: list[tuple[str, str]], error_rate: float, min_chars: int = MIN_CHARS):
     found: dict[str, list[tuple[int, int]]] = {}
     for k, (_, item) in enumerate(items):
-        for offset, piece in pieces(item, budget(item, error_rate)):
+        for offset, piece in pieces(item, budget(item, error_rate, min_chars)):
             found.setdefault(piece, []).append((k, offset))
     machine = ahocorasick.Automaton()
     for piece, places in found.items():
@@ -73,12 +104,18 @@ def automaton(items: list[tuple[str, str]], error_rate: float):
     return machine
 
 
-def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float) -> Iterator[tuple[str, int, int, int]]:
+def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float, min_chars: int = MIN_CHARS
+            ) -> Iterator[tuple[str, int, int, int]]:
     """For each item found in ``text`` its id, distance and place, the best place if there are several."""
     windows: dict[int, list[list[int]]] = {}
+    exact: dict[int, int] = {}
     for end, (length, places) in machine.iter(text):
         for k, offset in places:
             item = items[k][1]
+            if len(item) < min_chars:
+                if k not in exact and boundary(text, end + 1 - length) and boundary(text, end + 1):
+                    exact[k] = end + 1
+                continue
             errors = budget(item, error_rate)
             start = end + 1 - length - offset
             a, b = max(0, start - errors), min(len(text), start + len(item) + errors)
@@ -87,6 +124,8 @@ def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float)
                 known[-1] = [min(a, known[-1][0]), max(b, known[-1][1])]
             else:
                 known.append([a, b])
+    for k, end in exact.items():
+        yield items[k][0], 0, end - len(items[k][1]), end
     for k, places in windows.items():
         id, item = items[k]
         best = None
@@ -100,14 +139,32 @@ def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float)
             yield id, best[0], max(0, best[1] - len(item)), best[1]
 
 
+def searched(text: str, min_chars: int = MIN_CHARS) -> str | None:
+    """What is looked for of an item's text; None if it is too short even for an exact search."""
+    item = plain(text)
+    if len(item) < min_chars:
+        item = bare(item)
+        return item if says_enough(item) else None
+    return item
+
+
+def too_short(benchmark: DataFrame, item_text: str, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The rows of ``benchmark`` that are not searched, because clean documents would hold them too. Null texts are among them."""
+    @F.pandas_udf("boolean")
+    def skipped(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t is None or searched(t, min_chars) is None).astype(bool)
+
+    return benchmark.where(skipped(F.col(item_text)))
+
+
 def blocks(benchmark: DataFrame, item_id: str, item_text: str, min_chars: int, block_chars: int
            ) -> Iterator[list[tuple[str, str]]]:
     """The benchmark's items in blocks of bounded size, brought to the driver one block at a time."""
     block, size = [], 0
     rows = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t")).distinct()
     for row in rows.where(F.col("t").isNotNull()).toLocalIterator():
-        item = plain(row["t"])
-        if len(item) >= min_chars:
+        item = searched(row["t"], min_chars)
+        if item:
             block.append((row["i"], item))
             size += len(item)
         if size >= block_chars:
@@ -118,15 +175,17 @@ def blocks(benchmark: DataFrame, item_id: str, item_text: str, min_chars: int, b
 
 
 def contamination(docs: DataFrame, id: str, text: str, benchmark: DataFrame, item_id: str, item_text: str,
-                  error_rate: float = 0.05, min_chars: int = 40, block_chars: int = 4_000_000) -> DataFrame:
+                  error_rate: float = 0.05, min_chars: int = MIN_CHARS, block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     Columns: ``id``, ``item`` (the item's id as text), ``distance`` in edits, and
     ``start`` and ``end`` of the place in the document's plain text. Up to
     ``error_rate`` edits per character of the item are allowed. Items of fewer
-    than ``min_chars`` characters say too little to condemn a document and are
-    left out, as are null texts on either side. A repeated row gives repeated
-    results. A benchmark larger than ``block_chars`` is matched block by block,
+    than ``min_chars`` characters must stand exactly, between word boundaries.
+    Those under ``MIN_EXACT`` Latin letters, or a third as many Chinese or
+    Japanese characters, say too little to condemn a document and are left out;
+    ``too_short`` lists them. Null texts on either side are left out too. A
+    repeated row gives repeated results. A benchmark larger than ``block_chars`` is matched block by block,
     each against all documents.
     """
     spark = docs.sparkSession
@@ -135,10 +194,10 @@ def contamination(docs: DataFrame, id: str, text: str, benchmark: DataFrame, ite
 
     def search(items):
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            machine = automaton(items, error_rate)
+            machine = automaton(items, error_rate, min_chars)
             for batch in batches:
                 rows = [(i, *hit) for i, t in zip(batch["id"], batch["text"])
-                        for hit in matches(plain(t.decode("utf-8", "replace")), items, machine, error_rate)]
+                        for hit in matches(plain(t.decode("utf-8", "replace")), items, machine, error_rate, min_chars)]
                 yield pd.DataFrame(rows, columns=["id", "item", "distance", "start", "end"])
         return find
 
