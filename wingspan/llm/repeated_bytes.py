@@ -1,10 +1,10 @@
-"""Removal of repeated byte strings from a collection, by distributed prefix doubling.
+"""Removal of repeated byte strings from a collection, by hashes of strings of a few fixed lengths.
 
 Every byte that lies in a string of ``length`` bytes which also starts earlier
-in the collection is removed. As in a suffix array built by prefix doubling,
-positions are sorted by the rank of a short string first, those whose rank is
-unique drop out, and the rest are ranked again by longer strings until
-``length`` is reached. A rank is a hash, so it follows from the position's own text.
+in the collection is removed. Positions are compared by the hash of a short
+string first, those whose hash is unique drop out, and the rest are compared
+again by longer strings until ``length`` is reached. The hash of a position's
+string is called its rank; it follows from the position's own text.
 
 Neighbouring positions are ranked together, which avoids a row for every byte.
 A stretch of positions is ranked by the core that all their strings share: if
