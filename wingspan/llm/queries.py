@@ -7,11 +7,13 @@ page, with texts and files reduced to digests and counts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingspan.llm import (edit_decontam, fair_mix, hilbert_shards, host_rules, language_gru, license_scan,
-                          repeated_bytes, secret_scan, simhash_trie, warc)
+from wingspan.llm import (conversation_trie, edit_decontam, fair_mix, hilbert_shards, host_rules, jaccard_join,
+                          language_gru, license_scan, repeated_bytes, secret_scan, simhash_trie, token_alignment, warc)
 from wingspan.llm.frames import scratch
 
 N_SHARDS = 40
@@ -107,3 +109,34 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     network = language_gru.fit(docs.where(~held_out()), "text", "lang")
     return (docs.select("doc_id", held_out().alias("held_out"), language_gru.identify(F.col("text"), network).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level and a sentencepiece vocabulary in every document.
+
+    The vocabulary files lie in ``tokenizer_dir``, which defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(table(spark, source_dir, "documents"), "doc_id", "text",
+                                  f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return found.select(F.col("id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents that share at least 85% of their four-word shingles."""
+    found = jaccard_join.similar_documents(table(spark, source_dir, "documents"), "doc_id", "text", n=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every different beginning of the conversations in ``turns`` (conv_id, turn, role, text), and what sharing it saves.
+
+    ``conversations`` may name further ids (conv_id) that can be without turns.
+    """
+    nodes, ends = conversation_trie.trie(turns, "conv_id", "turn", "role", "text", conversations)
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(conversation_trie.end_digests(ends), ["x", "y"], "left").select(
+        F.col("conversation").alias("conv_id"), "depth", F.col("up_conversation").alias("parent_conv_id"),
+        F.col("n_conversations").alias("n_convs"), "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", none).alias("ends_sha256"))
