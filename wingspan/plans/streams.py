@@ -19,6 +19,7 @@ from wingspan import schemas
 from wingspan.plans.common import Inputs, code_tag
 from wingspan.plans.matrix import DEFAULT_FROM_DATE
 from wingspan.settings import ForecastParams, workspace
+from wingspan.streaming import deliveries as SD
 from wingspan.streaming import matrix as SM
 from wingspan.streaming import sensor_files as SF
 from wingspan.streaming import state
@@ -100,6 +101,22 @@ def sensor_stream_late_cutoff(spark: SparkSession, source_dir: str, max_days: in
                   max_days).means()
 
 
+def sensor_stream_readings_batches(spark: SparkSession, source_dir: str,
+                                   deliveries: tuple[str, ...] = schemas.DELIVERIES) -> DataFrame:
+    """Readings of files that come in several deliveries, with the number of the one that brought the copy that counts.
+
+    A delivery can repeat, complete or correct files of earlier ones, or bring
+    an old copy late. Only a copy received later than the held one replaces it.
+    """
+    streams = [table_stream(spark, source_dir, name) for name in deliveries]
+    return SD.stream_deliveries(spark, streams, state_dir(spark, source_dir, "sensor_stream_readings_batches", deliveries)).readings()
+
+
+def sensor_means_from_folder(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    """Daily means of the raw flight files in ``folder``, brought up to date with files added or replaced since the last run."""
+    return SD.FolderMeans(spark, folder, state_dir(spark, source_dir, "sensor_means_from_folder", folder)).update()
+
+
 def maintenance_stream_labels(spark: SparkSession, source_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Seven-day labels of utilized days, updated as maintenance reports stream in."""

@@ -45,7 +45,11 @@ SENSOR_ARCHIVE = T.StructType([
     T.StructField("_2", T.DoubleType()),
 ])
 
+# Later deliveries of sensor files, in the order in which they were handed over.
+DELIVERIES = ("sensor_delivery_1", "sensor_delivery_2", "sensor_delivery_3")
+
 TABLE_SCHEMAS = {
+    **dict.fromkeys(DELIVERIES, SENSOR_FILES),
     "sensor_files": SENSOR_FILES,
     "aircraftutilization": AIRCRAFT_UTILIZATION,
     "maintenanceevents": MAINTENANCE_EVENTS,

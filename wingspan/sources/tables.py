@@ -7,6 +7,7 @@ extract fails at the scan instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wingspan import schemas
 
@@ -42,11 +43,13 @@ def read_flight_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv")
     lines together so line numbers stay exact. ``received_at`` is the file's
     modification time.
     """
-    from pyspark.sql import functions as F
+    return flight_files(spark, [path], glob)
 
-    raw = (spark.read.format("text").schema("value string").option("wholetext", True)
-           .option("pathGlobFilter", glob).load(path))
-    return raw.select(
+
+def flight_files(spark: SparkSession, paths: list[str], glob: str | None = None) -> DataFrame:
+    """What ``read_flight_csv_folder`` returns, for the given files and folders."""
+    reader = spark.read.format("text").schema("value string").option("wholetext", True)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).load(paths).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
