@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("sensor_files", "aircraftutilization", "maintenanceevents", "sensordata_archive")
+TABLES = ("sensor_files", "aircraftutilization", "maintenanceevents", "sensordata_archive",
+          "sensor_delivery_1", "sensor_delivery_2", "sensor_delivery_3")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> pd.DataFrame:

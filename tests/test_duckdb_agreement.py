@@ -27,7 +27,8 @@ DIRT = ["sensor_file_name_check", "sensor_file_readings", "sensor_line_quarantin
         "utilization_duplicates", "utilization_merge", "maintenance_events_dedup",
         "unscheduled_events", "unknown_aircraft_events", "late_maintenance_reports",
         "event_counts_by_subsystem_kind", "horizon_labels", "days_to_next_event",
-        "training_matrix_build", "input_quality_report", "sensor_stream_readings"]
+        "training_matrix_build", "input_quality_report", "sensor_stream_readings",
+        "sensor_stream_readings_batches", "event_risk_by_subsystem", "sensor_profile_around_events"]
 
 
 def _check(spark, source, name):

@@ -68,6 +68,21 @@ def horizon_labels(util_days: DataFrame, events: DataFrame,
             .select(*KEYS, F.col("offset").isNotNull().cast("int").alias("label")))
 
 
+def episodes(events: DataFrame, horizon: int = 7) -> DataFrame:
+    """The aircraft-days before events, each with ``episode_start``, the first day of the episode it belongs to.
+
+    An event's window is its day and the ``horizon - 1`` days before it. Windows of an aircraft that
+    share a day, directly or through others, are one episode. A window function's
+    partition holds one aircraft's event days.
+    """
+    days = events.select("aircraft_id", "event_date").distinct()
+    order = Window.partitionBy("aircraft_id").orderBy("event_date")
+    first = F.date_sub("event_date", horizon - 1)
+    apart = F.coalesce(first > F.lag("event_date").over(order), F.lit(True))
+    starts = days.withColumn("_start", F.when(apart, first)).withColumn("episode_start", F.last("_start", True).over(order))
+    return _expand(starts, horizon, "episode_start").groupBy(*KEYS).agg(F.min("episode_start").alias("episode_start"))
+
+
 def multi_horizon_labels(util_days: DataFrame, events: DataFrame,
                          horizons=(1, 3, 7, 14, 30)) -> DataFrame:
     """Labels for several horizons from one expansion to the longest horizon."""

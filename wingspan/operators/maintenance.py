@@ -63,7 +63,7 @@ def late_reports(events: DataFrame, max_days: int = 2,
             .where(F.col("delay_days") > max_days)
             .select("maintenanceid", "aircraftregistration", "starttime", "reported_at",
                     F.col("delay_days").cast("int").alias("delay_days"),
-                    is_qualifying(params).alias("qualifying")))
+                    F.coalesce(is_qualifying(params), F.lit(False)).alias("qualifying")))
 
 
 def counts_by_subsystem_kind(events: DataFrame) -> DataFrame:

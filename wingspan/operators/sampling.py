@@ -42,6 +42,15 @@ def assign_split(matrix: DataFrame, params: ForecastParams = ForecastParams()) -
     )
 
 
+def assign_split_by_episode(matrix: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
+    """``assign_split`` for a matrix with ``episode_start``: all rows of an episode, or of a day outside one, share a side."""
+    unit = matrix.withColumn("_unit", F.coalesce("episode_start", "flight_date"))
+    u = C.unit_draw(params.split_salt, "aircraft_id", "_unit")
+    side = F.when(u < F.lit(params.train_share), F.lit("train")).otherwise(F.lit("test"))
+    return assign_split(unit.withColumn("_side", side), params).select(
+        *matrix.columns, F.col("_side").alias("split"), "_sample_draw")
+
+
 def assign_split_by_values(matrix: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
     """``assign_split`` for rows without keys: a row's identity is its values and its number among equal rows.
 

@@ -437,7 +437,54 @@ UNION ALL
 SELECT feature, false, n_distinct, CAST(NULL AS DOUBLE), CAST(NULL AS INTEGER)
 FROM nd WHERE n_distinct > 5"""
 
+# Later deliveries of sensor files; of copies received at the same time the first one delivered counts.
+DELIVERED = """delivered AS (
+  SELECT *, 1 AS delivery FROM sensor_delivery_1 UNION ALL SELECT *, 2 FROM sensor_delivery_2
+  UNION ALL SELECT *, 3 FROM sensor_delivery_3
+), """ + _FILES_TEMPLATE.replace("{source}", "delivered")
+
+SENSOR_STREAM_READINGS_BATCHES = f"""WITH {DELIVERED}
+SELECT r.*, (SELECT CAST(min(d.delivery) AS INTEGER) FROM delivered d
+             WHERE d.file_name = r.file_name AND d.received_at = v.received_at) AS delivery
+FROM readings r JOIN valid_names v USING (file_name)"""
+
+DELIVERED_MEANS = f"""WITH {DELIVERED}
+SELECT aircraft_id, flight_date, sensor_avg, n_readings FROM means"""
+
+EVENT_RISK_BY_SUBSYSTEM = """WITH log AS (SELECT max(CAST(starttime AS DATE)) AS last_day FROM maintenanceevents
+), events AS (
+  SELECT DISTINCT subsystem, aircraftregistration AS aircraftid, CAST(starttime AS DATE) AS day FROM maintenanceevents
+  WHERE subsystem IS NOT NULL AND kind IN ('Delay', 'AircraftOnGround', 'Safety') AND starttime IS NOT NULL
+), observed AS (
+  SELECT s.subsystem, u.aircraftid, u.timeid, last_day
+  FROM (SELECT DISTINCT aircraftid, timeid FROM aircraftutilization) u, (SELECT DISTINCT subsystem FROM events) s, log
+  WHERE timeid <= last_day
+), waits AS (
+  SELECT o.subsystem, e.day IS NOT NULL AS ended, coalesce(e.day, last_day) - timeid AS wait
+  FROM observed o ASOF LEFT JOIN events e ON e.subsystem = o.subsystem AND e.aircraftid = o.aircraftid AND e.day >= o.timeid
+), counted AS (
+  SELECT subsystem, wait AS days, count(*) AS n, count(*) FILTER (ended) AS events FROM waits GROUP BY ALL
+), risks AS (
+  SELECT subsystem, days, sum(n) OVER (PARTITION BY subsystem ORDER BY days DESC) AS at_risk, events FROM counted
+)
+SELECT subsystem, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, events,
+  product(1 - events / at_risk) OVER (PARTITION BY subsystem ORDER BY days) AS survival
+FROM risks WHERE events > 0"""
+
+SENSOR_PROFILE_AROUND_EVENTS = f"""WITH {_EVENTS}, history AS ({SENSOR_MEANS_HISTORY}
+), ratios AS (
+  SELECT aircraft_id, flight_date, sensor_avg / avg(sensor_avg) OVER (PARTITION BY aircraft_id) AS ratio FROM history
+  QUALIFY avg(sensor_avg) OVER (PARTITION BY aircraft_id) <> 0
+)
+SELECT CAST(r.flight_date - e.event_date AS INTEGER) AS day_offset, count(*) AS n_days, count(DISTINCT aircraft_id) AS n_aircraft,
+  avg(ratio) AS mean_ratio, stddev_samp(ratio) AS stddev_ratio
+FROM (SELECT DISTINCT aircraft_id, event_date FROM qualifying) e JOIN ratios r USING (aircraft_id)
+WHERE r.flight_date - e.event_date BETWEEN -30 AND 7 GROUP BY ALL"""
+
 BY_QUERY = {
+    "sensor_stream_readings_batches": SENSOR_STREAM_READINGS_BATCHES,
+    "event_risk_by_subsystem": EVENT_RISK_BY_SUBSYSTEM,
+    "sensor_profile_around_events": SENSOR_PROFILE_AROUND_EVENTS,
     "sensor_file_name_check": SENSOR_FILE_NAME_CHECK,
     "sensor_file_readings": SENSOR_FILE_READINGS,
     "sensor_line_quarantine": SENSOR_LINE_QUARANTINE,

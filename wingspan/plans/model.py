@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wingspan import schemas
 from wingspan.functions import columns as C
 from wingspan.ml import pipeline as P
+from wingspan.operators import labels as L
 from wingspan.operators import matrix as X
 from wingspan.operators import sampling
 from wingspan.plans.common import Inputs, code_tag, path_exists, write_table
@@ -185,15 +186,41 @@ def score_from_stored_means(spark: SparkSession, source_dir: str, from_date: str
                                   inp.out("score_from_stored_means", "predictions"), archive.read_archive(inp.archive))
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    mark = [F.count(F.lit(1)), F.sum(F.xxhash64("split", *schemas.MATRIX_COLUMNS).cast("decimal(38,0)"))]
+    return a.agg(*mark).first() == b.agg(*mark).first()
+
+
 def holdout(inp: Inputs, name: str) -> DataFrame:
-    """Keyed test-split predictions of the saved model, stored under ``name``."""
+    """Keyed predictions for the test split of the tables as they are now, stored under ``name``.
+
+    The saved model makes them if it was trained on that split; otherwise one is fitted for it and not saved.
+    """
     model, prep = trained(inp)
+    current = current_split(inp)
+    if not same_rows(prep.split, current.split):
+        model, prep = P.fit_model(current.indexers, current.balanced, inp.params), current
     preds = P.predict(model, prep.test.select(*schemas.MATRIX_COLUMNS))
     return write_table(preds, inp.out(name, "predictions"))
 
 
+def model_train_by_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and test on sides that share no event's warning days, so that the test is honest.
+
+    Neighbouring days before one event are much alike. Here they lie on one side. The model and its
+    metrics are stored on their own, apart from the model in use. Returns every matrix row with its
+    ``episode_start`` and ``split``, and the ``prediction`` for test rows.
+    """
+    inp = Inputs(spark, source_dir)
+    matrix = current_matrix(inp).join(L.episodes(inp.qualifying, inp.params.horizon_days), schemas.KEYS, "left")
+    out = inp.out("model_train_by_episode")
+    _, model, prep = train_evaluate(inp, matrix, out, assign=sampling.assign_split_by_episode)
+    rows = prep.split.select(*schemas.MATRIX_COLUMNS, "episode_start", "split")
+    return P.predict(model, rows).select(*rows.columns, F.when(F.col("split") == "test", F.col("prediction")).alias("prediction"))
+
+
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed predictions of the saved model on the held-out split, with the true label."""
+    """Keyed predictions of the trained model on the held-out split, with the true label."""
     return holdout(Inputs(spark, source_dir), "holdout_predictions")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingspan.operators import sensor_files as S
+from wingspan.operators import sensor_sketches as K
 from wingspan.operators import sensor_stats as T
 from wingspan.plans.common import Inputs, write_table
 from wingspan.sources import archive
@@ -114,6 +115,16 @@ def sensor_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.quantiles(Inputs(spark, source_dir).readings)
 
 
+def sensor_quantile_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store mergeable summaries of all readings and answer from them: medians and 95th percentiles by day, week and route.
+
+    The stored sketches outlive the raw files. ``wingspan.operators.sensor_sketches`` merges them to larger groups.
+    """
+    inp = Inputs(spark, source_dir)
+    store = write_table(K.summaries(K.file_sketches(inp.files)), inp.out("sensor_quantile_store", "sketches"))
+    return K.quantiles(store, p50=0.5, p95=0.95)
+
+
 def sensor_daily_mean_by_reading_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pooled daily mean keyed by each reading's own timestamp date instead of the file name's."""
     return T.by_reading_date(Inputs(spark, source_dir).readings)

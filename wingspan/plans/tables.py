@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wingspan.operators import event_risk as R
 from wingspan.operators import labels as L
 from wingspan.operators import maintenance as M
 from wingspan.operators import utilization as U
 from wingspan.plans.common import Inputs, write_table
+from wingspan.plans.sensors import sensor_means_history
+
+
+def event_risk_by_subsystem(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that an unscheduled event of each subsystem starts within any number of days.
+
+    Days whose outcome is still open at the end of the log are not taken for event-free ones.
+    """
+    inp = Inputs(spark, source_dir)
+    last_day = inp.events.agg(F.max(F.to_date("starttime"))).first()[0]
+    return R.survival(inp.util.select(F.col("aircraftid").alias("aircraft_id"), F.col("timeid").alias("flight_date")).distinct(),
+                      M.unscheduled(inp.events, inp.params), last_day)
+
+
+def sensor_profile_around_events(spark: SparkSession, source_dir: str, days_before: int = 30, days_after: int = 7) -> DataFrame:
+    """Whether and how early sensor values announce an event: daily means around events against the aircraft's normal level."""
+    inp = Inputs(spark, source_dir)
+    means = sensor_means_history(spark, source_dir).select("aircraft_id", "flight_date", "sensor_avg")
+    return R.sensor_profile(means, inp.qualifying.select("aircraft_id", "event_date").distinct(), days_before, days_after)
 
 
 def utilization_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,16 +78,20 @@ class LabelState:
         self.spark = spark
         self.util_days = util_days
         self.params = params
+        self.dir = state_dir
+        self.ready_path = state.table_dir(state_dir, "ready/_SUCCESS")
         self.labels_path = state.table_dir(state_dir, "labels")
         self.events_path = state.table_dir(state_dir, "qualifying")
 
     def initialise(self) -> None:
         """Label every utilized day 0 before any event is seen (first run only)."""
-        if state.exists(self.spark, self.labels_path):
+        if state.exists(self.spark, self.ready_path):
             return
         zero = self.util_days.select("aircraft_id", F.lit(0).alias("label"), "flight_date")
         days = self.util_days.select("flight_date").distinct()
         state.overwrite_days(zero, self.labels_path, "flight_date", days)
+        # Written last: a run that stopped before has merged no event yet, so the next one starts over.
+        days.limit(0).write.mode("overwrite").parquet(state.table_dir(self.dir, "ready"))
 
     def merge(self, batch: DataFrame) -> None:
         """Store the batch's qualifying events and relabel the days they reach."""
