@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +32,8 @@ from wingspan.llm.frames import stored
 from wingspan.llm.perfect_hash import PerfectHash
 
 CHARS_AT_ONCE = 1_000_000
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 200_000
+PAIRS_HELD = 1_000_000
 SLOTS_A_PIECE = 65_536
 VECTORS_AT_ONCE = 16
 # How byte-level vocabularies cut a text before they merge bytes.
@@ -66,8 +67,14 @@ class ByteLevel:
         for token, id in ranks.items():
             self.bytes[id] = token
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.patient = Tokenizer.from_file(path)  # slower, but takes any run of white space
-        self.patient.encode_special_tokens = True
+        self.path = path
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """A slower encoder that takes any run of white space."""
+        found = Tokenizer.from_file(self.path)
+        found.encode_special_tokens = True
+        return found
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.patient.encode(t, add_special_tokens=False).ids if len(t) > LONG_GAP and GAP.search(t)
@@ -171,7 +178,7 @@ def different_pairs(tokens: DataFrame, paths: tuple[str, str]) -> DataFrame:
         seen = np.empty(0, np.int64)
         for _, links in linked(batches, paths):
             seen = np.union1d(seen, links.pair)
-            if len(seen) > TOKENS_AT_ONCE:
+            if len(seen) > PAIRS_HELD:
                 yield pd.DataFrame({"pair": seen})
                 seen = np.empty(0, np.int64)
         yield pd.DataFrame({"pair": seen})
