@@ -124,10 +124,13 @@ def meetings(sets: DataFrame, max_rows: int) -> DataFrame:
 
     Keys with more than ``max_rows`` documents are cut into blocks; each pair
     of blocks is a place of its own, where only documents of different
-    ``block`` are compared unless both blocks are the same one.
+    ``block`` are compared unless both blocks are the same one. Near copies
+    share many keys. Keys that the very same documents share count once.
     """
-    counted = sets.select("id", F.explode("keys").alias("key")).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    same_key, members = Window.partitionBy("key"), [F.bit_xor(F.xxhash64(F.lit(i), "id")) for i in (1, 2)]
+    counted = sets.select("id", F.explode("keys").alias("key")).select(
+        "id", F.count(F.lit(1)).over(same_key).alias("n"), *[m.over(same_key).alias(f"m{i}") for i, m in enumerate(members)])
+    counted = counted.where("n > 1").select("id", "n", F.xxhash64("n", "m0", "m1").alias("key")).distinct()
     blocks = F.ceil(F.col("n") / max_rows).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     return (counted.select("id", "key", own.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -207,11 +210,13 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
     without an id get the component of their equals, or none. Other columns are
     not read. N-grams are told apart by 64-bit hashes.
     """
-    all_docs = stored(sketched(docs, id, text, n, percent), "sketches")
-    firsts = stored(all_docs.where("id is not null and n_grams > 0").groupBy("content").agg(F.min("id").alias("first")), "firsts")
-    distinct = all_docs.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    distinct = stored(distinct.select("id", "n_grams", "keys", "short"), "distinct")
-    met = stored(meetings(distinct, max_rows), "meetings")
+    all_docs = stored(sketched(docs, id, text, n, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    firsts = stored(all_docs.where("id is not null and n_grams > 0").groupBy("content").agg(
+        F.min(F.struct("id", "row")).alias("first")).select("content", F.col("first.id").alias("first"), "first.row"), "firsts")
+    chosen = stored(firsts.groupBy("first").agg(F.min("row").alias("row")).select("row"), "chosen")
+    distinct = all_docs.join(chosen, "row", "left_semi")
+    met = stored(meetings(distinct.select("id", "keys"), max_rows), "meetings")
+    distinct = stored(distinct.select("id", "n_grams", "short"), "distinct")
 
     @F.pandas_udf("array<long>")
     def grams(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -220,12 +225,12 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
             yield pd.Series([ngram_set(t, n, hashes).view(np.int64) for t in batch])
 
     groups = distinct.select("id", F.col("id").alias("group"))
+    rows = met.join(distinct, "id").withColumn("group", F.col("id"))
     sets, links, nearest = None, None, True
     while True:
-        rows = met.join(distinct.select("id", "n_grams", "short"), "id").join(groups, "id")
         pairs = stored(near_pairs(rows, percent, nearest), "pairs")
-        if sets is None:  # whoever is near anyone now is in these pairs, so later rounds need no other sets
-            wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if sets is None:  # whoever is near anyone is in these pairs, so nothing else is needed from here on
+            wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
             sets = stored(docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
                           .join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", grams("text").alias("grams")), "sets")
         new = stored(verified(pairs, sets, percent), "links")
@@ -235,6 +240,9 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
             roots = components(links)
             groups = stored(distinct.select("id").join(roots, "id", "left").select(
                 "id", F.coalesce("root", "id").alias("group")), "groups")
+        placed = met.join(wanted, "id", "left_semi").join(groups, "id")
+        sides = placed.groupBy("place").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        rows = placed.join(sides.where("least < most").select("place"), "place", "left_semi").join(distinct, "id")
         if not nearest:
             break
         nearest = joined
