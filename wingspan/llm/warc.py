@@ -137,8 +137,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
                         rows = []
             yield pd.DataFrame(rows, columns=names)
 
-    # One archive a task, as far as there are tasks: each is a sequential read.
-    return archives.repartition("archive").mapInPandas(rewrite, INDEX)
+    return archives.repartition(max(1, archives.count())).mapInPandas(rewrite, INDEX)  # each archive is a sequential read
 
 
 def page_id(urn: str | None) -> str | None:
@@ -173,7 +172,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if file is not None:
             file.close()
 
-    return index.repartition("archive").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD)
+    archives = max(1, index.select("archive").distinct().count())
+    return index.repartition(archives, "archive").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str, id: str, url: str, html: str, min_revisit_bytes: int = 0) -> DataFrame:
