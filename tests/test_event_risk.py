@@ -1,14 +1,17 @@
-"""Sketched quantiles, episodes and survival on small made-up tables."""
+"""Sketched quantiles, episodes, survival and labels on small made-up tables."""
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import D, TS, csv, files_df, sorted_rows
+from tests.helpers import D, TS, csv, events_df, files_df, sorted_rows
 from wingspan.operators import event_risk as R
 from wingspan.operators import labels as L
+from wingspan.operators import maintenance as M
 from wingspan.operators import sampling
 from wingspan.operators import sensor_sketches as K
 from wingspan.operators.sensor_files import readings
+from wingspan.streaming import tables as ST
 
 
 def flight(day, aircraft, route, values):
@@ -69,3 +72,25 @@ def test_open_waits_count_as_at_risk_until_the_end_of_the_log(spark):
     # Waits: 4, 3 and 0 days that end in an event, 1 and 2 days that stay open on the 10th.
     assert sorted_rows(R.survival(days, events, "2024-01-10"), "days") == [
         ("s", 0, 5, 1, 0.8), ("s", 3, 2, 1, 0.4), ("s", 4, 1, 1, 0.0)]
+
+
+def test_a_late_report_without_a_kind_does_not_qualify(spark):
+    events = events_df(spark, [(1, "QZ-KTR", "3453", TS(2024, 1, 1), None, TS(2024, 1, 9)), (2, "QZ-KTR", None, TS(2024, 1, 1), "Delay", TS(2024, 1, 9)),
+                               (3, "QZ-KTR", "3453", TS(2024, 1, 1), "Delay", TS(2024, 1, 9))])
+    assert sorted_rows(M.late_reports(events).select("maintenanceid", "qualifying"), "maintenanceid") == [(1, False), (2, False), (3, True)]
+
+
+def test_first_labels_are_written_again_after_a_stop(spark, scratch, monkeypatch):
+    days = spark.createDataFrame([("A", D(2024, 1, 1)), ("A", D(2024, 1, 2))], "aircraft_id string, flight_date date")
+    labels, write = ST.LabelState(spark, days, scratch), ST.state.overwrite_days
+
+    def stop_midway(df, path, column, touched):
+        first = F.col(column) == D(2024, 1, 1)
+        write(df.where(first), path, column, touched.where(first))
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patched:
+        patched.setattr(ST.state, "overwrite_days", stop_midway)
+        with pytest.raises(RuntimeError):
+            labels.initialise()
+    labels.initialise()
+    assert sorted_rows(labels.labels(), "flight_date") == [("A", D(2024, 1, 1), 0), ("A", D(2024, 1, 2), 0)]
