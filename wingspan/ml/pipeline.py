@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,26 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def calibrated(model: PipelineModel, held_back: DataFrame) -> PipelineModel:
+    """``model`` with one more stage, which maps the tree's score to the chance of label 1.
+
+    The map is a rising step-like function fitted on ``held_back``, labelled
+    rows that the tree was not trained on; without such rows it cannot be fitted.
+    """
+    if held_back.isEmpty():
+        raise ValueError("no rows were held back; cannot calibrate")
+    rising = IsotonicRegression(featuresCol="probability", featureIndex=positive_index(model), labelCol="label",
+                                predictionCol="calibrated")
+    return PipelineModel(stages=[*model.stages, rising.fit(model.transform(held_back))])
+
+
+def probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the tree's ``score`` of label 1 and its calibrated ``probability``."""
+    scored = model.transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[positive_index(model)].alias("score"),
+                         F.col("calibrated").alias("probability"))
+
+
 def metrics(predictions: DataFrame) -> DataFrame:
     """One row of test metrics from ``label`` and ``prediction`` (1 is positive).
 
