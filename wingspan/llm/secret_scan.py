@@ -37,7 +37,36 @@ PART = rf"[_-]*+{NAME}(?:[_-]++{NAME})*+[_-]*+"
 # paths, the plain alphabet, and whatever says that it is an example.
 ALLOWED = (r"^[^0-9]*$|^[0-9_/+-]*$|(?i:abcdefghij|0123456789|example|sample|placeholder|xxxxxx)"
            rf"|^(?=/|.*/.*/)/*+{PART}(?:/++{PART})*+/*+$")
-PLACE = "array<struct<start:long,rank:int,kind:string,end:long,found:string>>"
+PLACE = "struct<start:long,rank:int,kind:string,end:long,found:string>"
+RUN = 256
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, first: Column, step, kind: str) -> Column:
+    """What ``step`` gives for each item in turn, starting from the long ``first``.
+
+    ``step`` maps the state and an item to the next state and a value of type
+    ``kind``. Appending copies an array, so values gather in short runs first,
+    and the time stays in line with the number of items.
+    """
+    none, state = F.array().cast(f"array<{kind}>"), lambda at, out: F.struct(at.cast("long").alias("at"), out.alias("out"))
+
+    def add(s: Column, item: Column) -> Column:
+        after, value = step(s["at"], item)
+        return state(after, F.array_append(s["out"], value))
+
+    def scan(all_items: Column) -> Column:
+        add_run = lambda s, i: F.aggregate(F.slice(all_items, i * RUN + 1, F.lit(RUN)), state(s["at"], none), add,
+                                           lambda r: state(r["at"], F.array_append(s["out"], r["out"])))
+        last = F.floor((F.size(all_items) - 1) / RUN).cast("int")
+        return F.when(F.size(all_items) == 0, none).otherwise(F.flatten(F.aggregate(
+            F.sequence(F.lit(0), last), state(first, F.array().cast(f"array<array<{kind}>>")), add_run, lambda s: s["out"])))
+
+    return bound(items, scan)
 
 
 def places(text: Column, kind: str, rank: int, pattern: str) -> Column:
@@ -47,18 +76,40 @@ def places(text: Column, kind: str, rank: int, pattern: str) -> Column:
     text, so a running sum of their lengths gives each place.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(PLACE).alias("out"))
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
+    def add(at: Column, part: Column) -> tuple[Column, Column]:
+        begin = at + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["found"]), F.lit(0))
-        place = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                         part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], place).alias("out"))
+        return end, F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
+                             part["found"].alias("found"))
 
     # The part after the last match has no match of its own.
-    all_places = F.filter(F.aggregate(parts, start, add, lambda s: s["out"]), lambda p: p["found"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(pattern)), all_places).otherwise(F.array().cast(PLACE))
+    all_places = F.filter(running(parts, F.lit(0), add, PLACE), lambda p: p["found"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), all_places).otherwise(F.array().cast(f"array<{PLACE}>"))
+
+
+def apart(candidates: Column, known: Column) -> Column:
+    """The ``candidates`` that overlap no ``known`` place.
+
+    All are sorted by their start. On the way up each candidate is compared
+    with the furthest end of a known place so far, and what is left is
+    compared on the way down with the start of the next known place.
+    """
+    item = lambda p, new: F.struct(p["start"].alias("start"), F.lit(new).alias("new"), p.alias("place"))
+    mixed = F.array_sort(F.concat(F.transform(known, lambda p: item(p, 0)), F.transform(candidates, lambda p: item(p, 1))))
+
+    def up(end: Column, x: Column) -> tuple[Column, Column]:
+        return (F.when(x["new"] == 0, F.greatest(end, x["place"]["end"])).otherwise(end),
+                F.when((x["new"] == 0) | (end <= x["start"]), x))
+
+    def down(start: Column, x: Column) -> tuple[Column, Column]:
+        return (F.when(x["new"] == 0, x["start"]).otherwise(start),
+                F.when((x["new"] == 1) & (x["place"]["end"] <= start), x["place"]))
+
+    there = lambda found: F.filter(found, lambda x: x.isNotNull())
+    left = there(running(mixed, F.lit(0), up, f"struct<start:long,new:int,place:{PLACE}>"))
+    free = F.reverse(there(running(F.reverse(left), F.lit(2 ** 62), down, PLACE)))
+    return F.when((F.size(known) == 0) | (F.size(candidates) == 0), candidates).otherwise(free)
 
 
 def form_places(text: Column, kind: str, rank: int) -> Column:
@@ -92,10 +143,9 @@ def best_entropy(found: Column, window: int = WINDOW) -> Column:
 def random_places(text: Column, known: Column, kind: str, rank: int) -> Column:
     """Candidates of one character class that are random enough, not allowed and not within ``known`` places."""
     pattern, least = CLASSES[kind]
-    return F.filter(places(text, kind, rank, pattern), lambda p: (
-        ~F.regexp_like(p["found"], F.lit(ALLOWED))
-        & ~F.exists(known, lambda k: (k["start"] < p["end"]) & (p["start"] < k["end"]))
-        & (best_entropy(p["found"]) >= least)))
+    candidates = F.filter(places(text, kind, rank, pattern), lambda p: ~F.regexp_like(p["found"], F.lit(ALLOWED)))
+    free = bound(candidates, lambda c: bound(known, lambda k: apart(c, k)))
+    return F.filter(free, lambda p: best_entropy(p["found"]) >= least)
 
 
 def listed(found: Column) -> Column:
