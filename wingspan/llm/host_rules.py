@@ -75,15 +75,20 @@ def default_rules(c) -> dict[str, Column]:
     }
 
 
-def beta_prior(mean: float | None, variance: float | None) -> tuple[float, float]:
-    """The beta distribution with this mean and variance, holding at least one document's weight.
-
-    Without variance between hosts all rates are taken as equal, which a very
-    heavy prior expresses.
+def beta_prior(docs: int, failed: int, squares: float, hosts: int, docs_squared: int) -> tuple[float, float]:
+    """The beta distribution that host failure rates come from, by the method of moments.
+
+    ``squares`` sums failures squared over documents, ``docs_squared`` the
+    squared documents of all hosts. Rates of small hosts differ by chance
+    alone, so that much is taken off their spread first. If nothing is left,
+    all rates count as equal, which a very heavy prior expresses. A prior
+    weighs at least as much as one document.
     """
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    weight = mean * (1 - mean) / variance - 1 if variance else 1e6
-    weight = min(max(weight, 1.0), 1e6)
+    mean = min(max(failed / docs if docs else 0.0, 1e-6), 1 - 1e-6)
+    chance = mean * (1 - mean)
+    free = docs - docs_squared / docs - (hosts - 1) if docs else 0.0
+    shared = (squares - docs * mean ** 2 - (hosts - 1) * chance) / (chance * free) if free > 0 else 0.0
+    weight = min(max(1 / shared - 1, 1.0), 1e6) if shared > 0 else 1e6
     return mean * weight, (1 - mean) * weight
 
 
@@ -91,10 +96,11 @@ def host_verdicts(failures: DataFrame, rules: list[str], max_rate: float) -> Dat
     """One row per host: documents, each rule's shrunk failure rate and ``host_kept``."""
     hosts = failures.groupBy("host").agg(
         F.count(F.lit(1)).alias("host_docs"), *[F.count_if(F.col(r)).alias(r) for r in rules])
-    rates = hosts.agg(*[f(F.col(r) / F.col("host_docs")).alias(f"{r}_{k}") for r in rules
-                        for k, f in (("mean", F.avg), ("var", F.var_pop))]).first()
+    docs = F.col("host_docs").cast("double")
+    sums = hosts.agg(F.sum("host_docs").alias("docs"), F.count(F.lit(1)).alias("hosts"), F.sum(docs * docs).alias("docs_squared"),
+                     *[F.sum(r).alias(r) for r in rules], *[F.sum(F.col(r) * F.col(r) / docs).alias(f"{r}_squares") for r in rules]).first()
     for r in rules:
-        a, b = beta_prior(rates[f"{r}_mean"], rates[f"{r}_var"])
+        a, b = beta_prior(sums["docs"] or 0, sums[r] or 0, sums[f"{r}_squares"] or 0.0, sums["hosts"], sums["docs_squared"] or 0)
         hosts = hosts.withColumn(r, (F.col(r) + a) / (F.col("host_docs") + a + b))
     return hosts.select("host", "host_docs", F.greatest(*rules, F.lit(0.0)).alias("host_rate"),
                         (F.greatest(*rules, F.lit(0.0)) <= max_rate).alias("host_kept"))
