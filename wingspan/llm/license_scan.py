@@ -5,15 +5,19 @@ document is hashed and joined with the pairs of the templates. A hit votes for
 the diagonal "word in the document minus word in the template": a notice that
 stands in the text unchanged puts all its votes on one diagonal, and a word
 added or left out moves the rest of them to a diagonal close by. Neighbouring
-diagonals are merged, and a merged span counts when its hits cover enough of the
-template.
+diagonals are merged. A merged span is then verified: it counts when enough of
+the template's word pairs stand in it in the template's order, without too many
+other words between them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -97,8 +101,42 @@ def word_grams(docs: DataFrame) -> DataFrame:
     return docs.select("id", "twin", "text").mapInArrow(scan, schema)
 
 
+def in_order(hits: list[tuple[int, int]]) -> int:
+    """The most (diagonal, at) hits that go forward both in the document and in the template."""
+    ends: list[int] = []  # the smallest last template place of a chain of each length
+    for _, at in sorted((diagonal + at, -at) for diagonal, at in hits):
+        i = bisect_left(ends, -at)
+        ends[i:i + 1] = [-at]
+    return len(ends)
+
+
+def verified(hits: list[tuple[int, int]], n_grams: int, cover: float, max_drift: int) -> list[tuple[int, int]]:
+    """The places of a template among the sorted ``hits`` of a merged span: first diagonal and pairs found in order.
+
+    Hits of one place lie on diagonals at most ``max_drift`` apart, so it holds at most that many words more or less.
+    """
+    out, seen, start, end = [], Counter(), 0, 0
+    while start < len(hits):
+        first = hits[start][0]
+        while end < len(hits) and hits[end][0] <= first + max_drift:
+            seen[hits[end][1]] += 1
+            end += 1
+        found = in_order(hits[start:end]) if len(seen) / n_grams >= cover else 0
+        if found / n_grams >= cover:
+            out.append((first, found))
+            seen.clear()
+            start = end
+        while start < end and hits[start][0] == first:
+            at = hits[start][1]
+            seen[at] -= 1
+            if not seen[at]:
+                del seen[at]
+            start += 1
+    return out
+
+
 def spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, max_shift: int = 3,
-          min_cover: float = 0.8) -> DataFrame:
+          max_drift: int = 6, min_cover: float = 0.8) -> DataFrame:
     """Every place of a template in ``docs`` (id, twin, text).
 
     Columns: ``id``, ``twin``, ``label``, ``exact``, ``first`` (the place's first
@@ -111,12 +149,21 @@ def spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     # Complete phrases stand on one diagonal. Of notices, diagonals up to max_shift apart are one span.
     in_order = Window.partitionBy("id", "twin", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > max_shift)
+    votes = F.transform("votes", lambda at: F.struct("diagonal", at.alias("at")))
     merged = (voted.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
               .groupBy("id", "twin", "template", "label", "exact", "n_grams", "span")
-              .agg(F.min("diagonal").alias("first"), F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("found")))
-    cover = F.col("found") / F.col("n_grams")
-    return merged.select("id", "twin", "label", "exact", F.greatest("first", F.lit(0)).alias("first"), cover.alias("cover")).where(
-        cover >= F.when(F.col("exact"), 1.0).otherwise(min_cover))
+              .agg(F.array_sort(F.flatten(F.collect_list(votes))).alias("hits"))
+              .withColumn("least", F.when(F.col("exact"), 1.0).otherwise(min_cover)))
+
+    @F.pandas_udf("array<struct<first:long,found:int>>")
+    def places(diagonals: pd.Series, ats: pd.Series, n_grams: pd.Series, least: pd.Series) -> pd.Series:
+        return pd.Series([[{"first": first, "found": found} for first, found in verified(list(zip(d.tolist(), a.tolist())), n, c, max_drift)]
+                          for d, a, n, c in zip(diagonals, ats, n_grams, least)], dtype=object)
+
+    enough = merged.where(F.size(F.array_distinct("hits.at")) / F.col("n_grams") >= F.col("least"))
+    found = enough.select("*", F.explode(places(F.col("hits.diagonal"), F.col("hits.at"), "n_grams", "least")).alias("place"))
+    return found.select("id", "twin", "label", "exact", F.greatest("place.first", F.lit(0)).alias("first"),
+                        (F.col("place.found") / F.col("n_grams")).alias("cover"))
 
 
 def joined_labels(labels: Column) -> Column:
