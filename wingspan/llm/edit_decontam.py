@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HIT = [T.StructField("item", T.StringType()), T.StructField("distance", T.IntegerType()),
-       T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
+       T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("item_length", T.IntegerType())]
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words. One of their characters says about
 # as much as three Latin letters.
 SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Edits are allowed in items of at least so many characters, and shorter ones must stand exactly.
 MIN_CHARS = 40
-# Items that say less than so many Latin letters, such as "yes" or "in the end", stand in clean documents too.
-MIN_EXACT = 16
+# Items that say less than so many Latin letters, such as "yes" or "in the end", stand in clean documents too. They
+# are reported with their length, but no document is dropped for them.
+MIN_LENGTH = 16
 LETTERS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
@@ -47,9 +48,9 @@ def bare(item: str) -> str:
     return item[held[0]:held[-1] + 1] if held else ""
 
 
-def says_enough(item: str) -> bool:
-    """Whether a document that holds exactly this plain text can be taken to hold the benchmark item."""
-    return len(item) + 2 * len(SPACELESS.findall(item)) >= MIN_EXACT
+def item_length(item: str) -> int:
+    """The characters of a plain text; those of scripts without spaces count three."""
+    return len(item) + 2 * len(SPACELESS.findall(item))
 
 
 def boundary(text: str, at: int) -> bool:
@@ -105,8 +106,8 @@ def automaton(items: list[tuple[str, str]], error_rate: float, min_chars: int =
 
 
 def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float, min_chars: int = MIN_CHARS
-            ) -> Iterator[tuple[str, int, int, int]]:
-    """For each item found in ``text`` its id, distance and place, the best place if there are several."""
+            ) -> Iterator[tuple[str, int, int, int, int]]:
+    """For each item found in ``text`` its id, distance, place and length, the best place if there are several."""
     windows: dict[int, list[list[int]]] = {}
     exact: dict[int, int] = {}
     for end, (length, places) in machine.iter(text):
@@ -116,7 +117,7 @@ def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float,
                 if k not in exact and boundary(text, end + 1 - length) and boundary(text, end + 1):
                     exact[k] = end + 1
                 continue
-            errors = budget(item, error_rate)
+            errors = budget(item, error_rate, min_chars)
             start = end + 1 - length - offset
             a, b = max(0, start - errors), min(len(text), start + len(item) + errors)
             known = windows.setdefault(k, [])
@@ -125,36 +126,24 @@ def matches(text: str, items: list[tuple[str, str]], machine, error_rate: float,
             else:
                 known.append([a, b])
     for k, end in exact.items():
-        yield items[k][0], 0, end - len(items[k][1]), end
+        yield items[k][0], 0, end - len(items[k][1]), end, item_length(items[k][1])
     for k, places in windows.items():
         id, item = items[k]
         best = None
         for a, b in places:
             distance, end = best_match(item, text[a:b])
-            if distance <= budget(item, error_rate) and (best is None or distance < best[0]):
+            if distance <= budget(item, error_rate, min_chars) and (best is None or distance < best[0]):
                 best = distance, a + end
             if distance == 0:
                 break
         if best:
-            yield id, best[0], max(0, best[1] - len(item)), best[1]
+            yield id, best[0], max(0, best[1] - len(item)), best[1], item_length(item)
 
 
-def searched(text: str, min_chars: int = MIN_CHARS) -> str | None:
-    """What is looked for of an item's text; None if it is too short even for an exact search."""
+def searched(text: str, min_chars: int = MIN_CHARS) -> str:
+    """What is looked for of an item's text; empty if it has no letters or digits."""
     item = plain(text)
-    if len(item) < min_chars:
-        item = bare(item)
-        return item if says_enough(item) else None
-    return item
-
-
-def too_short(benchmark: DataFrame, item_text: str, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The rows of ``benchmark`` that are not searched, because clean documents would hold them too. Null texts are among them."""
-    @F.pandas_udf("boolean")
-    def skipped(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: t is None or searched(t, min_chars) is None).astype(bool)
-
-    return benchmark.where(skipped(F.col(item_text)))
+    return item if len(item) >= min_chars else bare(item)
 
 
 def blocks(benchmark: DataFrame, item_id: str, item_text: str, min_chars: int, block_chars: int
@@ -178,17 +167,16 @@ def contamination(docs: DataFrame, id: str, text: str, benchmark: DataFrame, ite
                   error_rate: float = 0.05, min_chars: int = MIN_CHARS, block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
-    Columns: ``id``, ``item`` (the item's id as text), ``distance`` in edits, and
-    ``start`` and ``end`` of the place in the document's plain text. Up to
-    ``error_rate`` edits per character of the item are allowed. Items of fewer
-    than ``min_chars`` characters must stand exactly, between word boundaries.
-    Those under ``MIN_EXACT`` Latin letters, or a third as many Chinese or
-    Japanese characters, say too little to condemn a document and are left out;
-    ``too_short`` lists them. Null texts on either side are left out too. A
-    repeated row gives repeated results. A benchmark larger than ``block_chars`` is matched block by block,
-    each against all documents.
+    Columns: ``id``, ``item`` (the item's id as text), ``distance`` in edits,
+    ``start`` and ``end`` of the place in the document's plain text, and
+    ``item_length`` (characters; those of scripts without spaces count three).
+    Up to ``error_rate`` edits per character of the item are allowed. Items of
+    fewer than ``min_chars`` characters must stand exactly, between word
+    boundaries; very short ones stand in clean documents too, which their
+    length tells. Null texts and items without a letter or digit match
+    nothing. A repeated row gives repeated results. A benchmark larger than
+    ``block_chars`` is matched block by block, each against all documents.
     """
-    spark = docs.sparkSession
     keyed = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
     schema = T.StructType([keyed.schema["id"], *HIT])
 
@@ -198,18 +186,35 @@ def contamination(docs: DataFrame, id: str, text: str, benchmark: DataFrame, ite
             for batch in batches:
                 rows = [(i, *hit) for i, t in zip(batch["id"], batch["text"])
                         for hit in matches(plain(t.decode("utf-8", "replace")), items, machine, error_rate, min_chars)]
-                yield pd.DataFrame(rows, columns=["id", "item", "distance", "start", "end"])
+                yield pd.DataFrame(rows, columns=["id", *[f.name for f in HIT]])
         return find
 
     found = None
     for items in blocks(benchmark, item_id, item_text, min_chars, block_chars):
         part = keyed.mapInPandas(search(items), schema)
         found = part if found is None else found.unionByName(part)
-    return found if found is not None else spark.createDataFrame([], schema)
+    return found if found is not None else docs.sparkSession.createDataFrame([], schema)
 
 
 def decontaminated(docs: DataFrame, id: str, text: str, benchmark: DataFrame, item_id: str, item_text: str,
-                   **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    dirty = contamination(docs, id, text, benchmark, item_id, item_text, **options).select(F.col("id").alias("_dirty"))
-    return docs.join(dirty.distinct(), F.col(id) == F.col("_dirty"), "left_anti")
+                   error_rate: float = 0.05, min_chars: int = MIN_CHARS, block_chars: int = 4_000_000,
+                   min_length: int = MIN_LENGTH) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of at least ``min_length`` (see ``contamination``).
+
+    Each row is decided by its own text where it is read, so texts do not move
+    and null or repeated ids make no difference. Null texts hold no item.
+    """
+    def holds(items):
+        @F.pandas_udf("boolean")
+        def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            machine = automaton(items, error_rate, min_chars)
+            for batch in texts:
+                yield pd.Series([t is not None and any(True for _ in matches(
+                    plain(t.decode("utf-8", "replace")), items, machine, error_rate, min_chars)) for t in batch], dtype=bool)
+        return found
+
+    for items in blocks(benchmark, item_id, item_text, min_chars, block_chars):
+        telling = [(i, item) for i, item in items if item_length(item) >= min_length]
+        if telling:
+            docs = docs.where(~holds(telling)(F.col(text).cast("binary")))
+    return docs
