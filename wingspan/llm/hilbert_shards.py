@@ -1,6 +1,6 @@
 """Sharding along a Hilbert curve.
 
-Several numeric traits of a document are quantised to a grid, and the grid's
+Several traits of a document, numbers or texts, are quantised to a grid, and the grid's
 cells are numbered along a Hilbert curve, on which neighbours in number are
 neighbours in every trait. Cutting the sorted documents into equal runs gives
 shards that each span a small range of every trait, so a reader that filters
@@ -11,32 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wingspan.llm.frames import running_total
 
 
-def text_rank(column: Column) -> Column:
-    """The first seven bytes of a text as a number that sorts like the text."""
-    return F.conv(F.rpad(F.substring(F.hex(column.cast("binary")), 1, 14), 14, "0"), 16, 10).cast("long")
-
-
 def bound(value: Column, use) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def text_edges(df: DataFrame, value: Column, cells: int) -> list[str]:
+    """The texts at which another ``cells``-th of the rows ends, found by sorting the distinct texts with their counts."""
+    counts = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_total(counts, ["value"], "n", "up_to", "values")
+    total = ranked.agg(F.max("up_to")).first()[0]
+    ended = lambda rows: F.floor(rows * cells / F.lit(total))
+    return [r["value"] for r in ranked.where(ended(F.col("up_to")) > ended(F.col("up_to") - F.col("n"))).select("value").collect()] if total else []
+
+
 def quantised(values: list[Column], df: DataFrame, bits: int) -> list[Column]:
     """Each value's cell from 0 to ``2 ** bits - 1``, with about as many rows in each; null counts as lowest.
 
-    The cells' edges, fewer than ``2 ** bits`` numbers for each value, are the only data brought to the driver.
+    Values are numbers or texts, which are compared whole. The cells' edges, at
+    most ``2 ** bits`` for each value, are the only data brought to the driver.
     """
+    kinds = [df.select(v).schema[0].dataType for v in values]
+    texts = [isinstance(k, T.StringType) for k in kinds]
     shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    found = df.agg(*[F.percentile_approx(v, shares, 10_000).alias(f"e{i}") for i, v in enumerate(values)]).first()
+    numbers = [F.percentile_approx(v, shares, 10_000) for v, text in zip(values, texts) if not text]
+    found = iter(df.agg(*[n.alias(f"e{i}") for i, n in enumerate(numbers)]).first() if numbers else ())
     out = []
-    for value, edges in zip(values, found):
-        distinct = sorted(set(edges or []))
-        steps = F.array(*[F.lit(x) for x in distinct]) if distinct else F.array().cast("array<double>")
-        out.append(bound(value, lambda v: F.when(v.isNull(), 0).otherwise(F.size(F.filter(steps, lambda e: e < v)))))
+    for value, kind, text in zip(values, kinds, texts):
+        edges = text_edges(df, value, 2 ** bits) if text else next(found)
+        steps = F.array(*[F.lit(x) for x in sorted(set(edges or []))]).cast(T.ArrayType(kind))
+        out.append(bound(value, lambda v: F.when(v.isNull(), 0).otherwise(
+            F.least(F.size(F.filter(steps, lambda e: e < v)), F.lit(2 ** bits - 1)))))
     return out
 
 

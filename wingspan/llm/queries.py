@@ -55,7 +55,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_traits() -> list:
     """What shards are laid out by: source, language and length."""
-    return [hilbert_shards.text_rank(F.col("source")), hilbert_shards.text_rank(F.col("lang")), F.length("text").cast("long")]
+    return [F.col("source"), F.col("lang"), F.length("text").cast("long")]
 
 
 def curve_shards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the number of edits."""
     found = edit_decontam.contamination(table(spark, source_dir, "documents"), "doc_id", "text",
                                         table(spark, source_dir, "benchmark"), "item_id", "text")
-    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "distance", "start", "end")
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "distance", "start", "end", "item_length")
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
