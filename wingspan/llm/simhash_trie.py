@@ -184,6 +184,16 @@ def links(dealt: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition("node").sortWithinPartitions("node").mapInPandas(follow, "a long, b long")
 
 
+def leaf_roots(leaves: DataFrame, max_bits: int, max_leaves: int) -> DataFrame:
+    """``leaf`` and ``root``, the smallest leaf it is linked with, for all linked leaves (fingerprint, leaf)."""
+    block, code = BITS // (max_bits + 1), F.col("fingerprint")
+    turns = leaves.select(F.col("leaf").alias("id"), F.explode(F.array(*[F.struct(
+        F.lit(i).alias("turn"), (F.shiftleft(code, i * block).bitwiseOR(F.shiftrightunsigned(code, BITS - i * block))
+                                 if i else code).alias("code")) for i in range(max_bits + 1)])).alias("t")).select("id", "t.*")
+    found = links(node_pairs(stored(turns, "leaves"), block, max_bits, max_leaves), max_bits)
+    return components(found).withColumnRenamed("id", "leaf")
+
+
 def near_duplicates(docs: DataFrame, id: str, text: str, shingle: int = 3, max_bits: int = 3, seed: int = 42,
                     max_leaves: int = 20_000) -> DataFrame:
     """One row per document: ``id``, ``fingerprint`` and ``component``, the smallest id it is linked with.
@@ -196,18 +206,27 @@ def near_duplicates(docs: DataFrame, id: str, text: str, shingle: int = 3, max_b
     prints = stored(docs.select(F.col(id).cast("long").alias("id"), fingerprint(F.col(text), shingle, seed)
                                 .alias("fingerprint")), "fingerprints")
     leaves = prints.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("leaf"))
-    block, code = BITS // (max_bits + 1), F.col("fingerprint")
-    turns = leaves.select(F.col("leaf").alias("id"), F.explode(F.array(*[F.struct(
-        F.lit(i).alias("turn"), (F.shiftleft(code, i * block).bitwiseOR(F.shiftrightunsigned(code, BITS - i * block))
-                                 if i else code).alias("code")) for i in range(max_bits + 1)])).alias("t")).select("id", "t.*")
-    found = links(node_pairs(stored(turns, "leaves"), block, max_bits, max_leaves), max_bits)
-    roots = components(found).withColumnRenamed("id", "leaf")
+    roots = leaf_roots(leaves, max_bits, max_leaves)
     known = leaves.join(roots, "leaf", "left").select("fingerprint", F.coalesce("root", "leaf").alias("component"))
     return prints.join(known, "fingerprint", "left").select("id", "fingerprint", "component")
 
 
-def one_of_each(docs: DataFrame, id: str, text: str, **options) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each component; of rows that repeat an id, one stays."""
-    found = near_duplicates(docs, id, text, **options)
-    kept = found.where(F.col("id") == F.col("component")).select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(id).cast("long") == F.col("_kept")).drop("_kept").dropDuplicates([id])
+def one_of_each(docs: DataFrame, id: str, text: str, shingle: int = 3, max_bits: int = 3, seed: int = 42,
+                max_leaves: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` with one of each group of near duplicates (see ``near_duplicates``), that with the smallest id.
+
+    A row without an id stays if no row of its group has one. Rows may repeat
+    an id: each is judged by its own text, and of rows equal in id and text
+    that stay, one does.
+    """
+    number = F.col(id).cast("long")
+    key = F.struct(F.coalesce(number, F.lit(0).cast("long")).alias("number"),
+                   F.xxhash64(number.isNull(), F.col(text)).alias("twin")).alias("key")
+    prints = stored(docs.select(number.isNull().alias("unnamed"), key, fingerprint(F.col(text), shingle, seed).alias("fingerprint")),
+                    "fingerprints")
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("unnamed", "key")).alias("first"))
+    roots = leaf_roots(firsts.select("fingerprint", F.col("fingerprint").alias("leaf")), max_bits, max_leaves)
+    kept = (firsts.join(roots, F.col("fingerprint") == F.col("leaf"), "left").groupBy(F.coalesce("root", "fingerprint"))
+            .agg(F.min("first").alias("first")).select("first.key.*"))
+    rows = docs.select(F.struct("*").alias("row"), key).select("row", "key.*")
+    return rows.join(kept, ["number", "twin"]).dropDuplicates(["number", "twin"]).select("row.*")
