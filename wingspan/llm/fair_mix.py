@@ -51,10 +51,10 @@ def plan(docs: DataFrame, id: str, text: str, source: str, weights=cyclic_weight
     number of words to take, by default as many as there are.
     """
     spark = docs.sparkSession
-    sized = docs.select("*", F.struct(
+    sized = docs.select(F.struct("*").alias("row"), F.struct(
         F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("draw")).alias("_mix"))
-    small = sized.select("_mix.*")
+        F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("draw")).alias("mix"))
+    small = sized.select("mix.*")
     sizes = {r["source"]: r["n"] for r in small.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     budget = sum(sizes.values()) if budget is None else budget
     target = targets(sizes, weights(list(sizes)), budget, max_passes)
@@ -83,7 +83,7 @@ def plan(docs: DataFrame, id: str, text: str, source: str, weights=cyclic_weight
 def by_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Join the source table, which has one row per source, null included."""
     right = sources.withColumnRenamed("source", "_source")
-    return docs.join(F.broadcast(right), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return docs.join(right, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def mix(docs: DataFrame, id: str, text: str, source: str, **options) -> DataFrame:
@@ -95,7 +95,7 @@ def mix(docs: DataFrame, id: str, text: str, source: str, **options) -> DataFram
     ids, the texts and ``seed`` alone, so reruns agree.
     """
     sized, sources = plan(docs, id, text, source, **options)
-    rows = sized.select(F.col(id).alias("id"), "_mix.*")
+    rows = sized.select(F.col("row")[id].alias("id"), "mix.*")
     return by_source(rows, sources).select("id", "source", "size", "source_size", "target", copies())
 
 
@@ -107,10 +107,5 @@ def copies():
 def mixed(docs: DataFrame, id: str, text: str, source: str, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
     sized, sources = plan(docs, id, text, source, **options)
-    cuts = F.broadcast(sources.select(F.struct("source", "turns", "last_draw").alias("_cut")))
-    repeated = (sized.join(cuts, F.col("_mix.source").eqNullSafe(F.col("_cut.source")))
-                .withColumn("_copies", F.col("_cut.turns") + F.coalesce(
-                    (F.col("_mix.draw") <= F.col("_cut.last_draw")).cast("int"), F.lit(0))))
-    return (repeated.where(F.col("_copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    repeated = by_source(sized.select("row", "mix.*"), sources).withColumn("copies", copies()).where(F.col("copies") > 0)
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -203,6 +203,11 @@ def identify(text: Column, network: Network | None) -> Column:
 
 
 def with_known_language(docs: DataFrame, text: str, network: Network | None, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised with at least ``min_score``."""
-    found = docs.withColumn("_found", identify(F.col(text), network))
-    return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.score") >= min_score)).drop("_found")
+    """The rows of ``docs`` whose language is recognised with at least ``min_score``.
+
+    Without a network, because no row had a language to learn from, none can be told apart and all rows stay.
+    """
+    if network is None:
+        return docs
+    found = docs.select(F.struct("*").alias("row"), identify(F.col(text), network).alias("found"))
+    return found.where((F.col("found.language") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
