@@ -1,4 +1,5 @@
 """Source mixing and Hilbert-curve sharding."""
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def test_curve_visits_every_cell_by_single_steps(spark):
 
 def test_shards_hold_equal_counts_and_gapless_slots(spark):
     docs = spark.createDataFrame(rows(103) + rows(4), SCHEMA)  # four rows are repeated
-    traits = [hilbert_shards.text_rank(F.col("source")), F.length("text").cast("long")]
+    traits = [F.col("source"), F.length("text").cast("long")]
     found = hilbert_shards.shards(docs, "doc_id", traits, 10).collect()
     counts = Counter(r["shard"] for r in found)
     assert len(found) == 107 and set(counts) == set(range(10)) and max(counts.values()) - min(counts.values()) <= 1
@@ -34,6 +35,24 @@ def test_shards_hold_equal_counts_and_gapless_slots(spark):
     assert all(r["shard"] == by_id[r["doc_id"]] for r in placed.collect() if r["doc_id"] >= 4)
 
 
+def test_texts_are_ranked_whole(spark):
+    rng = random.Random(4)
+    sources = [f"https://www.example.org/{i:02d}" for i in range(40)] + [None]
+    values = [sources[int(rng.random() ** 2 * 41)] for _ in range(2000)]
+    docs = spark.createDataFrame([(v,) for v in values], "source string")
+    cell, = hilbert_shards.quantised([F.col("source")], docs, 3)
+    found = {r["source"]: r["cell"] for r in docs.select("source", cell.alias("cell")).distinct().collect()}
+    known = sorted(v for v in values if v)
+    edges = {known[-(-len(known) * i // 8) - 1] for i in range(1, 8)}
+    assert found == {v: sum(e < v for e in edges) if v else 0 for v in set(values)}
+
+
+def test_rows_keep_columns_named_like_helpers(spark):
+    docs = spark.createDataFrame(rows(60), SCHEMA).toDF("doc_id", "text", "copies", "source", "mix", "row")
+    found = fair_mix.mixed(docs, "doc_id", "text", "source")
+    assert found.columns == docs.columns and found.subtract(docs).isEmpty() and not found.isEmpty()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert hilbert_shards.shards(docs, "doc_id", [F.length("text")], 4).count() == 0

@@ -64,6 +64,17 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_keeps_them(spark):
     assert ("bad", False) in kept and all(ok for host, ok in kept if host != "bad")
 
 
+def test_two_bad_documents_do_not_condemn_a_small_host(spark):
+    good = prose(60)  # every host fails about one time in ten, so all differences are chance
+    rows = [(i, "short" if i % 10 == 0 else good, f"host{i // (1 + i % 2)}") for i in range(2000)]
+    rows += [(3000 + i, "short" if i else good, "unlucky") for i in range(3)]
+    rows += [(4000 + i, "short" if i % 10 else good, "bad") for i in range(300)]
+    judge = lambda some: {r["host"]: r["host_kept"] for r in host_rules.judge(
+        spark.createDataFrame(some, "i long, t string, h string"), "i", "t", "h").collect()}
+    assert all(judge(rows[:-300]).values())
+    assert not judge(rows)["bad"]
+
+
 def test_repeated_bytes(spark, docs, nothing):
     rows = docs.unionByName(docs.where("doc_id in (6, 12)"))  # a repeated row is not a copy of itself
     found = repeated_bytes.without_repeats(rows, "doc_id", "text").select(
@@ -86,6 +97,14 @@ def test_near_duplicates(docs, nothing):
     assert simhash_trie.near_duplicates(nothing, "doc_id", "text").count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_their_text(spark):
+    a, b, c = prose(80), prose(80), prose(80)
+    rows = [(None, a, 1), (None, b, 2), (None, b, 2), (7, a, 3), (7, c, 4), (7, c, 4), (9, c, 5), (0, prose(80), 6)]
+    docs = spark.createDataFrame(rows, "i long, t string, key int")
+    kept = simhash_trie.one_of_each(docs, "i", "t")
+    assert kept.columns == docs.columns and sorted(r["key"] for r in kept.collect()) == [2, 3, 4, 6]
+
+
 def test_tries_link_what_all_pairs_would():
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 20, np.uint64)
@@ -106,8 +125,12 @@ def test_licenses(docs, nothing):
 def test_a_notice_with_a_changed_word_is_found(spark):
     notice = list(license_scan.NOTICES)[0]
     changed = notice.replace("free of charge", "free of any charge")
-    found = license_scan.scan(spark.createDataFrame([(1, f"see: {changed}."), (2, notice[:60])], "i long, t string"), "i", "t")
-    assert {r["id"]: r["labels"] for r in found.collect()} == {1: "mit-text", 2: ""}
+    words = notice.replace(",", "").split()
+    spread = " ".join(f"{a} {b} zz zz" for a, b in zip(words, words[1:]))  # all pairs, but no notice
+    backwards = " ".join(f"{a} {b}" for a, b in reversed(list(zip(words, words[1:]))))
+    texts = [f"see: {changed}.", notice[:60], spread, backwards, f"{spread} {changed} {spread}", notice.replace("obtaining", "getting")]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts, 1)), "i long, t string"), "i", "t")
+    assert {r["id"]: r["labels"] for r in found.collect()} == {1: "mit-text", 2: "", 3: "", 4: "", 5: "mit-text", 6: "mit-text"}
 
 
 def test_secrets(docs, nothing):
@@ -121,6 +144,22 @@ def test_secrets(docs, nothing):
     assert secret_scan.scan(nothing, "doc_id", "text").count() == 0
 
 
+def test_secrets_of_a_text_with_very_many(spark):
+    # Checksums and tokens are made up for the test, and more than one run of places long.
+    rng, parts = random.Random(2), []
+    for i in range(1500):
+        parts.append(rng.choice(["token=", "secret: ", "", "é "]) + "".join(rng.choices("0123456789abcdef", k=rng.randint(5, 40))))
+        parts.append("Zx9Qw8Er7Ty6Ui5Op4As3Df2Gh1" if i % 3 else "_")
+    text = " ".join(parts)
+    row = secret_scan.scan(spark.createDataFrame([(1, text)], "i long, t string"), "i", "t").first()
+    count = lambda kind: sum(p["kind"] == kind for p in row["forms"])
+    assert (count("assign"), count("access"), count("hex")) == plain.secrets(text)[:3]
+    assert all(text[p["start"]:p["end"]] == p["found"] for p in row["spans"])
+    assert sum(p["kind"] == "base64" for p in row["spans"]) == 1000
+    added = [p for p in row["spans"] if p["kind"] in secret_scan.CLASSES]
+    assert not any(a["start"] < p["end"] and p["start"] < a["end"] for a in added for p in row["forms"])
+
+
 def test_random_keys_are_found_and_paths_are_not(spark):
     # All keys are made up for the test, from random characters.
     rng, base64 = random.Random(11), string.ascii_letters + string.digits + "+/"
@@ -149,7 +188,9 @@ def test_benchmark_items_with_few_edits_are_found(spark, docs, nothing):
     bench = spark.createDataFrame([(7, item), (8, None), (9, "short"), (10, prose(40))], "item_id long, text string")
     found = edit_decontam.contamination(texts, "doc_id", "text", bench, "item_id", "text").collect()
     assert {(r["id"], r["item"]) for r in found} == {(1, "7"), (2, "7")}
-    assert {r["id"]: r["distance"] for r in found}[1] == 0
+    assert {r["id"]: r["distance"] for r in found}[1] == 0 and {r["item_length"] for r in found} == {len(item)}
+    again = edit_decontam.contamination(texts, "doc_id", "text", bench, "item_id", "text", min_chars=len(item)).collect()
+    assert {r["id"] for r in again} == {1, 2}
     kept = edit_decontam.decontaminated(texts, "doc_id", "text", bench, "item_id", "text", block_chars=1)
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
     assert edit_decontam.contamination(nothing, "doc_id", "text", bench, "item_id", "text").count() == 0
@@ -158,12 +199,14 @@ def test_benchmark_items_with_few_edits_are_found(spark, docs, nothing):
 
 def test_short_benchmark_items_are_found_between_word_boundaries(spark):
     items = [(1, "Who wrote Hamlet?"), (2, "中国的首都是哪里？"), (3, "yes"), (4, "是的"), (5, None), (6, "art of war in china")]
-    texts = [(1, "Q: who wrote  HAMLET. A: ..."), (2, "问题中国的首都是哪里呢"), (3, "yes, 是的, who wrote hamlets"), (4, "start of war in china")]
+    texts = [(1, "Q: who wrote  HAMLET. A: ..."), (2, "问题中国的首都是哪里呢"), (3, "yes, 是的, who wrote hamlets"), (4, "start of war in china"), (None, "Who wrote Hamlet")]
     bench, docs = spark.createDataFrame(items, "i long, t string"), spark.createDataFrame(texts, "d long, t string")
     found = edit_decontam.contamination(docs, "d", "t", bench, "i", "t").collect()
-    assert {(r["id"], r["item"], r["distance"]) for r in found} == {(1, "1", 0), (2, "2", 0)}
-    assert {(r["start"], r["end"]) for r in found} == {(2, 18), (2, 10)}
-    assert {r["i"] for r in edit_decontam.too_short(bench, "t").collect()} == {3, 4, 5}
+    assert {(r["id"], r["item"], r["item_length"]) for r in found} == {(1, "1", 16), (2, "2", 24), (3, "3", 3), (3, "4", 6), (None, "1", 16)}
+    assert {(r["start"], r["end"]) for r in found if r["id"] in (1, 2)} == {(2, 18), (2, 10)}
+    # Documents are dropped for telling items only, unless short ones are asked for.
+    left = lambda **options: [r["d"] for r in edit_decontam.decontaminated(docs, "d", "t", bench, "i", "t", **options).collect()]
+    assert left() == [3, 4] and left(min_length=1) == [4]
 
 
 def test_edit_distance():
@@ -184,6 +227,7 @@ def test_language_network(spark, docs, nothing):
     assert all(r["f"]["language"] == r["lang"] and 0 <= r["f"]["score"] <= 1 for r in found)
     assert language_gru.with_known_language(tests, "text", network).count() == 2
     assert language_gru.fit(nothing, "text", "lang") is None
+    assert language_gru.with_known_language(docs, "text", None).count() == len(TEXTS)
     assert docs.select(language_gru.identify(F.col("text"), None)["language"]).distinct().collect()[0][0] == "und"
 
 
