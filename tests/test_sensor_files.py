@@ -97,7 +97,7 @@ def test_pooled_mean_uses_file_name_day(spark):
     assert [(r["aircraft_id"], str(r["flight_date"]), r["sensor_avg"], r["n_readings"])
             for r in rows] == [("ZZ-AAA", "2020-01-01", 30.0, 3)]
     by_ts = {str(r["reading_date"]): r["n_readings"]
-             for r in T.by_reading_date(S.readings(df)).collect()}
+             for r in T.by_reading_date(df).collect()}
     assert by_ts == {"2020-01-01": 2, "2020-01-02": 1}
     mismatch = T.file_date_mismatch(S.file_profiles(df)).collect()
     assert [(r["file_name"], r["n_other_date"]) for r in mismatch] == [
@@ -134,7 +134,7 @@ def test_quantiles_are_reading_values(spark):
     content = csv(HEADER, *[f"2020-01-01 10:{m:02d}:00.000;eventData;{v}.0"
                             for m, v in enumerate([5, 1, 4, 2, 3, 9, 8, 7, 6, 10])])
     df = files_df(spark, [("010120-AAA-BBB-0001-ZZ-AAA.csv", content, TS(2020, 1, 2))])
-    row = T.quantiles(S.readings(df)).first()
+    row = T.quantiles(df).first()
     assert row["n_readings"] == 10 and row["p50"] == 5.0 and row["p95"] == 10.0
 
 
@@ -154,3 +154,20 @@ def test_raw_csv_folder_reads_like_the_extract(spark, scratch):
     means = sorted((str(r["flight_date"]), r["sensor_avg"], r["n_readings"])
                    for r in S.daily_means(S.file_profiles(files)).collect())
     assert means == [("2020-01-01", 2.0, 2), ("2020-01-02", 5.0, 1)]
+
+
+def test_summaries_count_the_current_copy_and_never_shuffle_text(spark):
+    day = "010120-AAA-BBB-000{}-ZZ-AAA.csv"
+    lines = lambda *values: csv(HEADER, *[f"2020-01-01 23:5{i}:00.000;eventData;{v}" for i, v in enumerate(values)])
+    df = files_df(spark, [(day.format(1), lines(9.0, 9.0, 9.0), TS(2020, 1, 1)), (day.format(1), lines(1e8, 1e8 + 1), TS(2020, 1, 2)),
+                          (day.format(1), lines(1e8, 1e8 + 1), TS(2020, 1, 2)), (day.format(2), lines(1e8 + 2), TS(2020, 1, 1)),
+                          (day.format(3), lines(5.0), TS(2020, 1, 1)), (day.format(3), "", TS(2020, 1, 2)),
+                          ("020120-AAA-BBB-0001-ZZ-AAA.csv", lines(4.0), TS(2020, 1, 2))])
+    got = [tuple(r)[2:] for r in T.daily_stats(df).orderBy("flight_date").collect()]
+    assert got == [(3, 2, 1e8, 1e8 + 2, 1e8 + 1, 1.0), (1, 1, 4.0, 4.0, 4.0, None)]
+    assert [tuple(r)[2:] for r in T.by_reading_date(df).collect()] == [((3e8 + 7) / 4, 4)]
+    assert T.quantiles(df).orderBy("flight_date").first()["p50"] == 1e8 + 1
+    for summary in (T.daily_stats(df), T.by_reading_date(df), T.quantiles(df)):
+        plan = summary._jdf.queryExecution().optimizedPlan().toString()
+        above_parsing = plan[:plan.index("posexplode")]
+        assert "Window" in above_parsing and "content" not in above_parsing

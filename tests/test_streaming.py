@@ -6,10 +6,13 @@ micro-batches, out-of-order and repeated arrivals, and restarts.
 """
 
 import datetime as dt
+import glob
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TS, D, csv, events_df, files_df, util_df
@@ -194,3 +197,27 @@ def test_incremental_matrix_equals_rebuild(spark, scratch):
     cols = schemas.MATRIX_COLUMNS
     assert _rows(st.matrix(), *cols) == _rows(expect, *cols)
     assert st.matrix().where(F.col("label") == 1).count() > 0
+
+
+def test_a_stop_at_any_point_of_a_merge_loses_no_stored_row(spark, scratch, monkeypatch):
+    table, days = f"{scratch}/current", (D(2024, 1, 1), D(2024, 1, 2))
+    ids = lambda: sorted((r["aircraftid"], r["timeid"], r["flighthours"]) for r in ST.read_utilization(spark, table).collect())
+    for hours in (1.0, 2.0):
+        ST.merge_utilization(spark, util_df(spark, [("A", d, hours, 1, 0.0, TS(2024, 2, int(hours))) for d in days]), table)
+    before = ids()
+    batch = util_df(spark, [("B", days[0], 5.0, 1, 0.0, TS(2024, 2, 3))])
+    with monkeypatch.context() as patched:
+        def stop(*_):
+            raise RuntimeError("stopped")
+        patched.setattr(type(batch), "coalesce", stop)  # the new rows are written, the day is not switched yet
+        with pytest.raises(RuntimeError):
+            ST.merge_utilization(spark, batch, table)
+    assert ids() == before == [("A", d, 2.0) for d in days]
+    # A stop while files are replaced can leave the unused slot of a day without any of its files.
+    unused = [p for p in glob.glob(f"{table}/rows/_slot=*/timeid=2024-01-01") if "_slot=0" in p]
+    assert len(unused) == 1
+    shutil.rmtree(unused[0])
+    assert ids() == before
+    for _ in range(2):  # the replayed batch counts once
+        ST.merge_utilization(spark, batch, table)
+        assert ids() == sorted([*before, ("B", days[0], 5.0)])

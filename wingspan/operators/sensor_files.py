@@ -6,9 +6,9 @@ current one (copies sharing it are identical). Only valid names are parsed.
 
 Two access paths keep the file text from being shuffled where it is not needed:
 
-* per-reading outputs (readings, quantiles, daily statistics) pick the current
-  copy with one shuffle by ``file_name`` and then explode lines locally;
-* per-file and per-day summaries parse every delivered copy where it was read
+* per-reading outputs pick the current copy with one shuffle by ``file_name``
+  and then explode lines locally;
+* per-file and per-day summaries (quantiles and daily statistics included) parse every delivered copy where it was read
   and fold its lines into one small profile row by partial aggregation; only
   those profiles move across the cluster to pick the current copy and
   aggregate. The rare malformed lines travel with their file's profile.
@@ -16,7 +16,7 @@ Two access paths keep the file text from being shuffled where it is not needed:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingspan.functions import columns as C
@@ -133,6 +133,23 @@ def quarantined_lines(files: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
+def summed_up(files: DataFrame, *summaries: Column, by: tuple[Column, ...] = ()) -> DataFrame:
+    """``summaries`` (aggregates of ``value`` and ``ts``) of the current copy of each validly named file.
+
+    With ``by``, a file has one row for each group of its lines. Lines that are
+    no readings have a null ``value`` and ``ts``, and a file without readings
+    keeps a row. Every delivered copy is parsed and summed up where it was
+    read, so only its summary is shuffled, never its text.
+    """
+    named = files.where(C.name_is_valid("file_name")).select(
+        "file_name", "received_at", "content", F.monotonically_increasing_id().alias("_copy"))
+    per_copy = classified_lines(named).groupBy("file_name", "received_at", "_copy", *by).agg(*summaries)
+    newest = Window.partitionBy("file_name").orderBy(F.desc("received_at"), F.desc("_copy"))
+    parts = C.name_parts("file_name")
+    return (per_copy.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank", "_copy", "received_at")
+            .select("*", parts["aircraft_id"].alias("aircraft_id"), parts["flight_date"].alias("flight_date")))
+
+
 def file_profiles(files: DataFrame, malformed: bool = False) -> DataFrame:
     """One summary row per current, validly named file.
 

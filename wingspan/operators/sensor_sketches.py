@@ -17,17 +17,12 @@ from wingspan.operators import sensor_files as S
 SKETCH_SIZE = 1000
 
 
-def file_sketches(files: DataFrame) -> DataFrame:
+def file_sketches(files: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """One sketch for the current copy of each validly named file that has readings."""
-    named = files.where(C.name_is_valid("file_name")).select(
-        "file_name", "received_at", "content", F.monotonically_increasing_id().alias("copy"))
-    lines = S.classified_lines(named)
-    per_copy = lines.groupBy("copy", "file_name", "received_at").agg(
-        F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"), F.count("value").alias("n_readings"))
-    current = per_copy.groupBy("file_name").agg(F.max_by(F.struct("sketch", "n_readings"), F.struct("received_at", "copy")).alias("c"))
+    current = S.summed_up(files, F.kll_sketch_agg_double("value", size).alias("sketch"), F.count("value").alias("n_readings"))
     parts = C.name_parts("file_name")
-    return current.where("c.n_readings > 0").select(
-        *[parts[name].alias(name) for name in ("aircraft_id", "flight_date", "origin", "destination")], "c.*")
+    return current.where("n_readings > 0").select(
+        "aircraft_id", "flight_date", parts["origin"].alias("origin"), parts["destination"].alias("destination"), "sketch", "n_readings")
 
 
 def summaries(per_file: DataFrame) -> DataFrame:
@@ -42,9 +37,9 @@ def summaries(per_file: DataFrame) -> DataFrame:
                   "level", *types)
 
 
-def merged(sketches: DataFrame, *by: str) -> DataFrame:
+def merged(sketches: DataFrame, *by: str, size: int = SKETCH_SIZE) -> DataFrame:
     """The sketches of larger groups, from those of smaller ones."""
-    return sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"), F.sum("n_readings").alias("n_readings"))
+    return sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"), F.sum("n_readings").alias("n_readings"))
 
 
 def quantiles(sketches: DataFrame, **shares: float) -> DataFrame:

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wingspan.operators import sensor_files as S
+from wingspan.operators import sensor_sketches as K
+
 KEYS = ["aircraft_id", "flight_date"]
+# Exact for days with fewer readings; beyond that a rank is off by about 0.1% of the readings.
+DAY_SKETCH_SIZE = 4000
 
 
-def daily_stats(readings: DataFrame) -> DataFrame:
+def daily_stats(files: DataFrame) -> DataFrame:
     """Count, files, extremes, mean and sample spread of the pooled readings of each day.
 
-    Spark's partial aggregation merges running moments map-side, so a day
-    with very many readings still reaches its reducer as one row per task.
+    A day's spread is put together from the spread within each of its files and
+    that of the files' means around the day's mean, which stays exact where
+    sums of squares would cancel out. An aircraft's flights of one day, one
+    small row each, meet in one task.
     """
-    return (readings.groupBy(*KEYS)
-            .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.count_distinct("file_name").alias("n_files"),
-                 F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value"),
-                 F.avg("value").alias("mean_value"),
-                 F.stddev_samp("value").alias("stddev_value")))
+    per_file = S.summed_up(files, F.count("value").alias("n"), F.sum("value").alias("s"), F.min("value").alias("low"),
+                           F.max("value").alias("high"), F.var_pop("value").alias("var")).where("n > 0")
+    day = Window.partitionBy(*KEYS)
+    off = F.col("s") / F.col("n") - F.sum("s").over(day) / F.sum("n").over(day)
+    squares = F.sum(F.col("n") * (F.col("var") + F.col("_off") * F.col("_off")))
+    return (per_file.withColumn("_off", off).groupBy(*KEYS)
+            .agg(F.sum("n").alias("n_readings"),
+                 F.count(F.lit(1)).alias("n_files"),
+                 F.min("low").alias("min_value"),
+                 F.max("high").alias("max_value"),
+                 (F.sum("s") / F.sum("n")).alias("mean_value"),
+                 F.when(F.sum("n") > 1, F.sqrt(squares / (F.sum("n") - 1))).alias("stddev_value")))
 
 
 def rolling_mean(means: DataFrame, days: int = 7) -> DataFrame:
@@ -46,24 +58,17 @@ def rolling_mean(means: DataFrame, days: int = 7) -> DataFrame:
     return window.where(F.col("_nearest") == 0).drop("_nearest")
 
 
-def quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 95th percentile of each aircraft-day's readings.
-
-    ``percentile_approx`` keeps a bounded sketch per group and merges partial
-    sketches, so no day's readings are ever gathered in one place; with this
-    accuracy the rank error is at most ``n / accuracy``.
-    """
-    return (readings.groupBy(*KEYS)
-            .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.percentile_approx("value", 0.5, accuracy).alias("p50"),
-                 F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+def quantiles(files: DataFrame) -> DataFrame:
+    """Approximate median and 95th percentile of each aircraft-day's readings, merged from sketches of its files."""
+    return K.quantiles(K.merged(K.file_sketches(files, DAY_SKETCH_SIZE), *KEYS, size=DAY_SKETCH_SIZE), p50=0.5, p95=0.95)
 
 
-def by_reading_date(readings: DataFrame) -> DataFrame:
+def by_reading_date(files: DataFrame) -> DataFrame:
     """Pooled mean keyed by each reading's own timestamp date instead of the file name's."""
-    return (readings.groupBy("aircraft_id", F.to_date("ts").alias("reading_date"))
-            .agg(F.avg("value").alias("sensor_avg"),
-                 F.count(F.lit(1)).alias("n_readings")))
+    per_file = S.summed_up(files, F.count("value").alias("n"), F.sum("value").alias("s"),
+                           by=(F.to_date("ts").alias("reading_date"),)).where("n > 0")
+    return (per_file.groupBy("aircraft_id", "reading_date")
+            .agg((F.sum("s") / F.sum("n")).alias("sensor_avg"), F.sum("n").alias("n_readings")))
 
 
 def file_date_mismatch(profiles: DataFrame) -> DataFrame:

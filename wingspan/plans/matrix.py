@@ -110,7 +110,7 @@ def training_matrix_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     keys = schemas.KEYS
     # One parse of the files serves the daily statistics, the means and the rolling mean.
-    daily = write_table(T.daily_stats(inp.readings), inp.out("training_matrix_extended", "daily"))
+    daily = write_table(T.daily_stats(inp.files), inp.out("training_matrix_extended", "daily"))
     means = daily.select(*keys, F.col("mean_value").alias("sensor_avg"), "n_readings")
     matrix = X.training_matrix(inp.kpis, means, inp.qualifying, inp.params)
     stats = daily.select(*keys, "n_readings", "min_value", "max_value", "stddev_value")

@@ -448,6 +448,6 @@ def balanced_training_set(spark: SparkSession, source_dir: str, factor: float =
     """Train rows with negatives kept at ``min(1, factor * p)``; every positive kept."""
     inp = Inputs(spark, source_dir, ForecastParams(sampling_factor=factor))
     matrix = X.training_matrix(inp.kpis, inp.means, inp.qualifying, inp.params)
-    split = sampling.assign_split(matrix, inp.params)
+    split = write_table(sampling.assign_split(matrix, inp.params), inp.out("balanced_training_set", "split"))
     kept, _ = sampling.balance(split.where(F.col("split") == "train"), params=inp.params)
     return kept.select(*schemas.MATRIX_COLUMNS)

@@ -102,7 +102,7 @@ def sensor_means_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, files, extremes, mean and sample spread of each aircraft-day's pooled readings."""
-    return T.daily_stats(Inputs(spark, source_dir).readings)
+    return T.daily_stats(Inputs(spark, source_dir).files)
 
 
 def sensor_rolling_mean_7d(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def sensor_rolling_mean_7d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each aircraft-day's readings, for robust features."""
-    return T.quantiles(Inputs(spark, source_dir).readings)
+    return T.quantiles(Inputs(spark, source_dir).files)
 
 
 def sensor_quantile_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def sensor_quantile_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_daily_mean_by_reading_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pooled daily mean keyed by each reading's own timestamp date instead of the file name's."""
-    return T.by_reading_date(Inputs(spark, source_dir).readings)
+    return T.by_reading_date(Inputs(spark, source_dir).files)
 
 
 def file_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
