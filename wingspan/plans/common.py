@@ -53,26 +53,29 @@ class Inputs:
     """The raw tables of one source folder and the frames most jobs derive from them.
 
     ``files``, ``util`` and ``events`` replace a table of the folder by a
-    DataFrame, for example one read from a database or from a folder of raw files.
+    DataFrame, as ``sources.tables.Source`` does for all jobs.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
                  params: ForecastParams = ForecastParams(), *, files: DataFrame | None = None,
                  util: DataFrame | None = None, events: DataFrame | None = None):
         self.spark = spark
-        self.source_dir = source_dir
+        given = {"sensor_files": files, "aircraftutilization": util, "maintenanceevents": events}
+        self.source_dir = tables.Source(source_dir, **{name: df for name, df in given.items() if df is not None})
         self.params = params
-        given = {"files": files, "util": util, "events": events}
-        self.__dict__.update({name: df for name, df in given.items() if df is not None})
 
     def out(self, *parts: str) -> str:
         """An output path below this source folder's workspace."""
         return workspace(self.spark, self.source_dir, *parts)
 
     def mark(self) -> list[tuple]:
-        """What changes when a file of the folder's raw tables is added, replaced or removed; no content is read."""
+        """What changes when a raw table changes: for the folder's tables their list of files, for given ones their rows."""
         found = []
         for name in ("sensor_files", "aircraftutilization", "maintenanceevents"):
+            if name in tables.given_tables(self.source_dir):
+                rows = tables.read_table(self.spark, self.source_dir, name)
+                found.append(tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()))
+                continue
             listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                       .load(f"{self.source_dir.rstrip('/')}/{name}.parquet"))
             found.append(tuple(listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()))

@@ -19,6 +19,7 @@ from wingspan import schemas
 from wingspan.plans.common import Inputs, code_tag
 from wingspan.plans.matrix import DEFAULT_FROM_DATE
 from wingspan.settings import ForecastParams, workspace
+from wingspan.sources.tables import given_tables
 from wingspan.streaming import deliveries as SD
 from wingspan.streaming import matrix as SM
 from wingspan.streaming import sensor_files as SF
@@ -37,8 +38,11 @@ def table_stream(spark: SparkSession, folder: str, table: str,
     """A stream of the Parquet files of input ``table`` arriving in ``folder``.
 
     A table is one Parquet file, several whose names begin with the table's
-    name, or a folder of part files. A table that is not there is an error.
+    name, or a folder of part files. A table that is not there is an error, and
+    so is one given as a DataFrame, whose arrivals cannot be followed.
     """
+    if table in given_tables(folder):
+        raise ValueError(f"table {table} is given as a DataFrame; a stream needs it as files in {folder}")
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}*.parquet")
     if not found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found):
         raise FileNotFoundError(f"no table {table} in {folder}")

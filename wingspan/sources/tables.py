@@ -12,9 +12,40 @@ from pyspark.sql import functions as F
 from wingspan import schemas
 
 
+class Source(str):
+    """A source folder some of whose tables come from elsewhere, such as a database or CSV files.
+
+    Every batch job takes it in place of a folder's path::
+
+        Source("/data/fleet", aircraftutilization=jdbc.read_utilization(spark, url))
+
+    Columns are found by name and cast to the declared types. The path also
+    names the place of the job's outputs, so other data need another path; the
+    folder need not exist if all tables that a job reads are given.
+    """
+
+    tables: dict[str, DataFrame]
+
+    def __new__(cls, folder: str, **tables: DataFrame) -> "Source":
+        unknown = sorted(tables.keys() - schemas.TABLE_SCHEMAS.keys())
+        if unknown:
+            raise ValueError(f"unknown tables {', '.join(unknown)}; known are {', '.join(schemas.TABLE_SCHEMAS)}")
+        source = super().__new__(cls, folder)
+        source.tables = {**given_tables(folder), **tables}
+        return source
+
+
+def given_tables(source_dir: str) -> dict[str, DataFrame]:
+    """The tables that do not come from the folder itself."""
+    return source_dir.tables if isinstance(source_dir, Source) else {}
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` stored as ``<source_dir>/<name>.parquet``."""
+    """Read input table ``name``: the one that a ``Source`` was given, or ``<source_dir>/<name>.parquet``."""
     schema = schemas.TABLE_SCHEMAS[name]
+    given = given_tables(source_dir).get(name)
+    if given is not None:
+        return given.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
