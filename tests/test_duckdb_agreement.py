@@ -23,7 +23,7 @@ def job(name):
 
 # Jobs whose rules are about dirty input; they are also checked on the dirty tables.
 DIRT = ["sensor_file_name_check", "sensor_file_readings", "sensor_line_quarantine",
-        "sensor_means_store", "flight_sensor_summary", "utilization_kpis",
+        "sensor_means_store", "sensor_daily_stats", "sensor_daily_mean_by_reading_date", "flight_sensor_summary", "utilization_kpis",
         "utilization_duplicates", "utilization_merge", "maintenance_events_dedup",
         "unscheduled_events", "unknown_aircraft_events", "late_maintenance_reports",
         "event_counts_by_subsystem_kind", "horizon_labels", "days_to_next_event",
