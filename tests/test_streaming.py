@@ -221,3 +221,21 @@ def test_a_stop_at_any_point_of_a_merge_loses_no_stored_row(spark, scratch, monk
     for _ in range(2):  # the replayed batch counts once
         ST.merge_utilization(spark, batch, table)
         assert ids() == sorted([*before, ("B", days[0], 5.0)])
+
+
+def test_a_day_is_written_as_one_file_however_many_tasks_hold_its_rows(spark, scratch):
+    days = [D(2020, 1, 1), D(2020, 1, 2)]
+    rows = util_df(spark, [(f"ZZ-A{i:02d}", d, 1.0, 1, 0.0) for i in range(16) for d in days]).repartition(8)
+    state.overwrite_days(rows, scratch, "timeid", rows.select("timeid").distinct())
+    assert [len(glob.glob(f"{scratch}/rows/_slot=0/timeid={d}/*.parquet")) for d in days] == [1, 1]
+    assert ST.read_utilization(spark, scratch).count() == 32
+
+
+def test_a_later_batch_leaves_the_stored_lines_as_they_are(spark, scratch):
+    fs = SF.FileState(spark, scratch)
+    batches = _arrivals()
+    fs.merge(files_df(spark, batches[0]))
+    stored = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/log/*/lines/*.parquet")}
+    fs.merge(files_df(spark, batches[1]))
+    assert stored and stored.items() <= {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/log/*/lines/*.parquet")}.items()
+    assert [r["file_name"] for r in fs.invalid_names().collect()] == ["bad-name.csv"]

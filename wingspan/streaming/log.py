@@ -9,6 +9,7 @@ risk, and taking in an arrival twice adds it once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,11 +30,17 @@ class EntryLog:
         rows = self.spark.read.schema("name string, folder string").parquet(done).collect()
         return {r["name"]: r["folder"] for r in sorted(rows)}
 
-    def add(self, name: str, frames: dict[str, DataFrame]) -> None:
-        """Write ``frames`` as the tables of entry ``name``, which must be new."""
+    def add(self, name: str, frames: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]) -> None:
+        """Write ``frames`` as the tables of entry ``name``, which must be new.
+
+        A frame can be a function of the entry's tables written before it.
+        """
         folder = state.table_dir(self.folder, uuid.uuid4().hex)
+        written = {}
         for table, df in frames.items():
+            df = df if isinstance(df, DataFrame) else df(written)
             df.write.parquet(f"{folder}/{table}")
+            written[table] = self.spark.read.schema(df.schema).parquet(f"{folder}/{table}")
         mark = self.spark.createDataFrame([(name, folder)], "name string, folder string").coalesce(1)
         mark.write.mode("append").parquet(state.table_dir(self.folder, "done"))
 

@@ -1,18 +1,17 @@
 """Keeping readings, quarantines and daily sensor means current as flight files arrive.
 
-State lives in tables partitioned by ``flight_date`` (the day in the file
-name): an index of the current copy of every valid file name, the readings
-and malformed lines of those copies, and the daily means. A batch of arriving
-copies only touches the days named by its files. For those days the latest
-copy of each name wins (by ``received_at``), the readings of replaced copies
-are dropped, the new copies are parsed, and the day's means are recomputed
-from the day's readings, so a re-delivered file replaces its earlier copy
-instead of adding to it, and a late file updates the mean of its day.
+What every arrived copy held goes into a log (see ``wingspan.streaming.log``):
+its lines, parsed once, and one row with its count and sum of readings. Of a
+file's copies the latest counts (by ``received_at``). A batch lists the copies
+that its own replace, so their lines are left out on reading and no stored line
+is ever rewritten. Then the means of the days named by the batch's files are
+worked out again from the rows of sums, so a re-delivered file replaces its
+earlier copy instead of adding to it, and a late file updates the mean of its day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,45 +19,21 @@ from wingspan import schemas
 from wingspan.functions import columns as C
 from wingspan.operators import sensor_files as S
 from wingspan.streaming import state
-
-INDEX = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("flight_date", T.DateType()),
-])
-READINGS = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("aircraft_id", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("series", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("flight_date", T.DateType()),
-])
-LINES = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("flight_date", T.DateType()),
-])
+from wingspan.streaming.log import EntryLog
+
+COPIES = ("file_name string, received_at timestamp_ntz, aircraft_id string, flight_date date, entry int, "
+          "n_readings long, value_sum double")
+LINES = ("file_name string, entry int, line_no int, aircraft_id string, flight_date date, ts timestamp_ntz, "
+         "series string, value double, line string, reason string")
+REPLACED = "file_name string, entry int"
+NAMES = "file_name string, received_at timestamp_ntz"
+LATE = "file_name string, flight_date date, received_at timestamp_ntz, delay_days int"
 MEANS = T.StructType([
     T.StructField("aircraft_id", T.StringType()),
     T.StructField("sensor_avg", T.DoubleType()),
     T.StructField("n_readings", T.LongType()),
     T.StructField("flight_date", T.DateType()),
 ])
-NAMES = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("received_date", T.DateType()),
-])
-LATE = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("delay_days", T.IntegerType()),
-    T.StructField("flight_date", T.DateType()),
-])
 
 
 class FileState:
@@ -67,27 +42,35 @@ class FileState:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.dir = state_dir
+        self.log = EntryLog(spark, self.path("log"))
 
     def path(self, name: str) -> str:
         return state.table_dir(self.dir, name)
 
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
-        return state.read_days(self.spark, self.path(name), schema, "flight_date", None)
+    def copies(self) -> DataFrame:
+        """The copy that counts of each file, with its count and sum of readings: the last one taken in."""
+        return self.log.table("copies", COPIES).groupBy("file_name").agg(
+            F.max_by(F.struct("*"), "entry").alias("c")).select("c.*")
+
+    def lines(self) -> DataFrame:
+        return self.log.table("lines", LINES).join(self.log.table("replaced", REPLACED), ["file_name", "entry"], "left_anti")
 
     def readings(self) -> DataFrame:
-        return self.table("readings", READINGS).select(
+        return self.lines().where("reason is null").select(
             "file_name", "line_no", "aircraft_id", "flight_date", "ts", "series", "value")
 
     def quarantine(self) -> DataFrame:
-        return self.table("quarantine", LINES).select("file_name", "line_no", "line", "reason")
+        return self.lines().where("reason is not null").select("file_name", "line_no", "line", "reason")
 
     def means(self) -> DataFrame:
-        return self.table("means", MEANS).select(
+        return state.read_days(self.spark, self.path("means"), MEANS, "flight_date", None).select(
             "aircraft_id", "flight_date", "sensor_avg", "n_readings")
 
+    def invalid_names(self) -> DataFrame:
+        return self.log.table("names", NAMES).distinct()
+
     def late(self) -> DataFrame:
-        return self.table("late", LATE).select("file_name", "flight_date", "received_at",
-                                               "delay_days")
+        return self.log.table("late", LATE).distinct()
 
     def merge(self, batch: DataFrame, max_delay_days: int | None = None) -> DataFrame:
         """Merge a batch of arrived copies ``(file_name, content, received_at)``.
@@ -96,61 +79,38 @@ class FileState:
         after their flight date are set aside in the ``late`` table and never
         counted. Returns the days whose means changed.
         """
-        spark = self.spark
-        parts = C.name_parts("file_name")
-        named = batch.select("file_name", "content", "received_at",
-                             parts["flight_date"].alias("flight_date"))
-        invalid = named.where(F.col("flight_date").isNull()).select(
-            "file_name", "received_at", F.to_date("received_at").alias("received_date"))
-        self._merge_names(invalid)
-        valid = named.where(F.col("flight_date").isNotNull())
-        if max_delay_days is not None:
-            delay = F.datediff(F.to_date("received_at"), F.col("flight_date"))
-            late = valid.where(delay > max_delay_days).select(
-                "file_name", "received_at", delay.cast("int").alias("delay_days"), "flight_date")
-            self._merge_late(late)
-            valid = valid.where(delay <= max_delay_days)
-        newest = Window.partitionBy("file_name").orderBy(F.col("received_at").desc())
-        copies = state.settle(valid.withColumn("_n", F.row_number().over(newest))
-                              .where(F.col("_n") == 1).drop("_n"))
-        days = copies.select("flight_date").distinct()
-        old_index = state.read_days(spark, self.path("index"), INDEX, "flight_date", days)
-        index = (old_index.unionByName(copies.select(*INDEX.fieldNames()))
-                 .groupBy("file_name", "flight_date").agg(F.max("received_at").alias("received_at")))
-        winners = copies.join(index, ["file_name", "flight_date", "received_at"], "left_semi")
-        replaced = winners.select("file_name").distinct()
-        lines = S.classified_lines(winners.select(
-            "file_name", "content", "flight_date", parts["aircraft_id"].alias("aircraft_id")))
-        new_readings = lines.where(~F.col("skip") & F.col("reason").isNull()).select(
-            *READINGS.fieldNames())
-        new_bad = lines.where(~F.col("skip") & F.col("reason").isNotNull()).select(
-            *LINES.fieldNames())
-        old_readings = state.read_days(spark, self.path("readings"), READINGS, "flight_date", days)
-        old_bad = state.read_days(spark, self.path("quarantine"), LINES, "flight_date", days)
-        readings = state.settle(old_readings.join(replaced, "file_name", "left_anti")
-                                .unionByName(new_readings))
-        bad = state.settle(old_bad.join(replaced, "file_name", "left_anti").unionByName(new_bad))
-        index = state.settle(index.select(*INDEX.fieldNames()))
-        means = state.settle(readings.groupBy("aircraft_id", "flight_date").agg(
-            F.avg("value").alias("sensor_avg"), F.count(F.lit(1)).alias("n_readings"))
-            .select(*MEANS.fieldNames()))
-        state.overwrite_days(index, self.path("index"), "flight_date", days)
-        state.overwrite_days(readings, self.path("readings"), "flight_date", days)
-        state.overwrite_days(bad, self.path("quarantine"), "flight_date", days)
-        state.overwrite_days(means, self.path("means"), "flight_date", days)
+        day = C.name_parts("file_name")["flight_date"]  # null for invalid names
+        delay = F.datediff(F.to_date("received_at"), day)
+        too_late = F.lit(False) if max_delay_days is None else day.isNotNull() & (delay > max_delay_days)
+        entry = len(self.log.entries())
+        held = self.copies().select("file_name", F.col("received_at").alias("_held"), F.col("entry").alias("_entry"))
+        taken = (S.current_valid_files(batch.where(~too_late & F.col("received_at").isNotNull())).join(held, "file_name", "left")
+                 .where(F.col("_held").isNull() | (F.col("received_at") >= F.col("_held")))
+                 .withColumn("entry", F.lit(entry)))
+        lines = S.classified_lines(taken.select("file_name", "entry", "content", "aircraft_id", "flight_date"))
+        lines = S.keep_rows(lines, ~F.col("skip")).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+        def copies(written: DataFrame) -> DataFrame:
+            sums = written.where("reason is null").groupBy("file_name").agg(
+                F.count(F.lit(1)).alias("n_readings"), F.sum("value").alias("value_sum"))
+            return (taken.select("file_name", "received_at", "aircraft_id", "flight_date", "entry")
+                    .join(sums, "file_name", "left").na.fill(0, ["n_readings", "value_sum"]))
+
+        self.log.add(f"{entry:09d}", {
+            "lines": lines.select(*_names(LINES)),
+            "copies": lambda tables: copies(tables["lines"]),
+            "replaced": taken.where("_entry is not null").select("file_name", F.col("_entry").alias("entry")),
+            "names": batch.where(day.isNull()).select("file_name", "received_at"),
+            "late": batch.where(too_late).select("file_name", day.alias("flight_date"), "received_at",
+                                                 delay.cast("int").alias("delay_days"))})
+        days = self.log.table("copies", COPIES).where(F.col("entry") == entry).select("flight_date").distinct()
+        touched = self.copies().join(F.broadcast(days), "flight_date", "left_semi")  # one row a calendar day
+        state.overwrite_days(S.daily_means(touched).select(*MEANS.fieldNames()), self.path("means"), "flight_date", days)
         return days
 
-    def _merge_names(self, invalid: DataFrame) -> None:
-        days = invalid.select("received_date").distinct()
-        old = state.read_days(self.spark, self.path("names"), NAMES, "received_date", days)
-        merged = state.settle(old.unionByName(invalid).distinct())
-        state.overwrite_days(merged, self.path("names"), "received_date", days)
-
-    def _merge_late(self, late: DataFrame) -> None:
-        days = late.select("flight_date").distinct()
-        old = state.read_days(self.spark, self.path("late"), LATE, "flight_date", days)
-        merged = state.settle(old.unionByName(late).distinct())
-        state.overwrite_days(merged, self.path("late"), "flight_date", days)
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
 def stream_files(spark: SparkSession, landing: str, state_dir: str, glob: str | None = None,

@@ -74,7 +74,8 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, days: DataFrame) -> N
     Dynamic overwrite only replaces partitions that receive rows, so each
     touched day also gets one marker row (every other column null) that
     readers skip; a day whose rows all went away is emptied instead of being
-    left with stale rows.
+    left with stale rows. Rows are brought together by day first: written from
+    where they are, every task would add a small file to every day.
     """
     slots, merge = _slots(df.sparkSession, path)
     free = F.when(_in_slot(slots, 0, day_col), 1).otherwise(0)
@@ -82,7 +83,7 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, days: DataFrame) -> N
               if f.name != day_col]
     touched = days.select(day_col).distinct()
     full = df.unionByName(touched.select(*others, day_col)).withColumn("_slot", free)
-    (full.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (full.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_slot", day_col).parquet(f"{path}/rows"))
     switch = touched.select(_day_name(day_col).alias("day"), free.alias("slot"), F.lit(merge + 1).cast("long").alias("merge"))
     switch.coalesce(1).write.mode("append").parquet(f"{path}/switches")  # one file, so it counts as a whole or not at all
