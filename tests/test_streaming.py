@@ -239,3 +239,30 @@ def test_a_later_batch_leaves_the_stored_lines_as_they_are(spark, scratch):
     fs.merge(files_df(spark, batches[1]))
     assert stored and stored.items() <= {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/log/*/lines/*.parquet")}.items()
     assert [r["file_name"] for r in fs.invalid_names().collect()] == ["bad-name.csv"]
+
+
+def test_a_state_for_means_stores_a_row_for_each_copy_and_each_malformed_line(spark, scratch):
+    fs = SF.FileState(spark, scratch, keep_readings=False)
+    batches = _arrivals()
+    everything = files_df(spark, [r for b in batches for r in b])
+    for rows in batches:
+        fs.merge(files_df(spark, rows))
+    cols = ("aircraft_id", "flight_date", "sensor_avg", "n_readings")
+    assert _rows(fs.means(), *cols) == _rows(S.daily_means(S.file_profiles(everything)), *cols)
+    qcols = ("file_name", "line_no", "line", "reason")
+    assert _rows(fs.quarantine(), *qcols) == _rows(S.quarantined_lines(everything), *qcols)
+    stored = fs.log.table("lines", SF.SUMS).where("reason is null")
+    assert stored.count() == stored.select("entry", "copy").distinct().count()
+
+
+def test_an_empty_later_copy_replaces_the_readings_in_one_batch_or_two(spark, scratch):
+    name = "010120-AAA-BBB-0001-ZZ-AAA.csv"
+    full = (name, "date;series;value\n2020-01-01 10:00:00.000;eventData;1.5", dt.datetime(2020, 1, 1, 12))
+    empty = (name, "", dt.datetime(2020, 1, 2, 12))
+    for i, batches in enumerate(([[full, empty]], [[full], [empty]], [[empty], [full]])):
+        for keep in (True, False):
+            fs = SF.FileState(spark, os.path.join(scratch, f"{i}-{keep}"), keep)
+            for rows in batches:
+                fs.merge(files_df(spark, rows))
+            assert fs.means().count() == 0
+            assert not keep or fs.readings().count() == 0

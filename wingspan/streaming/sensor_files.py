@@ -1,17 +1,19 @@
 """Keeping readings, quarantines and daily sensor means current as flight files arrive.
 
-What every arrived copy held goes into a log (see ``wingspan.streaming.log``):
-its lines, parsed once, and one row with its count and sum of readings. Of a
-file's copies the latest counts (by ``received_at``). A batch lists the copies
-that its own replace, so their lines are left out on reading and no stored line
-is ever rewritten. Then the means of the days named by the batch's files are
-worked out again from the rows of sums, so a re-delivered file replaces its
-earlier copy instead of adding to it, and a late file updates the mean of its day.
+Every arrived copy of a file is parsed where it was read, and what it held goes
+into a log (see ``wingspan.streaming.log``): its lines, or only their sums where
+no readings are asked for, and one row with its count and sum of readings. So
+the text is never shuffled. Of a file's copies the latest counts (by
+``received_at``). A batch lists the copies that do not count any more, so their
+lines are left out on reading and no stored line is ever rewritten. Then the
+means of the days named by the batch's files are worked out again from the rows
+of sums, so a re-delivered file replaces its earlier copy instead of adding to
+it, and a late file updates the mean of its day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +23,12 @@ from wingspan.operators import sensor_files as S
 from wingspan.streaming import state
 from wingspan.streaming.log import EntryLog
 
-COPIES = ("file_name string, received_at timestamp_ntz, aircraft_id string, flight_date date, entry int, "
-          "n_readings long, value_sum double")
-LINES = ("file_name string, entry int, line_no int, aircraft_id string, flight_date date, ts timestamp_ntz, "
-         "series string, value double, line string, reason string")
-REPLACED = "file_name string, entry int"
+COPIES = "file_name string, received_at timestamp_ntz, entry int, copy long, n_readings long, value_sum double"
+LINES = ("file_name string, received_at timestamp_ntz, entry int, copy long, line_no int, aircraft_id string, flight_date date, "
+         "ts timestamp_ntz, series string, value double, line string, reason string")
+SUMS = ("file_name string, received_at timestamp_ntz, entry int, copy long, line_no int, line string, reason string, "
+        "n_readings long, value_sum double")
+REPLACED = "entry int, copy long"
 NAMES = "file_name string, received_at timestamp_ntz"
 LATE = "file_name string, flight_date date, received_at timestamp_ntz, delay_days int"
 MEANS = T.StructType([
@@ -37,26 +40,32 @@ MEANS = T.StructType([
 
 
 class FileState:
-    """The stored state of arrived flight files below ``state_dir``."""
+    """The stored state of arrived flight files below ``state_dir``.
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    With ``keep_readings`` off it stores sums and malformed lines only, which is all that daily means need.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, keep_readings: bool = True):
         self.spark = spark
         self.dir = state_dir
+        self.keep_readings = keep_readings
         self.log = EntryLog(spark, self.path("log"))
 
     def path(self, name: str) -> str:
         return state.table_dir(self.dir, name)
 
     def copies(self) -> DataFrame:
-        """The copy that counts of each file, with its count and sum of readings: the last one taken in."""
-        return self.log.table("copies", COPIES).groupBy("file_name").agg(
-            F.max_by(F.struct("*"), "entry").alias("c")).select("c.*")
+        """The copy that counts of each file, with its count and sum of readings."""
+        return _ranked(self.log.table("copies", COPIES)).where("_rank = 1").drop("_rank")
 
     def lines(self) -> DataFrame:
-        return self.log.table("lines", LINES).join(self.log.table("replaced", REPLACED), ["file_name", "entry"], "left_anti")
+        lines = self.log.table("lines", LINES if self.keep_readings else SUMS)
+        return lines.join(self.log.table("replaced", REPLACED), ["entry", "copy"], "left_anti")
 
     def readings(self) -> DataFrame:
-        return self.lines().where("reason is null").select(
+        if not self.keep_readings:
+            raise ValueError("this state keeps sums, not readings")
+        return self.lines().where("value is not null").select(
             "file_name", "line_no", "aircraft_id", "flight_date", "ts", "series", "value")
 
     def quarantine(self) -> DataFrame:
@@ -83,46 +92,69 @@ class FileState:
         delay = F.datediff(F.to_date("received_at"), day)
         too_late = F.lit(False) if max_delay_days is None else day.isNotNull() & (delay > max_delay_days)
         entry = len(self.log.entries())
-        held = self.copies().select("file_name", F.col("received_at").alias("_held"), F.col("entry").alias("_entry"))
-        taken = (S.current_valid_files(batch.where(~too_late & F.col("received_at").isNotNull())).join(held, "file_name", "left")
-                 .where(F.col("_held").isNull() | (F.col("received_at") >= F.col("_held")))
-                 .withColumn("entry", F.lit(entry)))
-        lines = S.classified_lines(taken.select("file_name", "entry", "content", "aircraft_id", "flight_date"))
-        lines = S.keep_rows(lines, ~F.col("skip")).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        held = self.copies()
+        arrived = batch.where(day.isNotNull() & ~too_late & F.col("received_at").isNotNull()).select(
+            "file_name", "received_at", F.lit(entry).alias("entry"), F.monotonically_increasing_id().alias("copy"),
+            F.coalesce("content", F.lit("")).alias("content"))
 
         def copies(written: DataFrame) -> DataFrame:
-            sums = written.where("reason is null").groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("n_readings"), F.sum("value").alias("value_sum"))
-            return (taken.select("file_name", "received_at", "aircraft_id", "flight_date", "entry")
-                    .join(sums, "file_name", "left").na.fill(0, ["n_readings", "value_sum"]))
+            sums = ((F.count("value"), F.sum("value")) if self.keep_readings else (F.sum("n_readings"), F.sum("value_sum")))
+            return written.groupBy("file_name", "received_at", "entry", "copy").agg(
+                sums[0].alias("n_readings"), F.coalesce(sums[1], F.lit(0.0)).alias("value_sum"))
 
         self.log.add(f"{entry:09d}", {
-            "lines": lines.select(*_names(LINES)),
+            "lines": _lines(arrived) if self.keep_readings else _sums(arrived),
             "copies": lambda tables: copies(tables["lines"]),
-            "replaced": taken.where("_entry is not null").select("file_name", F.col("_entry").alias("entry")),
+            "replaced": lambda tables: _ranked(held.unionByName(tables["copies"])).where("_rank > 1").select("entry", "copy"),
             "names": batch.where(day.isNull()).select("file_name", "received_at"),
             "late": batch.where(too_late).select("file_name", day.alias("flight_date"), "received_at",
                                                  delay.cast("int").alias("delay_days"))})
-        days = self.log.table("copies", COPIES).where(F.col("entry") == entry).select("flight_date").distinct()
-        touched = self.copies().join(F.broadcast(days), "flight_date", "left_semi")  # one row a calendar day
+        parts = C.name_parts("file_name")
+        current = self.copies().select("entry", "n_readings", "value_sum", parts["aircraft_id"].alias("aircraft_id"),
+                                       parts["flight_date"].alias("flight_date"))
+        days = state.settle(current.where(F.col("entry") == entry).select("flight_date").distinct())
+        touched = current.join(F.broadcast(days), "flight_date", "left_semi")  # one row a calendar day
         state.overwrite_days(S.daily_means(touched).select(*MEANS.fieldNames()), self.path("means"), "flight_date", days)
         return days
 
 
+def _ranked(copies: DataFrame) -> DataFrame:
+    """Each file's copies from the latest on; of those received at the same time, the one taken in last comes first."""
+    latest = Window.partitionBy("file_name").orderBy(F.desc("received_at"), F.desc("entry"), F.desc("copy"))
+    return copies.withColumn("_rank", F.row_number().over(latest))
+
+
+def _lines(arrived: DataFrame) -> DataFrame:
+    """The lines of arrived copies. Of empty lines and headers only a copy's first stays, so that each copy has a row."""
+    parts = C.name_parts("file_name")
+    lines = S.classified_lines(arrived.select("*", parts["aircraft_id"].alias("aircraft_id"), parts["flight_date"].alias("flight_date")))
+    lines = S.keep_rows(lines, ~F.col("skip") | (F.col("line_no") == 1))
+    return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).select(*_names(LINES))
+
+
+def _sums(arrived: DataFrame) -> DataFrame:
+    """A row for each malformed line of arrived copies, and one with the count and sum of a copy's readings."""
+    bad = F.col("reason").isNotNull()
+    return (S.classified_lines(arrived)
+            .groupBy("file_name", "received_at", "entry", "copy", F.when(bad, F.col("line_no")).alias("line_no"),
+                     F.when(bad, F.col("line")).alias("line"), "reason")
+            .agg(F.count("value").alias("n_readings"), F.sum("value").alias("value_sum")).select(*_names(SUMS)))
+
+
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
 def stream_files(spark: SparkSession, landing: str, state_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None,
-                 max_delay_days: int | None = None) -> FileState:
+                 max_delay_days: int | None = None, keep_readings: bool = True) -> FileState:
     """Stream arriving sensor-file rows from ``landing`` into the file state, then stop.
 
     Each micro-batch is merged by ``FileState.merge``; progress is
     checkpointed below ``state_dir``, so rerunning continues after the last
     committed batch and a replayed batch changes nothing.
     """
-    fs = FileState(spark, state.table_dir(state_dir, "tables"))
+    fs = FileState(spark, state.table_dir(state_dir, "tables"), keep_readings)
     source = state.stream_table(spark, landing, schemas.SENSOR_FILES, glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
