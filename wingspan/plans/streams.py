@@ -73,11 +73,11 @@ def maintenance_events_dedup(spark: SparkSession, source_dir: str,
 
 
 def _files(spark: SparkSession, source_dir: str, job: str, max_files_per_trigger=None,
-           max_delay_days=None) -> SF.FileState:
+           max_delay_days=None, keep_readings=False) -> SF.FileState:
     base = state_dir(spark, source_dir, job, max_delay_days)
     table_stream(spark, source_dir, "sensor_files")
     return SF.stream_files(spark, source_dir, base, "sensor_files*.parquet",
-                           max_files_per_trigger, max_delay_days)
+                           max_files_per_trigger, max_delay_days, keep_readings)
 
 
 def sensor_means_incremental(spark: SparkSession, source_dir: str,
@@ -89,7 +89,7 @@ def sensor_means_incremental(spark: SparkSession, source_dir: str,
 def sensor_stream_readings(spark: SparkSession, source_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream arriving files into a readings table (quarantine kept beside it)."""
-    return _files(spark, source_dir, "sensor_stream_readings", max_files_per_trigger).readings()
+    return _files(spark, source_dir, "sensor_stream_readings", max_files_per_trigger, keep_readings=True).readings()
 
 
 def sensor_stream_daily_means(spark: SparkSession, source_dir: str,
