@@ -67,7 +67,7 @@ class ArrivalState:
         self.spark = spark
         self.dir = state_dir
         self.params = params
-        self.files = FileState(spark, state.table_dir(state_dir, "files"))
+        self.files = FileState(spark, state.table_dir(state_dir, "files"), keep_readings=False)
 
     def path(self, name: str) -> str:
         return state.table_dir(self.dir, name)
