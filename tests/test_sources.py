@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wingspan.plans import matrix, model, sensors, streams, tables
 from wingspan.plans.common import Inputs
-from wingspan.sources.tables import Source
+from wingspan.sources.tables import Source, read_flight_csv_folder, small_files
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,14 @@ def test_unknown_tables_and_streams_of_given_tables_are_errors(spark, given):
         Source("fleet", events=given.tables["maintenanceevents"])
     with pytest.raises(ValueError, match="given as a DataFrame"):
         streams.utilization_merge(spark, given)
+
+
+def test_a_task_reads_many_small_flight_files(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"010120-AAA-BBB-{i:04d}-ZZ-AAA.csv").write_text("date;series;value\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with small_files(spark):
+        files = read_flight_csv_folder(spark, str(tmp_path))
+        assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert files.count() == 300
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before

@@ -62,8 +62,9 @@ def training_matrix_from_folder(spark: SparkSession, source_dir: str, folder: st
     """
     inp = Inputs(spark, source_dir, files=tables.read_flight_csv_folder(spark, folder, "*"))
     out = inp.out("training_matrix_from_folder")
-    write_table(S.invalid_names(inp.files), f"{out}/set_aside")
-    return build_matrix(inp, out)
+    with tables.small_files(spark):
+        write_table(S.invalid_names(inp.files), f"{out}/set_aside")
+        return build_matrix(inp, out)
 
 
 def scoring_matrix(spark: SparkSession, source_dir: str,

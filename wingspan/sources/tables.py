@@ -6,6 +6,9 @@ extract fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,3 +88,19 @@ def flight_files(spark: SparkSession, paths: list[str], glob: str | None = None)
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
+
+
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task read up to about two thousand flight files.
+
+    Spark plans 4 MB for opening a file, which gives a task about thirty files
+    of a few KB, and then starting tasks takes longer than reading.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
