@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from wingspan import schemas
 from wingspan.operators import sensor_files as S
 from wingspan.sources import archive
-from wingspan.sources.tables import flight_files
+from wingspan.sources.tables import flight_files, small_files
 from wingspan.streaming import state
 from wingspan.streaming.log import EntryLog
 
@@ -97,6 +97,10 @@ class FolderMeans:
 
     def update(self) -> DataFrame:
         """Take in new and replaced files, store the means and return them. Without either, nothing is written."""
+        with small_files(self.spark):
+            return self._update()
+
+    def _update(self) -> DataFrame:
         listed = (self.spark.read.format("binaryFile").load(self.files_folder)
                   .select("path", F.col("modificationTime").alias("modified"), "length"))
         seen = self.log.table("seen", SEEN)
