@@ -83,8 +83,13 @@ def classified_lines(files: DataFrame) -> DataFrame:
     """
     keep = [c for c in files.columns if c != "content"]
     lines = files.select(*keep, F.posexplode(C.file_lines("content")).alias("_pos", "_raw"))
-    lines = lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
-                         C.strip_cr("_raw").alias("line"))
+    return classified(lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
+                                   C.strip_cr("_raw").alias("line")))
+
+
+def classified(lines: DataFrame) -> DataFrame:
+    """Adds what ``classified_lines`` tells of each line to rows with ``line_no`` and ``line``."""
+    keep = [c for c in lines.columns if c not in ("line_no", "line")]
     lines = lines.select("*", F.split("line", ";", -1).alias("_f"))
     lines = lines.select(
         *keep, "line_no", "line",
@@ -144,6 +149,11 @@ def summed_up(files: DataFrame, *summaries: Column, by: tuple[Column, ...] = ())
     named = files.where(C.name_is_valid("file_name")).select(
         "file_name", "received_at", "content", F.monotonically_increasing_id().alias("_copy"))
     per_copy = classified_lines(named).groupBy("file_name", "received_at", "_copy", *by).agg(*summaries)
+    return of_current_copies(per_copy)
+
+
+def of_current_copies(per_copy: DataFrame) -> DataFrame:
+    """The rows of each file's latest copy (``file_name``, ``received_at``, ``_copy``), with the aircraft-day of its name."""
     newest = Window.partitionBy("file_name").orderBy(F.desc("received_at"), F.desc("_copy"))
     parts = C.name_parts("file_name")
     return (per_copy.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank", "_copy", "received_at")

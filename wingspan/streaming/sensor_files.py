@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from wingspan import schemas
 from wingspan.functions import columns as C
 from wingspan.operators import sensor_files as S
+from wingspan.operators.file_sums import summed_lines
 from wingspan.streaming import state
 from wingspan.streaming.log import EntryLog
 
@@ -29,8 +30,7 @@ LINES = ("file_name string, received_at timestamp_ntz, entry int, copy long, lin
 SUMS = ("file_name string, received_at timestamp_ntz, entry int, copy long, line_no int, line string, reason string, "
         "n_readings long, value_sum double")
 REPLACED = "entry int, copy long"
-NAMES = "file_name string, received_at timestamp_ntz"
-LATE = "file_name string, flight_date date, received_at timestamp_ntz, delay_days int"
+ASIDE = "file_name string, flight_date date, received_at timestamp_ntz, delay_days int"
 MEANS = T.StructType([
     T.StructField("aircraft_id", T.StringType()),
     T.StructField("sensor_avg", T.DoubleType()),
@@ -76,17 +76,17 @@ class FileState:
             "aircraft_id", "flight_date", "sensor_avg", "n_readings")
 
     def invalid_names(self) -> DataFrame:
-        return self.log.table("names", NAMES).distinct()
+        return self.log.table("aside", ASIDE).where("flight_date is null").select("file_name", "received_at").distinct()
 
     def late(self) -> DataFrame:
-        return self.log.table("late", LATE).distinct()
+        return self.log.table("aside", ASIDE).where("flight_date is not null").distinct()
 
     def merge(self, batch: DataFrame, max_delay_days: int | None = None) -> DataFrame:
         """Merge a batch of arrived copies ``(file_name, content, received_at)``.
 
         With ``max_delay_days`` set, copies received more than that many days
-        after their flight date are set aside in the ``late`` table and never
-        counted. Returns the days whose means changed.
+        after their flight date are set aside, as files with invalid names are,
+        and never counted. Returns the days whose means changed.
         """
         day = C.name_parts("file_name")["flight_date"]  # null for invalid names
         delay = F.datediff(F.to_date("received_at"), day)
@@ -103,12 +103,11 @@ class FileState:
                 sums[0].alias("n_readings"), F.coalesce(sums[1], F.lit(0.0)).alias("value_sum"))
 
         self.log.add(f"{entry:09d}", {
-            "lines": _lines(arrived) if self.keep_readings else _sums(arrived),
+            "lines": _lines(arrived) if self.keep_readings else summed_lines(arrived).select(*_names(SUMS)),
             "copies": lambda tables: copies(tables["lines"]),
             "replaced": lambda tables: _ranked(held.unionByName(tables["copies"])).where("_rank > 1").select("entry", "copy"),
-            "names": batch.where(day.isNull()).select("file_name", "received_at"),
-            "late": batch.where(too_late).select("file_name", day.alias("flight_date"), "received_at",
-                                                 delay.cast("int").alias("delay_days"))})
+            "aside": batch.where(day.isNull() | too_late).select("file_name", day.alias("flight_date"), "received_at",
+                                                                 delay.cast("int").alias("delay_days"))})
         parts = C.name_parts("file_name")
         current = self.copies().select("entry", "n_readings", "value_sum", parts["aircraft_id"].alias("aircraft_id"),
                                        parts["flight_date"].alias("flight_date"))
@@ -132,15 +131,6 @@ def _lines(arrived: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).select(*_names(LINES))
 
 
-def _sums(arrived: DataFrame) -> DataFrame:
-    """A row for each malformed line of arrived copies, and one with the count and sum of a copy's readings."""
-    bad = F.col("reason").isNotNull()
-    return (S.classified_lines(arrived)
-            .groupBy("file_name", "received_at", "entry", "copy", F.when(bad, F.col("line_no")).alias("line_no"),
-                     F.when(bad, F.col("line")).alias("line"), "reason")
-            .agg(F.count("value").alias("n_readings"), F.sum("value").alias("value_sum")).select(*_names(SUMS)))
-
-
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
