@@ -21,6 +21,8 @@ from wingspan.ml import pipeline as P
 from wingspan.operators import labels as L
 from wingspan.operators import matrix as X
 from wingspan.operators import sampling
+from wingspan.operators import sensor_files as S
+from wingspan.operators.file_sums import file_sums
 from wingspan.plans.common import Inputs, code_tag, path_exists, write_table
 from wingspan.plans.matrix import DEFAULT_FROM_DATE, build_matrix
 from wingspan.settings import ForecastParams
@@ -91,7 +93,8 @@ def train_and_save(inp: Inputs) -> DataFrame:
     """
     name = uuid.uuid4().hex
     out = f"{models_dir(inp)}/{name}"
-    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", exports=False), out)
+    means = S.daily_means(file_sums(inp.files))
+    metrics, _, _ = train_evaluate(inp, build_matrix(inp, f"{out}/build", means=means, exports=False), out)
     write_table(inp.spark.createDataFrame([(name,)], "name string"), f"{models_dir(inp)}/latest")
     return metrics
 
