@@ -61,6 +61,19 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent, max_rows):
     assert {r["id"]: (r["n_grams"], r["component"]) for r in found} == expected(rows, n, percent)
 
 
+def test_no_pair_is_verified_twice(spark, monkeypatch):
+    seen, verified = [], jaccard_join.verified
+
+    def watched(pairs, sets, percent):
+        seen.append({tuple(r) for r in pairs.select("a", "b").collect()})
+        return verified(pairs, sets, percent)
+    monkeypatch.setattr(jaccard_join, "verified", watched)
+    base = prose(150)
+    docs = spark.createDataFrame(list(enumerate(copies(base, 60, 12))), "doc_id long, text string")
+    jaccard_join.similar_documents(docs, "doc_id", "text", 4, 85).count()
+    assert len(seen) > 1 and len(set().union(*seen)) == sum(map(len, seen))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     text = " ".join(prose(30))

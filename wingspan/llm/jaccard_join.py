@@ -196,7 +196,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= percent * union).select("a", "b")
+    partners = side("b").join(pairs.select("b"), "b", "left_semi")  # later rounds have few pairs and need few sets
+    return pairs.join(side("a"), "a").join(partners, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent: int = 80,
@@ -226,9 +227,13 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
 
     groups = distinct.select("id", F.col("id").alias("group"))
     rows = met.join(distinct, "id").withColumn("group", F.col("id"))
-    sets, links, nearest = None, None, True
+    sets, links, verified_before, nearest = None, None, None, True
     while True:
-        pairs = stored(near_pairs(rows, percent, nearest), "pairs")
+        pairs = near_pairs(rows, percent, nearest)
+        if verified_before is not None:  # a refuted pair is proposed again and again
+            pairs = pairs.join(verified_before, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        verified_before = pairs if verified_before is None else verified_before.unionByName(pairs)
         if sets is None:  # whoever is near anyone is in these pairs, so nothing else is needed from here on
             wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
             sets = stored(docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
