@@ -90,3 +90,19 @@ def test_linked_sizes_share_a_band():
         for a in [*range(1, 400), 10 ** 6]:
             b = 100 * a // percent
             assert ((starts <= a) & (b <= ends)).any()
+
+
+def test_sets_without_common_ngrams_share_no_key():
+    random = np.random.default_rng(5)
+    found = [jaccard_join.keys(random.integers(0, 2 ** 64, 300, np.uint64), 85) for _ in range(4000)]
+    _, times = np.unique(np.concatenate(found), return_counts=True)
+    assert times.max() == 1
+
+
+def test_a_link_holds_for_copies_of_either_text(spark):
+    base = prose(200)
+    near = " ".join(base[:-1] + ["other"])
+    rows = [(None, near), (9, near), (9, near), (4, near), (None, " ".join(base)), (7, " ".join(base)), (8, " ".join(base))]
+    for tasks in (1, 7):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(tasks)
+        assert {r["component"] for r in jaccard_join.similar_documents(docs, "doc_id", "text", 4, 85).collect()} == {4}

@@ -1,4 +1,4 @@
-"""Groups of documents that share most of their word n-grams, by a parity-sketch join.
+"""Groups of documents that share most of their word n-grams, by a join of hashed pieces.
 
 A document is the set of its distinct word n-grams. Two documents are linked
 if their sets' intersection is at least ``percent`` percent of their union,
@@ -6,15 +6,15 @@ which bounds the number of n-grams that only one of them has by
 ``(100 - percent) / (100 + percent)`` of their sizes' sum.
 
 Sizes are cut into overlapping bands, so that any two documents that can be
-linked share a band. In a band every n-gram flips one bit of a sketch of 64-bit
-pieces, so each n-gram that two documents do not share changes at most one
-piece. With ``d`` such n-grams allowed and ``p`` pieces, linked documents agree
-in ``p - d`` pieces or more. Pieces are ranked by how many bits they have set,
-and the ``d + 1`` highest of each document are its keys: linked documents have
-at least one in common. The emptiest pieces, which agree by chance, are never
-among them.
-
-Documents that share a key are compared by a second, short sketch whose
+linked share a band. In a band every n-gram falls into one piece, and a piece
+is known by the hash of all its n-grams, so each n-gram that two documents do
+not share changes one piece. With ``d`` such n-grams allowed and ``p`` pieces,
+linked documents agree in ``p - d`` pieces or more. Pieces are ranked by how
+many n-grams they have, and the ``d + 1`` fullest of each document are its
+keys: linked documents have at least one in common. Documents that have no
+text in common practically never share one, however many there are.
+
+Documents that share a key are compared by a short parity sketch whose
 Hamming distance is a lower bound of the number of n-grams not shared. What
 passes is verified on the sets themselves. A group of near copies holds more
 links than documents, so at first each document only proposes its nearest one
@@ -43,6 +43,7 @@ SHORT_BITS = 1024
 WORDS_HELD = 1_000_000
 ROWS_AT_ONCE = 200_000
 SPARE_PIECES = 1.25
+DIGESTS_HELD = 1_000_000
 
 
 class WordHashes(dict):
@@ -76,7 +77,7 @@ def bands(percent: int) -> tuple[list[int], list[int]]:
     """
     starts = [1]
     while starts[-1] < 2 ** 40:
-        starts.append(max(starts[-1] + 1, starts[-1] * 10_000 // percent ** 2))
+        starts.append(2 * starts[-1])
     return starts[:-1], [100 * (s - 1) // percent for s in starts[1:]]
 
 
@@ -88,11 +89,11 @@ def keys(grams: np.ndarray, percent: int) -> np.ndarray:
     while band >= 0 and ends[band] >= size:
         unshared = lambda both: (100 - percent) * both // (100 + percent)
         pieces = int(SPARE_PIECES * unshared(2 * ends[band])) + 1
-        bit = (grams >> np.uint64(32)) % np.uint64(pieces) * np.uint64(64) + (grams & np.uint64(63))
-        odd = np.bincount(bit.astype(np.int64), minlength=pieces * 64).astype(np.uint8) & 1
-        piece = np.packbits(odd).view(np.uint64)
-        key = mixed(piece + mixed(np.arange(pieces, dtype=np.uint64) + np.uint64(band << 40)))
-        rank = np.lexsort((key, -np.bitwise_count(piece).astype(np.int8)))
+        piece = ((grams >> np.uint64(32)) % np.uint64(pieces)).astype(np.int64)
+        held = np.zeros(pieces, np.uint64)
+        np.add.at(held, piece, grams)
+        key = mixed(held + mixed(np.arange(pieces, dtype=np.uint64) + np.uint64(band << 40)))
+        rank = np.lexsort((key, -np.bincount(piece, minlength=pieces)))
         found.append(key[rank[:unshared(size + min(ends[band], 100 * size // percent)) + 1]])
         band -= 1
     return np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -104,33 +105,44 @@ def short_sketch(grams: np.ndarray) -> bytes:
 
 
 def sketched(docs: DataFrame, id: str, text: str, n: int, percent: int) -> DataFrame:
-    """``id``, ``n_grams``, ``content`` (a digest of the set), ``keys`` and ``short`` of every document."""
+    """``id``, ``n_grams``, ``content`` (a digest of the set), ``keys`` and ``short`` of every document.
+
+    Rows without an id, and those whose set came before in the same task, have no keys.
+    """
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, seen, none = WordHashes(), set(), np.empty(0, np.int64)
         for batch in batches:
             rows = []
-            for value in batch["text"]:
+            for value, named in zip(batch["text"], batch["id"].notna()):
                 grams = ngram_set(value, n, hashes)
-                rows.append((len(grams), hashlib.md5(grams.tobytes()).digest(), keys(grams, percent).view(np.int64),
-                             short_sketch(grams)))
+                content = hashlib.md5(grams.tobytes()).digest()
+                new = named and content not in seen
+                if new:
+                    if len(seen) >= DIGESTS_HELD:
+                        seen.clear()
+                    seen.add(content)
+                rows.append((len(grams), content, keys(grams, percent).view(np.int64) if new else none, short_sketch(grams)))
             yield pd.concat([batch[["id"]], pd.DataFrame(rows, batch.index, ["n_grams", "content", "keys", "short"])], axis=1)
 
     return docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).mapInPandas(
         sketch, "id long, n_grams long, content binary, keys array<long>, short binary")
 
 
-def meetings(sets: DataFrame, max_rows: int) -> DataFrame:
-    """``id`` and ``place`` of all documents that share a key with another.
+def meetings(sketches: DataFrame, chosen: DataFrame, max_rows: int) -> DataFrame:
+    """``id`` and ``place`` of all ``chosen`` documents (row, id) that share a key with another.
 
     Keys with more than ``max_rows`` documents are cut into blocks; each pair
     of blocks is a place of its own, where only documents of different
     ``block`` are compared unless both blocks are the same one. Near copies
-    share many keys. Keys that the very same documents share count once.
+    share many keys. Keys that the very same documents share count once. Most
+    keys belong to one row only, so the rows are chosen after those are gone.
     """
-    same_key, members = Window.partitionBy("key"), [F.bit_xor(F.xxhash64(F.lit(i), "id")) for i in (1, 2)]
-    counted = sets.select("id", F.explode("keys").alias("key")).select(
-        "id", F.count(F.lit(1)).over(same_key).alias("n"), *[m.over(same_key).alias(f"m{i}") for i, m in enumerate(members)])
-    counted = counted.where("n > 1").select("id", "n", F.xxhash64("n", "m0", "m1").alias("key")).distinct()
+    same_key, members = Window.partitionBy("key"), [F.bit_xor(F.xxhash64(F.lit(i), "row")) for i in (1, 2)]
+    n = F.count(F.lit(1)).over(same_key)
+    shared = sketches.select(F.explode("keys").alias("key"), "row").repartition("key")  # without the hashes below
+    shared = shared.select("row", n.alias("n"), *[m.over(same_key).alias(f"m{i}") for i, m in enumerate(members)])
+    shared = shared.where("n > 1").select("row", F.xxhash64("n", "m0", "m1").alias("key")).distinct()
+    counted = shared.join(chosen, "row").select("id", "key", n.alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / max_rows).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     return (counted.select("id", "key", own.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -192,12 +204,24 @@ def near_pairs(met: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets (id, grams) have the similarity."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - shared
-    partners = side("b").join(pairs.select("b"), "b", "left_semi")  # later rounds have few pairs and need few sets
-    return pairs.join(side("a"), "a").join(partners, "b").where(100 * shared >= percent * union).select("a", "b")
+    """The pairs whose sets have the similarity.
+
+    ``sets`` (id, text, n) names each set by its text and the length of its n-grams, which takes half the room of their hashes.
+    """
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            linked = []
+            for text_a, text_b, n in zip(batch["text_a"], batch["text_b"], batch["n"]):
+                a, b = ngram_set(text_a, n, hashes), ngram_set(text_b, n, hashes)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield batch.loc[np.array(linked, bool), ["a", "b"]]
+
+    first = sets.select(F.col("id").alias("a"), F.col("text").alias("text_a"), "n")
+    second = sets.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    partners = second.join(pairs.select("b"), "b", "left_semi")  # later rounds have few pairs and need few sets
+    return pairs.join(first, "a").join(partners, "b").mapInPandas(similar, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent: int = 80,
@@ -213,21 +237,13 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
     """
     all_docs = stored(sketched(docs, id, text, n, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     firsts = stored(all_docs.where("id is not null and n_grams > 0").groupBy("content").agg(
-        F.min(F.struct("id", "row")).alias("first")).select("content", F.col("first.id").alias("first"), "first.row"), "firsts")
-    chosen = stored(firsts.groupBy("first").agg(F.min("row").alias("row")).select("row"), "chosen")
-    distinct = all_docs.join(chosen, "row", "left_semi")
-    met = stored(meetings(distinct.select("id", "keys"), max_rows), "meetings")
-    distinct = stored(distinct.select("id", "n_grams", "short"), "distinct")
-
-    @F.pandas_udf("array<long>")
-    def grams(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
-        for batch in texts:
-            yield pd.Series([ngram_set(t, n, hashes).view(np.int64) for t in batch])
-
-    groups = distinct.select("id", F.col("id").alias("group"))
-    rows = met.join(distinct, "id").withColumn("group", F.col("id"))
-    sets, links, verified_before, nearest = None, None, None, True
+        F.min("id").alias("first"), F.min("row").alias("row")), "firsts")  # the first row of a set has its keys
+    chosen = stored(firsts.groupBy(F.col("first").alias("id")).agg(F.min("row").alias("row")), "chosen")
+    met = stored(meetings(all_docs.where("n_grams > 0"), chosen, max_rows), "meetings")
+    compared = all_docs.select("row", "n_grams", "short").join(chosen.join(met, "id", "left_semi"), "row")
+    compared = stored(compared.drop("row"), "compared")
+    rows = met.join(compared, "id").withColumn("group", F.col("id"))
+    sets, links, roots, verified_before, nearest = None, None, None, None, True
     while True:
         pairs = near_pairs(rows, percent, nearest)
         if verified_before is not None:  # a refuted pair is proposed again and again
@@ -237,20 +253,25 @@ def similar_documents(docs: DataFrame, id: str, text: str, n: int = 5, percent:
         if sets is None:  # whoever is near anyone is in these pairs, so nothing else is needed from here on
             wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
             sets = stored(docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-                          .join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", grams("text").alias("grams")), "sets")
+                          .join(wanted, "id", "left_semi").dropDuplicates(["id"]).withColumn("n", F.lit(n)), "sets")
+            met = stored(met.join(wanted, "id", "left_semi"), "meetings")
+            compared = stored(compared.join(wanted, "id", "left_semi"), "compared")
         new = stored(verified(pairs, sets, percent), "links")
         joined = not new.isEmpty()
         if joined:
             links = new if links is None else links.unionByName(new)
-            roots = components(links)
-            groups = stored(distinct.select("id").join(roots, "id", "left").select(
-                "id", F.coalesce("root", "id").alias("group")), "groups")
-        placed = met.join(wanted, "id", "left_semi").join(groups, "id")
-        sides = placed.groupBy("place").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-        rows = placed.join(sides.where("least < most").select("place"), "place", "left_semi").join(distinct, "id")
+            roots = stored(components(links), "roots")
         if not nearest:
             break
         nearest = joined
-    named = firsts.join(groups.withColumnRenamed("id", "first"), "first").select("content", "group")
+        grouped = compared.withColumn("group", F.col("id")) if roots is None else compared.join(roots, "id", "left").select(
+            compared["*"], F.coalesce("root", "id").alias("group"))
+        placed = met.join(grouped.select("id", "group"), "id")
+        sides = placed.groupBy("place").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        rows = met.join(sides.where("least < most").select("place"), "place", "left_semi").join(grouped, "id")
+    named = firsts.select("content", F.col("first").alias("group"))
+    if roots is not None:
+        named = firsts.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
+            "content", F.coalesce("root", "first").alias("group"))
     return all_docs.select("id", "n_grams", "content").join(named, "content", "left").select(
         "id", "n_grams", F.when(F.col("n_grams") > 0, F.col("group")).otherwise(F.col("id")).alias("component"))
